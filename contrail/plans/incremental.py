@@ -1,0 +1,118 @@
+"""Incremental silver runs that stop and resume from saved state.
+
+Each run processes the bronze batches after the last committed one, with the streaming silver
+semantics: ingest batches are taken in order, the watermark (newest validated event time so far
+minus the allowed lateness) carries over from earlier runs, late rows are dropped, and a key kept
+by an earlier batch (in this run or a committed one) is not kept again. Only keys that are still
+inside the watermark are carried in the state, so the state stays bounded by the lateness window.
+
+State folder layout (``<state>`` must be on storage shared by the cluster)::
+
+    <state>/runs/<n>/silver   silver rows of run n (a replayed run n overwrites them)
+    <state>/runs/<n>/keys     kept keys still inside the watermark after run n
+    <state>/commits           one row per committed run: run, last_batch, newest_ts
+
+The commit row is appended after both outputs are written, so a run that fails part way is
+simply redone under the same number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from contrail.functions.ordering import total_order
+from contrail.operators.conform import add_event_time, conform_silver
+from contrail.operators.dedup import STATE_KEY, SURVIVOR_ORDER, first_per_key
+from contrail.operators.quality import BRONZE_RULES, SILVER_RULES, expect_or_drop
+from contrail.plans.replay import LATENESS_SECONDS
+from contrail.schemas import BRONZE_COLUMNS, SILVER_SCHEMA
+
+
+def _read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException as exc:
+        condition = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
+        if condition == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _last_commit(spark, state: str):
+    commits = _read_or_none(spark, f"{state}/commits")
+    if commits is None:
+        return None
+    return commits.orderBy(F.col("run").desc()).first()
+
+
+def update_silver(raw: DataFrame, state: str, upto_batch: int | None = None, lateness: int = LATENESS_SECONDS) -> int | None:
+    """Process the bronze batches after the last commit (up to ``upto_batch``); returns the run
+    number, or None when there was nothing new."""
+    spark = raw.sparkSession
+    last = _last_commit(spark, state)
+    run = 0 if last is None else last["run"] + 1
+    last_batch = None if last is None else last["last_batch"]
+    newest_before = None if last is None else last["newest_ts"]
+
+    new = raw.select(*BRONZE_COLUMNS)
+    if last_batch is not None:
+        new = new.filter(F.col("batch_id") > F.lit(last_batch))
+    if upto_batch is not None:
+        new = new.filter(F.col("batch_id") <= F.lit(upto_batch))
+    validated = expect_or_drop(add_event_time(new), BRONZE_RULES)
+
+    per = validated.groupBy("batch_id").agg(F.max("time_position_ts").alias("_newest"))
+    earlier = F.max("_newest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+    seed = F.lit(newest_before).cast("timestamp")
+    newest = F.greatest(earlier, seed) if newest_before is not None else earlier
+    wm = per.select("batch_id", F.timestamp_micros(F.unix_micros(newest) - F.lit(lateness * 1_000_000)).alias("watermark"))
+    rows = validated.join(wm, "batch_id", "left").filter(
+        ~F.coalesce(F.col("time_position_ts") < F.col("watermark"), F.lit(False))
+    )
+
+    keys_before = None if last is None else _read_or_none(spark, f"{state}/runs/{last['run']}/keys")
+    if keys_before is not None:
+        rows = rows.join(keys_before.select(*STATE_KEY), STATE_KEY, "left_anti")
+    kept = first_per_key(rows, STATE_KEY, total_order(["batch_id"] + SURVIVOR_ORDER + ["sensors"]))
+    kept = kept.checkpoint(eager=True)
+
+    summary = new.agg(F.max("batch_id").alias("b")).first()
+    if summary["b"] is None:
+        return None
+    newest_now = validated.agg(F.max("time_position_ts").alias("t")).first()["t"]
+    newest_after = max([t for t in (newest_before, newest_now) if t is not None], default=None)
+
+    expect_or_drop(conform_silver(kept), SILVER_RULES).write.mode("overwrite").parquet(f"{state}/runs/{run}/silver")
+    keys = kept.select(*STATE_KEY, "time_position_ts")
+    if keys_before is not None:
+        keys = keys_before.unionByName(keys)
+    if newest_after is not None:
+        cutoff = F.timestamp_micros(F.unix_micros(F.lit(newest_after).cast("timestamp")) - F.lit(lateness * 1_000_000))
+        keys = keys.filter(F.col("time_position_ts") >= cutoff)
+    keys.write.mode("overwrite").parquet(f"{state}/runs/{run}/keys")
+
+    commit = spark.createDataFrame(
+        [(run, int(summary["b"]), newest_after)], "run int, last_batch bigint, newest_ts timestamp"
+    )
+    commit.write.mode("append").parquet(f"{state}/commits")
+    return run
+
+
+def committed_silver(spark, state: str) -> DataFrame:
+    """All silver rows of committed runs."""
+    commits = _read_or_none(spark, f"{state}/commits")
+    if commits is None:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    runs = [r["run"] for r in commits.select("run").distinct().collect()]
+    return spark.read.schema(SILVER_SCHEMA).parquet(*[f"{state}/runs/{r}/silver" for r in runs])
+
+
+def restart_silver(raw: DataFrame, state: str, stop_batch: int, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Run incremental silver through ``stop_batch``, stop, resume for the rest; return silver."""
+    update_silver(raw, state, upto_batch=stop_batch, lateness=lateness)
+    update_silver(raw, state, lateness=lateness)
+    return committed_silver(raw.sparkSession, state)

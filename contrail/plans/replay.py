@@ -1,0 +1,191 @@
+"""Exact batch evaluation of the streaming jobs' micro-batch semantics.
+
+The streaming jobs process one ingest batch per micro-batch. Their output depends on the order of
+micro-batches only through the watermark: while micro-batch *b* runs, the watermark is the newest
+event time seen in all earlier micro-batches minus the allowed lateness. Because each stored row
+records its micro-batch (``batch_id`` in bronze, ``ingest_ts`` in silver), the result of a whole
+stream can be computed in one batch job:
+
+1. reduce the rows to one newest event time per micro-batch (a map-side aggregate),
+2. take the running maximum over earlier micro-batches (a window over that per-batch summary,
+   whose size is the number of polls, not the number of rows),
+3. join it back on the micro-batch column (equi-join on a small side, which adaptive execution
+   broadcasts) and apply the late-row rule.
+
+This is how backfills, audits of late data and restarts are checked against the live stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from contrail.functions.ordering import total_order
+from contrail.functions.time import tumbling
+from contrail.operators.conform import add_event_time, conform_silver
+from contrail.operators.dedup import STATE_KEY, SURVIVOR_ORDER, first_per_key
+from contrail.operators.geofence import AIRPORT_BOXES, tag_geofence
+from contrail.operators.merge import upsert_by_key
+from contrail.operators.quality import (
+    BRONZE_DATASET,
+    BRONZE_RULES,
+    SILVER_DATASET,
+    SILVER_RULES,
+    expect_or_drop,
+    rule_count_columns,
+    stack_rule_counts,
+)
+from contrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+
+# Allowed lateness behind the newest event time, in seconds (ten minutes).
+LATENESS_SECONDS = 600
+
+
+def _minus_seconds(ts: Column, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) - F.lit(seconds * 1_000_000))
+
+
+def micro_batch_watermarks(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """One row per micro-batch: ``watermark`` in force while it runs (NULL for the first) and
+    ``final_watermark``, the watermark after the last micro-batch."""
+    per = df.groupBy(batch).agg(F.max(event_ts).alias("_newest"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per.select(
+        batch,
+        _minus_seconds(F.max("_newest").over(earlier), lateness).alias("watermark"),
+        _minus_seconds(F.max("_newest").over(everything), lateness).alias("final_watermark"),
+    )
+
+
+def with_watermark(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Attach each row's micro-batch watermark (and the final one)."""
+    return df.join(micro_batch_watermarks(df, batch, event_ts, lateness), batch, "left")
+
+
+def _validated(raw: DataFrame) -> DataFrame:
+    return expect_or_drop(add_event_time(raw.select(*BRONZE_COLUMNS)), BRONZE_RULES)
+
+
+def _is_late(ts: str = "time_position_ts") -> Column:
+    return F.coalesce(F.col(ts) < F.col("watermark"), F.lit(False))
+
+
+def late_rows(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Validated bronze rows the streaming silver job drops as late, with the watermark."""
+    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness)
+    return rows.filter(_is_late()).select("icao24", "time_position", "source_time", "batch_id", "watermark")
+
+
+def _stream_survivors(raw: DataFrame, lateness: int) -> DataFrame:
+    """On-time validated rows kept by the cross-batch dedup: per key, the row of the earliest
+    micro-batch, ties inside a micro-batch broken by the survivor order."""
+    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness)
+    on_time = rows.filter(~_is_late())
+    order = ["batch_id"] + SURVIVOR_ORDER + ["sensors"]
+    return first_per_key(on_time, STATE_KEY, total_order(order))
+
+
+def stream_silver(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """What the streaming silver job appends over the whole of ``raw``: late rows dropped,
+    one row per key across micro-batches, typed, silver rules applied."""
+    return expect_or_drop(conform_silver(_stream_survivors(raw, lateness)), SILVER_RULES)
+
+
+def stream_expectation_metrics(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Per micro-batch, passed and failed counts of each bronze rule (all rows of the batch) and
+    each silver rule (rows the stream kept), zeros included."""
+    bronze = raw.groupBy("batch_id").agg(*rule_count_columns(BRONZE_RULES))
+    survivors = _stream_survivors(raw, lateness)
+    typed = conform_silver(survivors, keep=["batch_id"])
+    silver = typed.groupBy("batch_id").agg(*rule_count_columns(SILVER_RULES))
+    silver = silver.select("batch_id", *[F.col(c).alias("s" + c) for c in silver.columns if c != "batch_id"])
+    wide = bronze.join(silver, "batch_id", "left").fillna(0)
+    b = stack_rule_counts(wide, BRONZE_RULES, BRONZE_DATASET, ["batch_id"])
+    s = stack_rule_counts(wide, SILVER_RULES, SILVER_DATASET, ["batch_id"], prefix="s")
+    return b.unionByName(s).select(
+        "batch_id", "dataset", "name", F.col("passed_records").cast("long"), F.col("failed_records").cast("long")
+    )
+
+
+def stream_upsert_silver(raw: DataFrame, target: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Final silver when every bronze micro-batch is validated, cleared of late rows, deduplicated
+    within the micro-batch, typed, checked and merged into ``target`` by (icao24, time_position).
+
+    A key produced by several micro-batches ends with the row of the last one.
+    """
+    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness).filter(~_is_late())
+    per_batch = first_per_key(rows, STATE_KEY + ["batch_id"], total_order(SURVIVOR_ORDER + ["sensors"]))
+    typed = conform_silver(per_batch, keep=["batch_id"]).withColumnRenamed("batch_id", "_batch")
+    passing = expect_or_drop(typed, SILVER_RULES)
+    last = first_per_key(passing, STATE_KEY, [F.col("_batch").desc()]).drop("_batch")
+    return upsert_by_key(target.select(*SILVER_COLUMNS), last, STATE_KEY)
+
+
+def stream_window_aggregate(
+    df: DataFrame,
+    ts: str,
+    window: str,
+    keys: list[str],
+    aggs: list[Column],
+    batch: str = "ingest_ts",
+    lateness: int = LATENESS_SECONDS,
+) -> DataFrame:
+    """Final output of an append-mode, watermarked tumbling aggregate.
+
+    A row is dropped as late when its window ended before the watermark of its micro-batch; a
+    window is emitted once the final watermark has passed its end.
+    """
+    rows = with_watermark(df.withColumn("_w", tumbling(ts, window)), batch, ts, lateness)
+    on_time = rows.filter(F.col("watermark").isNull() | (F.col("_w.end") >= F.col("watermark")))
+    out = on_time.groupBy(F.col("_w").alias("window"), *keys).agg(*aggs, F.max("final_watermark").alias("_fw"))
+    return out.filter(F.col("window.end") <= F.col("_fw")).drop("_fw")
+
+
+def stream_airport_congestion(silver: DataFrame, boxes=AIRPORT_BOXES, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Closed per-minute airport windows the streaming congestion job emits over ``silver``.
+
+    Unlabelled rows are dropped before the watermark, so only in-box rows move it.
+    """
+    tagged = tag_geofence(silver.select("time_position", "latitude", "longitude", "baro_altitude", "velocity", "ingest_ts"), boxes)
+    return stream_window_aggregate(
+        tagged,
+        "time_position",
+        "1 minute",
+        ["airport"],
+        [
+            F.count(F.lit(1)).alias("flight_count"),
+            F.avg("baro_altitude").alias("avg_altitude"),
+            F.max("velocity").alias("max_velocity"),
+        ],
+        lateness=lateness,
+    ).select("window", "airport", "flight_count", "avg_altitude", "max_velocity")
+
+
+def stream_flight_features(silver: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Closed five-minute feature windows the streaming feature job emits over ``silver``."""
+    out = stream_window_aggregate(
+        silver.select("icao24", "time_position", "velocity", "baro_altitude", "vertical_rate", "ingest_ts"),
+        "time_position",
+        "5 minutes",
+        ["icao24"],
+        [
+            F.avg("velocity").alias("avg_velocity"),
+            F.max("velocity").alias("max_velocity"),
+            F.avg("baro_altitude").alias("avg_altitude"),
+            F.max("baro_altitude").alias("max_altitude"),
+            F.avg("vertical_rate").alias("avg_vertical_rate"),
+            F.count(F.lit(1)).alias("position_count"),
+        ],
+        lateness=lateness,
+    )
+    return out.select(
+        "icao24",
+        F.col("window.start").alias("feature_ts"),
+        "avg_velocity",
+        "max_velocity",
+        "avg_altitude",
+        "max_altitude",
+        "avg_vertical_rate",
+        "position_count",
+    )
