@@ -63,33 +63,37 @@ def with_watermark(df: DataFrame, batch: str, event_ts: str, lateness: int = LAT
     return df.join(micro_batch_watermarks(df, batch, event_ts, lateness), batch, "left")
 
 
-def _validated(raw: DataFrame) -> DataFrame:
-    return expect_or_drop(add_event_time(raw.select(*BRONZE_COLUMNS)), BRONZE_RULES)
+def _validated(raw: DataFrame, micro_batch: str = "batch_id") -> DataFrame:
+    extra = [micro_batch] if micro_batch not in BRONZE_COLUMNS else []
+    return expect_or_drop(add_event_time(raw.select(*BRONZE_COLUMNS, *extra)), BRONZE_RULES)
 
 
 def _is_late(ts: str = "time_position_ts") -> Column:
     return F.coalesce(F.col(ts) < F.col("watermark"), F.lit(False))
 
 
-def late_rows(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+def late_rows(raw: DataFrame, lateness: int = LATENESS_SECONDS, micro_batch: str = "batch_id") -> DataFrame:
     """Validated bronze rows the streaming silver job drops as late, with the watermark."""
-    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness)
+    rows = with_watermark(_validated(raw, micro_batch), micro_batch, "time_position_ts", lateness)
     return rows.filter(_is_late()).select("icao24", "time_position", "source_time", "batch_id", "watermark")
 
 
-def _stream_survivors(raw: DataFrame, lateness: int) -> DataFrame:
+def _stream_survivors(raw: DataFrame, lateness: int, micro_batch: str = "batch_id") -> DataFrame:
     """On-time validated rows kept by the cross-batch dedup: per key, the row of the earliest
     micro-batch, ties inside a micro-batch broken by the survivor order."""
-    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness)
+    rows = with_watermark(_validated(raw, micro_batch), micro_batch, "time_position_ts", lateness)
     on_time = rows.filter(~_is_late())
-    order = ["batch_id"] + SURVIVOR_ORDER + ["sensors"]
+    order = list(dict.fromkeys([micro_batch, "batch_id"] + SURVIVOR_ORDER + ["sensors"]))
     return first_per_key(on_time, STATE_KEY, total_order(order))
 
 
-def stream_silver(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+def stream_silver(raw: DataFrame, lateness: int = LATENESS_SECONDS, micro_batch: str = "batch_id") -> DataFrame:
     """What the streaming silver job appends over the whole of ``raw``: late rows dropped,
-    one row per key across micro-batches, typed, silver rules applied."""
-    return expect_or_drop(conform_silver(_stream_survivors(raw, lateness)), SILVER_RULES)
+    one row per key across micro-batches, typed, silver rules applied.
+
+    ``micro_batch`` names the column that numbers the micro-batches in processing order (one
+    ingest batch per micro-batch by default)."""
+    return expect_or_drop(conform_silver(_stream_survivors(raw, lateness, micro_batch)), SILVER_RULES)
 
 
 def stream_expectation_metrics(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
@@ -108,15 +112,18 @@ def stream_expectation_metrics(raw: DataFrame, lateness: int = LATENESS_SECONDS)
     )
 
 
-def stream_upsert_silver(raw: DataFrame, target: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+def stream_upsert_silver(
+    raw: DataFrame, target: DataFrame, lateness: int = LATENESS_SECONDS, micro_batch: str = "batch_id"
+) -> DataFrame:
     """Final silver when every bronze micro-batch is validated, cleared of late rows, deduplicated
     within the micro-batch, typed, checked and merged into ``target`` by (icao24, time_position).
 
     A key produced by several micro-batches ends with the row of the last one.
     """
-    rows = with_watermark(_validated(raw), "batch_id", "time_position_ts", lateness).filter(~_is_late())
-    per_batch = first_per_key(rows, STATE_KEY + ["batch_id"], total_order(SURVIVOR_ORDER + ["sensors"]))
-    typed = conform_silver(per_batch, keep=["batch_id"]).withColumnRenamed("batch_id", "_batch")
+    rows = with_watermark(_validated(raw, micro_batch), micro_batch, "time_position_ts", lateness).filter(~_is_late())
+    order = [c for c in ["batch_id"] + SURVIVOR_ORDER + ["sensors"] if c != micro_batch]
+    per_batch = first_per_key(rows, STATE_KEY + [micro_batch], total_order(order))
+    typed = conform_silver(per_batch, keep=[micro_batch]).withColumnRenamed(micro_batch, "_batch")
     passing = expect_or_drop(typed, SILVER_RULES)
     last = first_per_key(passing, STATE_KEY, [F.col("_batch").desc()]).drop("_batch")
     return upsert_by_key(target.select(*SILVER_COLUMNS), last, STATE_KEY)
