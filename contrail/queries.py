@@ -22,9 +22,20 @@ from contrail.operators.merge import change_feed_by_key, merge_change_feed
 from contrail.operators.quality import QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
 from contrail.plans import checks, gold, governance, replay, silver
 from contrail.plans.incremental import restart_silver
-from contrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from contrail.schemas import (
+    ANOMALY_SCHEMA,
+    BRONZE_COLUMNS,
+    GEO_ENRICH_SCHEMA,
+    INGESTED_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+    VALIDATED_BRONZE_SCHEMA,
+)
 from contrail.sources import snapshots
 from contrail.sources.tables import Catalog, shared_scratch
+from contrail.streaming import jobs
+from contrail.streaming.runner import read_folder, run_to_end
+
 
 # Catalog names of the stored tables and the files they are read from in a table folder.
 TABLE_FILES: dict[str, str] = {
@@ -360,3 +371,82 @@ def silver_restart(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     stop = raw.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     return restart_silver(raw, shared_scratch(spark, "silver-restart"), stop)
+
+
+def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One quality report across bronze, silver, gold and the event log."""
+    from contrail.plans.scorecard import quality_scorecard as scorecard
+
+    return scorecard(
+        spark, _raw(spark, folder), _silver(spark, folder), table(spark, folder, "current_flights"), table(spark, folder, "event_log")
+    )
+
+
+# --- streaming jobs run to completion over the stored tables ---------------------------------
+
+
+def _stream_run(spark: SparkSession):
+    root = shared_scratch(spark, "stream")
+    return root, f"{root}/_checkpoints"
+
+
+def stream_bronze_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated bronze appended by the streaming bronze job over the raw table."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_bronze(spark, f"{folder.rstrip('/')}/raw_states.parquet", f"{root}/bronze", f"{ck}/bronze"))
+    return read_folder(spark, f"{root}/bronze", VALIDATED_BRONZE_SCHEMA)
+
+
+def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-aircraft newest times maintained by the streaming aggregate over silver."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_last_seen(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/last_seen", f"{ck}/last_seen"))
+    return jobs.latest_version(spark, f"{root}/last_seen", jobs.LAST_SEEN_SCHEMA)
+
+
+def stream_anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalies appended by the streaming anomaly job over silver."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_anomaly_feed(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/anomaly", f"{ck}/anomaly"))
+    return read_folder(spark, f"{root}/anomaly", ANOMALY_SCHEMA)
+
+
+def stream_geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """(position, zone) pairs appended by the streaming enrichment job over silver."""
+    root, ck = _stream_run(spark)
+    zones = table(spark, folder, "airport_zones")
+    run_to_end(jobs.stream_geo_enrich(spark, f"{folder.rstrip('/')}/clean_states.parquet", zones, f"{root}/geo", f"{ck}/geo"))
+    return read_folder(spark, f"{root}/geo", GEO_ENRICH_SCHEMA)
+
+
+def stream_current_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Current flights after the streaming merge job has processed all of silver."""
+    root, ck = _stream_run(spark)
+    initial = table(spark, folder, "current_flights")
+    run_to_end(
+        jobs.stream_current_flights(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/current", f"{ck}/current", initial=initial)
+    )
+    out = jobs.latest_version(spark, f"{root}/current", SILVER_SCHEMA)
+    return out if not out.isEmpty() else initial.select(*SILVER_COLUMNS)
+
+
+def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows appended by the streaming ingest job, once per state of every landed file;
+    the job is run twice to show that the restart adds nothing."""
+    root, ck = _stream_run(spark)
+    source = f"{folder.rstrip('/')}/snapshot_files.parquet"
+    run_to_end(jobs.stream_ingest(spark, source, f"{root}/bronze", f"{ck}/ingest"))
+    run_to_end(jobs.stream_ingest(spark, source, f"{root}/bronze", f"{ck}/ingest"))
+    return read_folder(spark, f"{root}/bronze", INGESTED_SCHEMA)
+
+
+def medallion_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Two incremental updates of the whole chain over the raw table; the second finds nothing
+    new. One row per (update, table) with the rows that update read."""
+    from contrail.streaming.medallion import run_update
+
+    root, _ = _stream_run(spark)
+    raw = f"{folder.rstrip('/')}/raw_states.parquet"
+    first = run_update(spark, raw, root, update=1)
+    second = run_update(spark, raw, root, update=2)
+    return spark.createDataFrame(first + second, "update int, table_name string, rows_read bigint")

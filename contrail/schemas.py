@@ -129,3 +129,20 @@ SNAPSHOT_FILE_SCHEMA = StructType(
         StructField("payload", StringType(), False),
     ]
 )
+
+# Validated bronze: raw bronze plus the event timestamp.
+VALIDATED_BRONZE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField("time_position_ts", TimestampType(), True)])
+
+# Anomaly feed rows.
+ANOMALY_SCHEMA = StructType([SILVER_SCHEMA[c] for c in ANOMALY_COLUMNS])
+
+# Silver positions paired with a containing airport zone.
+GEO_ENRICH_SCHEMA = StructType(
+    [SILVER_SCHEMA[c] for c in ["icao24", "time_position", "ingest_ts", "latitude", "longitude"]]
+    + [StructField("zone_code", StringType(), True)]
+)
+
+# Bronze rows from the streaming ingest, with the landed file and the state's position in it.
+INGESTED_SCHEMA = StructType(
+    list(BRONZE_SCHEMA.fields) + [StructField("file_name", StringType(), True), StructField("state_index", LongType(), True)]
+)

@@ -36,10 +36,14 @@ VERSION_SCHEMA = "version bigint, epoch bigint"
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Incremental scan of the Parquet files appended under ``path``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """Incremental scan of the Parquet files appended under ``path`` (searched recursively),
+    oldest first. A path naming one ``.parquet`` file streams just that file."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet"):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

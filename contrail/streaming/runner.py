@@ -50,6 +50,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """Batch read of a folder written by a streaming job (empty frame if nothing was written)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        # Per-micro-batch folders (epoch=<n>) would add a partition column; keep the schema's.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
