@@ -3,6 +3,10 @@
 Parquet cannot overwrite a table that the same plan is reading, so the merged result is first
 materialised with ``DataFrame.checkpoint()`` (in the cluster's shared checkpoint folder), which
 also cuts the lineage, and then replaces the table.
+
+Silver grows with the feed, so it is partitioned by event date and a merge rewrites only the
+dates its source rows fall on (dynamic partition overwrite); everything else is left untouched.
+Current flights holds one row per aircraft and is replaced whole.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contrail.jobs import base_parser, locations
 from contrail.operators.dedup import STATE_KEY
@@ -20,6 +25,8 @@ from contrail.schemas import SILVER_COLUMNS
 from contrail.session import get_session
 from contrail.sources.tables import Catalog
 
+EVENT_DATE = "event_date"
+
 RAW_TABLE = "bronze.raw_states"
 SILVER_TABLE = "silver.clean_states"
 CURRENT_TABLE = "gold.current_flights"
@@ -30,12 +37,43 @@ def replace_with(catalog: Catalog, name: str, df: DataFrame) -> int:
     return catalog.overwrite(df.checkpoint(eager=True), name)
 
 
+def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: str) -> int:
+    """Merge key-unique ``source`` rows into the Parquet table at ``path`` (partitioned by the
+    date of ``ts``), rewriting only the dates the source touches; returns the rows written.
+
+    The touched dates are a short list (one per day present in the source), so they are
+    collected and used as a partition filter on the target.
+    """
+    catalog = Catalog(spark, path, {"t.t": path})
+    src = source.withColumn(EVENT_DATE, F.to_date(ts))
+    dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
+    if not dates:
+        return 0
+    if catalog.exists("t.t"):
+        touched = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col(EVENT_DATE).isNull()
+        target = catalog.read("t.t").filter(touched).select(*src.columns)
+        merged = upsert_by_key(target, src, keys).checkpoint(eager=True)
+    else:
+        merged = src
+    return catalog.replace_partitions(merged, "t.t", [EVENT_DATE])
+
+
+def merge_by_date(catalog: Catalog, name: str, source: DataFrame, keys: list[str], ts: str) -> int:
+    """``merge_by_date_at`` for catalog table ``name``."""
+    return merge_by_date_at(catalog.spark, catalog.location(name), source, keys, ts)
+
+
 def upsert_silver(catalog: Catalog, source: DataFrame) -> int:
     """Merge key-unique silver rows into the silver table; replaying the same rows is a no-op."""
-    if not catalog.exists(SILVER_TABLE):
-        return catalog.overwrite(source.select(*SILVER_COLUMNS), SILVER_TABLE)
-    merged = upsert_by_key(catalog.read(SILVER_TABLE), source.select(*SILVER_COLUMNS), STATE_KEY)
-    return replace_with(catalog, SILVER_TABLE, merged)
+    return merge_by_date(catalog, SILVER_TABLE, source.select(*SILVER_COLUMNS), STATE_KEY, "time_position")
+
+
+def write_silver_partitioned(catalog: Catalog, silver: DataFrame) -> int:
+    """Replace the silver table with ``silver``, partitioned by event date."""
+    df = silver.select(*SILVER_COLUMNS).withColumn(EVENT_DATE, F.to_date("time_position"))
+    return catalog.overwrite(df, SILVER_TABLE, partition_by=[EVENT_DATE])
 
 
 def upsert_silver_from_bronze(catalog: Catalog, raw: DataFrame) -> int:

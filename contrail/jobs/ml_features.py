@@ -1,13 +1,14 @@
 """Feature refresh: five-minute per-aircraft features from silver, upserted into the feature
-table on (icao24, feature_ts) so that a rerun replaces rows instead of adding copies."""
+table on (icao24, feature_ts) so that a rerun replaces rows instead of adding copies. The feature
+table is partitioned by the date of ``feature_ts``; only the dates present are rewritten."""
 
 from __future__ import annotations
 
 import sys
 
 from contrail.jobs import base_parser, locations
-from contrail.jobs.merges import replace_with
-from contrail.plans.gold import flight_features, merge_flight_features
+from contrail.jobs.merges import EVENT_DATE, merge_by_date
+from contrail.plans.gold import FEATURE_KEY, flight_features
 from contrail.session import get_session
 from contrail.sources.tables import Catalog
 
@@ -20,10 +21,7 @@ def refresh_flight_features(catalog: Catalog) -> int | None:
     if not catalog.exists(SILVER_TABLE):
         return None
     features = flight_features(catalog.read(SILVER_TABLE))
-    if not catalog.exists(FEATURE_TABLE):
-        return catalog.overwrite(features, FEATURE_TABLE)
-    merged = merge_flight_features(catalog.read(FEATURE_TABLE), features)
-    return replace_with(catalog, FEATURE_TABLE, merged)
+    return merge_by_date(catalog, FEATURE_TABLE, features, FEATURE_KEY, "feature_ts")
 
 
 def main(argv: list[str] | None = None) -> int | None:

@@ -117,7 +117,7 @@ def flight_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     cat = run_catalog(spark, folder, ["silver.clean_states"])
     ml_features.refresh_flight_features(cat)
     ml_features.refresh_flight_features(cat)
-    return cat.read(ml_features.FEATURE_TABLE)
+    return cat.read(ml_features.FEATURE_TABLE).drop(merges.EVENT_DATE)
 
 
 def geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +241,7 @@ def raw_to_anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_clean_states(spark: SparkSession, folder: str) -> DataFrame:
     """Merge silver built from bronze into stored silver twice (the replay is a no-op)."""
     cat = run_catalog(spark, folder, ["bronze.raw_states"])
-    cat.overwrite(_silver(spark, folder).select(*SILVER_COLUMNS), merges.SILVER_TABLE)
+    merges.write_silver_partitioned(cat, _silver(spark, folder))
     raw = cat.read("bronze.raw_states")
     merges.upsert_silver_from_bronze(cat, raw)
     merges.upsert_silver_from_bronze(cat, raw)

@@ -71,9 +71,11 @@ class Catalog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.location(name))
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None) -> int:
+    def _write(self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None, dynamic: bool = False) -> int:
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.location(name))
@@ -83,6 +85,10 @@ class Catalog:
         """Append rows; returns the number written."""
         return self._write(df, name, "append", partition_by)
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> int:
+        """Overwrite only the partitions that ``df`` holds rows for; returns rows written."""
+        return self._write(df, name, "overwrite", partition_by, dynamic=True)
+
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace the table's contents; returns the number of rows written.
 

@@ -24,6 +24,7 @@ from contrail.operators.quality import (
     expect_or_drop,
     rule_count_columns,
 )
+from contrail.jobs.merges import merge_by_date_at
 from contrail.plans.gold import anomaly_feed
 from contrail.plans.silver import bronze_states, silver_from_deduped
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_FILE_SCHEMA
@@ -151,8 +152,9 @@ def stream_upsert_silver(
     Per micro-batch: bronze rules, late rows dropped, one row per key (survivor order), typing,
     silver rules; each remaining row replaces the stored rows of its key. Across micro-batches the
     aggregation keeps, per key, the survivor of the latest micro-batch, so a key merged again later
-    ends with the newest row. The merged table version of micro-batch *n* is written to
-    ``<silver_table>/v=<n>``; a replay of *n* rewrites the same version.
+    ends with the newest row. The silver table is partitioned by event date and each micro-batch
+    rewrites only the dates it touches; the merge is idempotent, so a replayed micro-batch changes
+    nothing.
     """
     validated = expect_or_drop(add_event_time(read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)), BRONZE_RULES)
     order = [F.negative(F.col("batch_id"))]
@@ -161,7 +163,7 @@ def stream_upsert_silver(
 
     def write(batch: DataFrame, epoch: int) -> None:
         updates = silver_from_deduped(batch.select(f"{_ROW}.*"))
-        merge_into_versions(spark, silver_table, epoch, updates, lambda t, s: upsert_by_key(t, s, ["icao24", "time_position"]), SILVER_SCHEMA)
+        merge_by_date_at(spark, silver_table, updates, ["icao24", "time_position"], "time_position")
 
     return start(agg, checkpoint, foreach_batch=write, output_mode="update")
 

@@ -112,10 +112,9 @@ def test_stream_upsert_silver_matches_replay(spark, scratch):
     batches = bronze_batches()
     land(f"{scratch}/raw", batches)
     target = spark.createDataFrame([silver_row("zzzzzz", T0, B - 60), silver_row("aaaaaa", T0, B - 60, callsign="OLD     ")], SILVER_SCHEMA)
-    target.write.parquet(f"{scratch}/silver/v=0")
-    spark.createDataFrame([(0, -1)], jobs.VERSION_SCHEMA).write.parquet(f"{scratch}/silver/_versions")
+    target.withColumn("event_date", F.to_date("time_position")).write.partitionBy("event_date").parquet(f"{scratch}/silver")
     run_to_end(jobs.stream_upsert_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ckpt", max_files_per_trigger=1))
-    got = jobs.latest_version(spark, f"{scratch}/silver", SILVER_SCHEMA)
+    got = spark.read.parquet(f"{scratch}/silver").select(*SILVER_COLUMNS)
     want = replay.stream_upsert_silver(_raw_frame(spark, batches), target)
     assert same(spark_rows(got), spark_rows(want)), diff(spark_rows(got), spark_rows(want))
 
