@@ -20,7 +20,7 @@ def state(icao24, t, batch, **overrides) -> dict:
         "callsign": "TST001  ",
         "origin_country": "Testland",
         "time_position": t,
-        "last_contact": t + 1,
+        "last_contact": None if t is None else t + 1,
         "longitude": 10.0,
         "latitude": 20.0,
         "baro_altitude": 1000.0,
