@@ -41,11 +41,11 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     """Merge key-unique ``source`` rows into the Parquet table at ``path`` (partitioned by the
     date of ``ts``), rewriting only the dates the source touches; returns the rows written.
 
-    The touched dates are a short list (one per day present in the source), so they are
-    collected and used as a partition filter on the target.
+    The source is materialised once. Its dates (one per day present, so a short list) become a
+    partition filter on the target scan, so untouched dates are neither read nor rewritten.
     """
     catalog = Catalog(spark, path, {"t.t": path})
-    src = source.withColumn(EVENT_DATE, F.to_date(ts))
+    src = source.withColumn(EVENT_DATE, F.to_date(ts)).checkpoint(eager=True)
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0

@@ -36,6 +36,7 @@ def test_empty_and_corrupt_payloads_give_no_rows(spark):
         "cut.json": '{"time": 123, "states": [["abc", "X',
         "array.json": "[1, 2]",
         "blank.json": "",
+        "odd.json": '{"time": 5, "states": "none"}',
     }
     df = files(spark, payloads)
     assert snapshots.flatten_states(df).count() == 0
@@ -43,6 +44,7 @@ def test_empty_and_corrupt_payloads_give_no_rows(spark):
     assert [n for n, r in sorted(report.items()) if r["is_corrupt"]] == ["array.json", "blank.json", "cut.json"]
     assert report["null.json"]["state_count"] == 0 and report["empty.json"]["state_count"] == 0
     assert report["absent.json"]["snapshot_time"] == 123 and report["cut.json"]["state_count"] is None
+    assert not report["odd.json"]["is_corrupt"] and report["odd.json"]["state_count"] == 0
     corrupt = {r["file_name"]: r["payload_length"] for r in snapshots.corrupt_snapshots(df).collect()}
     assert corrupt == {n: len(payloads[n]) for n in ("cut.json", "array.json", "blank.json")}
 
