@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail.functions.time import tumbling
 from contrail.operators.conform import add_event_time, conform_silver
@@ -33,7 +34,8 @@ from contrail.streaming.runner import read_folder, start
 
 LATENESS = "10 minutes"
 
-VERSION_SCHEMA = "version bigint, epoch bigint"
+# Version log of a versioned table: which micro-batch (epoch) wrote which version.
+VERSION_SCHEMA = StructType([StructField("version", LongType()), StructField("epoch", LongType())])
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
