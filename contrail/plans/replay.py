@@ -59,8 +59,13 @@ def micro_batch_watermarks(df: DataFrame, batch: str, event_ts: str, lateness: i
 
 
 def with_watermark(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Attach each row's micro-batch watermark (and the final one)."""
-    return df.join(micro_batch_watermarks(df, batch, event_ts, lateness), batch, "left")
+    """Attach each row's micro-batch watermark (and the final one).
+
+    The watermark table has one row per micro-batch, i.e. per feed poll: its size follows the
+    time span of the input (1,440 polls a day), not the number of aircraft, so it is broadcast and
+    the rows themselves are never shuffled for this join. Replay long histories period by period.
+    """
+    return df.join(F.broadcast(micro_batch_watermarks(df, batch, event_ts, lateness)), batch, "left")
 
 
 def _validated(raw: DataFrame, micro_batch: str = "batch_id") -> DataFrame:

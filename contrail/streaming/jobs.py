@@ -73,6 +73,25 @@ def stream_ingest(spark: SparkSession, landing: str, target: str, checkpoint: st
     return start(rows, checkpoint, path=target, name=None)
 
 
+def stream_ingest_json(spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+    """Landed ``*.json`` snapshot files -> bronze raw rows, exactly once per file.
+
+    Each file is read whole (``wholetext``); its path and modification time stand for the file
+    name and landing time.
+    """
+    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.text(landing)
+    files = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_ts"),
+        F.col("value").alias("payload"),
+    )
+    rows = snapshots_to_bronze(files, F.current_timestamp(), keep_lineage=True)
+    return start(rows, checkpoint, path=target)
+
+
 def stream_bronze(
     spark: SparkSession, raw: str, target: str, checkpoint: str, metrics: str | None = None, max_files_per_trigger=None
 ) -> StreamingQuery:

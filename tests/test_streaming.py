@@ -174,3 +174,25 @@ def test_stream_restart_appends_nothing_twice(spark, scratch):
     run_to_end(jobs.stream_anomaly_feed(spark, f"{scratch}/silver", f"{scratch}/anom", f"{scratch}/ck", max_files_per_trigger=1))
     silver = spark.createDataFrame([r for b in batches for r in b], SILVER_SCHEMA)
     assert same(spark_rows(spark.read.parquet(f"{scratch}/anom")), spark_rows(gold.anomaly_feed(silver)))
+
+
+def test_stream_ingest_of_landed_json_is_exactly_once(spark, scratch):
+    import json
+
+    from contrail.schemas import INGESTED_SCHEMA
+
+    state_vec = ["abc123", "CS      ", "Land", T0, T0, 1.0, 2.0, 3.0, False, 4.0, 5.0, 6.0, None, 7.0, "0001", False, 1]
+    os.makedirs(f"{scratch}/landing")
+    for i, payload in enumerate(
+        [json.dumps({"time": int(T0), "states": [state_vec, state_vec]}), '{"time": 1, "states": [["x"', json.dumps({"states": []})]
+    ):
+        with open(f"{scratch}/landing/s{i}.json", "w") as fh:
+            fh.write(payload)  # made-up snapshots; the second is deliberately truncated
+    for _ in range(2):
+        run_to_end(jobs.stream_ingest_json(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ck"))
+    with open(f"{scratch}/landing/s9.json", "w") as fh:
+        fh.write(json.dumps({"time": int(T0) + 60, "states": [state_vec]}))
+    run_to_end(jobs.stream_ingest_json(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ck"))
+    rows = read_folder(spark, f"{scratch}/bronze", INGESTED_SCHEMA).collect()
+    assert sorted((r["file_name"].rsplit("/", 1)[-1], r["state_index"]) for r in rows) == [("s0.json", 0), ("s0.json", 1), ("s9.json", 0)]
+    assert {r["source_time"] for r in rows} == {int(T0), int(T0) + 60}
