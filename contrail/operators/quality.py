@@ -60,6 +60,20 @@ def expect_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
     return df.filter(passes_all(rules))
 
 
+def expect_or_fail(df: DataFrame, rules: Rules, dataset: str = "") -> DataFrame:
+    """Pass rows through, failing the job as soon as a row breaks a rule.
+
+    The check is a ``raise_error`` inside the filter condition, so it runs on executors while the
+    data flows (no extra pass, works on streams) and Catalyst cannot prune it away: every row's
+    condition must be evaluated to decide whether it is kept.
+    """
+    message = F.concat(
+        F.lit(f"quality rule failed{' in ' + dataset if dataset else ''}: "),
+        F.concat_ws(", ", failed_rules(rules)),
+    )
+    return df.filter(F.when(passes_all(rules), F.lit(True)).otherwise(F.raise_error(message)))
+
+
 def failed_rules(rules: Rules) -> Column:
     """``array<string>`` of the names of the rules a row breaks, in rule order."""
     return F.array_compact(
@@ -67,6 +81,11 @@ def failed_rules(rules: Rules) -> Column:
     )
 
 
+def expect_or_quarantine(df: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Split into (passing rows, failing rows labelled with ``failed_rules``); see ``quarantine``."""
+    return quarantine(df, rules)
+
+
 def quarantine(df: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """Split into (passing rows, failing rows with ``failed_rules``).
 

@@ -204,3 +204,15 @@ def test_approximate_distinct_stays_within_bounds(spark):
     assert all(r["approx_active_flights"] > 0 for r in j) and max(errors) <= 0.25
     assert sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
     assert all(r["report_count"] == r["report_count"] for r in j)
+
+
+def test_expect_or_fail_raises_on_the_first_bad_row(spark):
+    import pytest
+
+    from contrail.operators.quality import SILVER_RULES, expect_or_fail
+
+    good = silver(spark, [silver_row("a", T0, B)])
+    assert expect_or_fail(good, SILVER_RULES).count() == 1
+    bad = silver(spark, [silver_row("a", T0, B), silver_row("b", T0, B, latitude=-91.0)])
+    with pytest.raises(Exception, match="latitude_range"):
+        expect_or_fail(bad, SILVER_RULES, "silver").collect()
