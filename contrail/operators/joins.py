@@ -13,5 +13,5 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     side; above the bound the frame is returned unchanged and Spark plans a shuffle join, with
     adaptive execution still free to broadcast it at run time if it turns out small.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df

@@ -94,7 +94,7 @@ def airport_congestion(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the per-minute airport congestion table."""
     cat = run_catalog(spark, folder, ["silver.clean_states"])
     if gold_refresh.refresh_airport_congestion(cat) is None:
-        return gold.airport_congestion(_silver(spark, folder)).limit(0)
+        return spark.createDataFrame([], gold.airport_congestion(_silver(spark, folder)).schema)
     return cat.read(gold_refresh.CONGESTION_TABLE)
 
 
@@ -107,7 +107,7 @@ def anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the gold anomaly feed."""
     cat = run_catalog(spark, folder, ["silver.clean_states"])
     if gold_refresh.refresh_anomaly_feed(cat) is None:
-        return gold.anomaly_feed(_silver(spark, folder)).limit(0)
+        return spark.createDataFrame([], ANOMALY_SCHEMA)
     return cat.read(gold_refresh.ANOMALY_TABLE)
 
 
