@@ -1,7 +1,10 @@
 """Batch ingest: landed snapshot files -> flattened, typed, stamped rows appended to bronze.
 
 Corrupt payloads are written to a rejected-snapshot report instead of failing the run; payloads
-with no states produce no rows. The run reports how many rows it appended.
+with no states produce no rows. Files already listed in the ingested-file manifest are skipped, so
+rerunning over the same landing folder adds nothing; the manifest is appended after the bronze
+rows, so a run that dies in between ingests those files again on the next run (at least once).
+The streaming ingest is the exactly-once path. The run reports how many rows it appended.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ import datetime as dt
 import sys
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +24,14 @@ from contrail.sources.tables import Catalog
 
 RAW_TABLE = "bronze.raw_states"
 REJECTED_TABLE = "bronze.rejected_snapshots"
+MANIFEST_TABLE = "bronze.ingested_files"
 
 
 @dataclass
 class IngestReport:
     rows_written: int
     corrupt_files: int
+    files_read: int = 0
 
 
 def ingest_snapshot_files(catalog: Catalog, files: DataFrame, clock: dt.datetime | None = None) -> IngestReport:
@@ -37,9 +43,18 @@ def ingest_snapshot_files(catalog: Catalog, files: DataFrame, clock: dt.datetime
     # One instant for the whole run, so bronze rows and the rejected-file report agree.
     instant = clock or dt.datetime.now(dt.timezone.utc)
     clock_col = F.lit(instant).cast("timestamp")
-    corrupt = catalog.append(corrupt_snapshots(files).withColumn("reported_ts", clock_col), REJECTED_TABLE)
-    rows = catalog.append(snapshots_to_bronze(files, clock_col), RAW_TABLE)
-    return IngestReport(rows_written=rows, corrupt_files=corrupt)
+    if catalog.exists(MANIFEST_TABLE):
+        files = files.join(catalog.read(MANIFEST_TABLE).select("file_name"), "file_name", "left_anti")
+    # The new files of one run feed three writes; keep them for the run (recomputed from the
+    # landing folder if an executor is lost).
+    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        corrupt = catalog.append(corrupt_snapshots(files).withColumn("reported_ts", clock_col), REJECTED_TABLE)
+        rows = catalog.append(snapshots_to_bronze(files, clock_col), RAW_TABLE)
+        read = catalog.append(files.select("file_name", "landed_ts", clock_col.alias("ingest_ts")), MANIFEST_TABLE)
+    finally:
+        files.unpersist()
+    return IngestReport(rows_written=rows, corrupt_files=corrupt, files_read=read)
 
 
 def main(argv: list[str] | None = None) -> IngestReport:
@@ -52,7 +67,7 @@ def main(argv: list[str] | None = None) -> IngestReport:
     catalog = Catalog(spark, args.catalog, locations(args.table))
     files = read_landed_json(spark, args.landing) if args.format == "json" else read_snapshot_files(spark, args.landing)
     report = ingest_snapshot_files(catalog, files, parse_instant(args.clock))
-    print(f"rows_written={report.rows_written} corrupt_files={report.corrupt_files}")
+    print(f"rows_written={report.rows_written} corrupt_files={report.corrupt_files} files_read={report.files_read}")
     return report
 
 

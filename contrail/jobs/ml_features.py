@@ -7,7 +7,7 @@ from __future__ import annotations
 import sys
 
 from contrail.jobs import base_parser, locations
-from contrail.jobs.merges import EVENT_DATE, merge_by_date
+from contrail.jobs.merges import merge_by_date
 from contrail.plans.gold import FEATURE_KEY, flight_features
 from contrail.session import get_session
 from contrail.sources.tables import Catalog

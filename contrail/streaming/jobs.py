@@ -317,8 +317,3 @@ def stream_current_flights(
         merge_into_versions(spark, table, epoch, batch, merge, SILVER_SCHEMA)
 
     return start(src, checkpoint, foreach_batch=write)
-
-
-def read_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All rows written by a per-micro-batch ``foreachBatch`` sink."""
-    return read_folder(spark, folder, schema)

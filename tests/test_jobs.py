@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features, silver_build
 from contrail.operators.quality import QualityViolation
@@ -43,6 +42,8 @@ def test_ingest_cli_appends_states_and_reports_corrupt_files(spark, scratch):
     rows = cat.read(ingest.RAW_TABLE).collect()
     assert {r["batch_id"] for r in rows} == {int(dt.datetime(2026, 5, 4, 12, tzinfo=dt.timezone.utc).timestamp())}
     assert cat.read(ingest.REJECTED_TABLE).first()["file_name"].endswith("c.json")
+    again = ingest.main(["--catalog", f"{scratch}/wh", "--landing", f"{scratch}/landing"])
+    assert (again.rows_written, again.files_read) == (0, 0) and cat.read(ingest.RAW_TABLE).count() == 2
 
 
 def test_gold_refresh_keeps_old_table_when_silver_missing_or_empty(spark, scratch):
