@@ -37,27 +37,41 @@ def replace_with(catalog: Catalog, name: str, df: DataFrame) -> int:
     return catalog.overwrite(df.checkpoint(eager=True), name)
 
 
+def _in_dates(dates: list) -> F.Column:
+    cond = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
+    if None in dates:
+        cond = cond | F.col(EVENT_DATE).isNull()
+    return cond
+
+
 def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: str) -> int:
     """Merge key-unique ``source`` rows into the Parquet table at ``path`` (partitioned by the
-    date of ``ts``), rewriting only the dates the source touches; returns the rows written.
+    date of ``ts``); returns the rows written.
 
-    The source is materialised once. Its dates (one per day present, so a short list) become a
-    partition filter on the target scan, so untouched dates are neither read nor rewritten.
+    Most merged rows are new keys. Only the keys of the touched dates are read from the target
+    (two columns, partition-pruned) to find the source rows that replace existing rows; the dates
+    holding such rows are rewritten (dynamic partition overwrite of the merged rows), and the
+    source rows of every other date are appended without touching what is stored. The source is
+    materialised once; the touched and replaced dates are short lists (one entry per day).
     """
     catalog = Catalog(spark, path, {"t.t": path})
     src = source.withColumn(EVENT_DATE, F.to_date(ts)).checkpoint(eager=True)
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0
-    if catalog.exists("t.t"):
-        touched = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
-        if None in dates:
-            touched = touched | F.col(EVENT_DATE).isNull()
-        target = catalog.read("t.t").filter(touched).select(*src.columns)
-        merged = upsert_by_key(target, src, keys).checkpoint(eager=True)
-    else:
-        merged = src
-    return catalog.replace_partitions(merged, "t.t", [EVENT_DATE])
+    if not catalog.exists("t.t"):
+        return catalog.replace_partitions(src, "t.t", [EVENT_DATE])
+    stored_keys = catalog.read("t.t").filter(_in_dates(dates)).select(*keys, EVENT_DATE)
+    replacing = src.select(*keys, EVENT_DATE).join(stored_keys, keys + [EVENT_DATE], "left_semi")
+    changed = [r[0] for r in replacing.select(EVENT_DATE).distinct().collect()]
+    written = 0
+    if changed:
+        target = catalog.read("t.t").filter(_in_dates(changed)).select(*src.columns)
+        merged = upsert_by_key(target, src.filter(_in_dates(changed)), keys).checkpoint(eager=True)
+        written += catalog.replace_partitions(merged, "t.t", [EVENT_DATE])
+    inserts = src.filter(~F.coalesce(_in_dates(changed), F.lit(False))) if changed else src
+    written += catalog.append(inserts, "t.t", partition_by=[EVENT_DATE])
+    return written
 
 
 def merge_by_date(catalog: Catalog, name: str, source: DataFrame, keys: list[str], ts: str) -> int:

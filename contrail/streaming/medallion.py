@@ -4,6 +4,8 @@ The stages run in dependency order, each as an available-now query with its own
 every stage reads only the rows its upstream appended since the last update:
 
 raw bronze -> validated bronze -> silver -> {airport congestion, last seen, anomaly feed}
+
+The three gold stages depend only on silver, so they run at the same time.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ def run_update(spark: SparkSession, raw: str, root: str, update: int = 1) -> lis
         ("gold.anomaly_feed", lambda: jobs.stream_anomaly_feed(spark, f"{root}/silver", f"{root}/gold/anomaly_feed", f"{ck}/anomaly")),
     ]
     report = []
-    for table, start in stages:
-        query = run_to_end(start())
-        rows = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
-        report.append((update, table, rows))
+    for level in (stages[:1], stages[1:2], stages[2:]):
+        started = [(table, start()) for table, start in level]
+        for table, query in started:
+            run_to_end(query)
+            rows = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+            report.append((update, table, rows))
     return report

@@ -99,13 +99,17 @@ def test_merges_rewrite_only_touched_dates_and_replay_is_noop(spark, scratch):
     merges.write_silver_partitioned(
         cat, spark.createDataFrame([silver_row("a", T0, B), silver_row("b", day2, B)], SILVER_SCHEMA)
     )
-    source = spark.createDataFrame([silver_row("a", T0, B + 60, callsign="NEW     "), silver_row("c", T0, B + 60)], SILVER_SCHEMA)
+    day3 = T0 + 86400 * 5
+    source = spark.createDataFrame(
+        [silver_row("a", T0, B + 60, callsign="NEW     "), silver_row("c", T0, B + 60), silver_row("d", day3, B + 60)], SILVER_SCHEMA
+    )
     merges.upsert_silver(cat, source)
     first = spark_rows(cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS))
     merges.upsert_silver(cat, source)
     assert same(spark_rows(cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS)), first)
     got = {r["icao24"]: r["callsign"] for r in cat.read(merges.SILVER_TABLE).collect()}
-    assert got == {"a": "NEW     ", "b": "TST001  ", "c": "TST001  "}
+    assert got == {"a": "NEW     ", "b": "TST001  ", "c": "TST001  ", "d": "TST001  "}
+    assert cat.read(merges.SILVER_TABLE).count() == 4
 
 
 def test_feature_refresh_rerun_adds_no_rows(spark, scratch):
