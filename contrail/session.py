@@ -23,3 +23,11 @@ def get_session(app_name: str = "contrail", conf: dict[str, str] | None = None)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+# Streaming jobs keep their state (dedup keys inside the watermark, windows, per-aircraft maxima)
+# in RocksDB on local disk with changelog checkpoints, instead of JVM heap maps.
+STREAMING_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}

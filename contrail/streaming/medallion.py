@@ -10,6 +10,9 @@ The three gold stages depend only on silver, so they run at the same time.
 
 from __future__ import annotations
 
+import argparse
+import sys
+
 from pyspark.sql import SparkSession
 
 from contrail.streaming import jobs
@@ -40,3 +43,27 @@ def run_update(spark: SparkSession, raw: str, root: str, update: int = 1) -> lis
             rows = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
             report.append((update, table, rows))
     return report
+
+
+def main(argv: list[str] | None = None) -> list[tuple[int, str, int]]:
+    """Command line: ``python -m contrail.streaming.medallion --root WAREHOUSE --raw RAW_TABLE``.
+
+    Runs one update (schedule it, for example every five minutes); checkpoints under
+    ``WAREHOUSE/_checkpoints`` make each run pick up only what landed since the previous one.
+    """
+    from contrail.session import STREAMING_CONF, get_session
+
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--root", required=True, help="folder holding the streamed tables and checkpoints")
+    parser.add_argument("--raw", required=True, help="raw bronze table (folder of Parquet files)")
+    parser.add_argument("--update", type=int, default=1, help="number reported with the rows read")
+    args = parser.parse_args(argv)
+    spark = get_session("contrail-medallion", STREAMING_CONF)
+    report = run_update(spark, args.raw, args.root.rstrip("/"), args.update)
+    for update, table, rows in report:
+        print(f"update={update} table={table} rows_read={rows}")
+    return report
+
+
+if __name__ == "__main__":
+    main(sys.argv[1:])
