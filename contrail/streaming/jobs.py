@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contrail.functions.time import tumbling
 from contrail.operators.conform import add_event_time, conform_silver
@@ -317,3 +317,37 @@ def stream_current_flights(
         merge_into_versions(spark, table, epoch, batch, merge, SILVER_SCHEMA)
 
     return start(src, checkpoint, foreach_batch=write)
+
+
+
+METRIC_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("dataset", StringType()),
+        StructField("name", StringType()),
+        StructField("passed_records", LongType()),
+        StructField("failed_records", LongType()),
+    ]
+)
+
+
+def read_stream_metrics(spark: SparkSession, metrics: str) -> DataFrame:
+    """Per ingest batch, rule and dataset: passed and failed counts recorded by the bronze and
+    silver streams. A batch whose rows were all late or already kept records no silver counts;
+    it gets zeros for every silver rule (rule names are generated per batch, no join fan-out)."""
+    bronze = read_folder(spark, f"{metrics}/bronze", METRIC_SCHEMA)
+    silver = read_folder(spark, f"{metrics}/silver", METRIC_SCHEMA)
+    batches = bronze.select("batch_id").distinct()
+    grid = batches.select(
+        "batch_id",
+        F.lit(SILVER_DATASET).alias("dataset"),
+        F.explode(F.array(*[F.lit(n) for n in SILVER_RULES])).alias("name"),
+    )
+    filled = grid.join(silver, ["batch_id", "dataset", "name"], "left").select(
+        "batch_id",
+        "dataset",
+        "name",
+        F.coalesce("passed_records", F.lit(0).cast("long")).alias("passed_records"),
+        F.coalesce("failed_records", F.lit(0).cast("long")).alias("failed_records"),
+    )
+    return bronze.unionByName(filled)

@@ -88,14 +88,8 @@ def test_stream_metrics_match_replay(spark, scratch):
     land(f"{scratch}/raw", batches)
     run_to_end(jobs.stream_bronze(spark, f"{scratch}/raw", f"{scratch}/bronze", f"{scratch}/ck1", metrics=f"{scratch}/m", max_files_per_trigger=1))
     run_to_end(jobs.stream_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ck2", metrics=f"{scratch}/m", max_files_per_trigger=1))
-    schema = "batch_id bigint, dataset string, name string, passed_records bigint, failed_records bigint"
-    cols = ["batch_id", "dataset", "name", "passed_records", "failed_records"]
-    got = spark.read.schema(schema).parquet(f"{scratch}/m/bronze").select(*cols)
-    got = got.unionByName(spark.read.schema(schema).parquet(f"{scratch}/m/silver").select(*cols))
+    got = jobs.read_stream_metrics(spark, f"{scratch}/m")
     want = replay.stream_expectation_metrics(_raw_frame(spark, batches))
-    # Micro-batches whose rows were all late or repeated write no silver counts; the replay
-    # reports zeros for them.
-    want = want.filter((F.col("dataset") == "bronze.dlt_bronze_states") | (F.col("passed_records") + F.col("failed_records") > 0))
     assert same(spark_rows(got), spark_rows(want)), diff(spark_rows(got), spark_rows(want))
 
 
