@@ -1,4 +1,4 @@
-"""Table checks: schema, key uniqueness, freshness, reference values and a combined scorecard."""
+"""Table checks: schema, key uniqueness, freshness, lookup-list validation and a combined scorecard."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from contrail.operators.joins import bounded_broadcast
 from contrail.schemas import SILVER_SCHEMA
 
-# Upper bound on reference lists (for example valid countries) that are broadcast to every task.
+# Upper bound on lookup lists (for example valid countries) that are broadcast to every task.
 MAX_BROADCAST_REFERENCE_ROWS = 1_000_000
 
 # A gold table may lag its newest source snapshot by at most this many seconds.

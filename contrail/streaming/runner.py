@@ -26,7 +26,7 @@ def start(
 
     Every job has at most one stateful operator, so rows are judged late against the watermark of
     the current micro-batch (the newest event time of all earlier micro-batches minus the
-    lateness). Spark's support for chains of stateful operators would judge them against the
+    lateness). Spark's support for chains of stateful operators would test them against the
     previous micro-batch's watermark instead, so it is switched off for these queries.
     """
     df.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
