@@ -27,6 +27,7 @@ from contrail.schemas import (
     BRONZE_COLUMNS,
     GEO_ENRICH_SCHEMA,
     INGESTED_SCHEMA,
+    QUARANTINE_SCHEMA,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     VALIDATED_BRONZE_SCHEMA,
@@ -440,6 +441,18 @@ def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{root}/bronze", INGESTED_SCHEMA)
 
 
+def stream_quarantine_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows written by the streaming bronze quarantine over the raw table (its
+    passing rows go to validated bronze in the same micro-batch)."""
+    root, ck = _stream_run(spark)
+    run_to_end(
+        jobs.stream_quarantine_bronze(
+            spark, f"{folder.rstrip('/')}/raw_states.parquet", f"{root}/bronze", f"{root}/quarantine", f"{ck}/quarantine"
+        )
+    )
+    return read_folder(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+
 def medallion_update(spark: SparkSession, folder: str) -> DataFrame:
     """Two incremental updates of the whole chain over the raw table; the second finds nothing
     new. One row per (update, table) with the rows that update read."""

@@ -146,3 +146,6 @@ GEO_ENRICH_SCHEMA = StructType(
 INGESTED_SCHEMA = StructType(
     list(BRONZE_SCHEMA.fields) + [StructField("file_name", StringType(), True), StructField("state_index", LongType(), True)]
 )
+
+# Quarantined bronze rows: raw bronze plus the names of the rules each row breaks.
+QUARANTINE_SCHEMA = StructType(list(BRONZE_SCHEMA.fields) + [StructField("failed_rules", ArrayType(StringType()), True)])

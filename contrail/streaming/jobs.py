@@ -23,6 +23,7 @@ from contrail.operators.quality import (
     SILVER_DATASET,
     SILVER_RULES,
     expect_or_drop,
+    failed_rules,
     rule_count_columns,
 )
 from contrail.jobs.merges import merge_by_date_at
@@ -115,6 +116,30 @@ def stream_bronze(
     return start(src, checkpoint, foreach_batch=write)
 
 
+def stream_quarantine_bronze(
+    spark: SparkSession, raw: str, target: str, quarantine: str, checkpoint: str, max_files_per_trigger=None
+) -> StreamingQuery:
+    """Raw bronze -> validated bronze plus a quarantine of failing rows, per micro-batch.
+
+    Each micro-batch is labelled once with the rules each row breaks and kept for the two writes;
+    passing rows go to ``target``, failing rows (with ``failed_rules``) to ``quarantine``. Both are
+    written to the micro-batch's own folder, so a replayed micro-batch rewrites the same output and
+    passing plus quarantined rows always equal the input.
+    """
+    src = read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        labelled = batch.withColumn("failed_rules", failed_rules(BRONZE_RULES)).persist()
+        try:
+            good = labelled.filter(F.size("failed_rules") == 0).drop("failed_rules")
+            add_event_time(good).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+            labelled.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
+        finally:
+            labelled.unpersist()
+
+    return start(src, checkpoint, foreach_batch=write)
+
+
 # --- silver ----------------------------------------------------------------------------------
 
 _ROW = "row"

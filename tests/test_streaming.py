@@ -190,3 +190,21 @@ def test_stream_ingest_of_landed_json_is_exactly_once(spark, scratch):
     rows = read_folder(spark, f"{scratch}/bronze", INGESTED_SCHEMA).collect()
     assert sorted((r["file_name"].rsplit("/", 1)[-1], r["state_index"]) for r in rows) == [("s0.json", 0), ("s0.json", 1), ("s9.json", 0)]
     assert {r["source_time"] for r in rows} == {int(T0), int(T0) + 60}
+
+
+def test_stream_quarantine_splits_each_micro_batch_exactly(spark, scratch):
+    from contrail.operators.quality import BRONZE_RULES, quarantine
+    from contrail.schemas import QUARANTINE_SCHEMA, VALIDATED_BRONZE_SCHEMA
+
+    batches = bronze_batches()
+    land(f"{scratch}/raw", batches)
+    for _ in range(2):
+        run_to_end(
+            jobs.stream_quarantine_bronze(
+                spark, f"{scratch}/raw", f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck", max_files_per_trigger=1
+            )
+        )
+    raw = _raw_frame(spark, batches)
+    good, bad = quarantine(raw, BRONZE_RULES)
+    assert same(spark_rows(read_folder(spark, f"{scratch}/bad", QUARANTINE_SCHEMA)), spark_rows(bad))
+    assert same(spark_rows(read_folder(spark, f"{scratch}/good", VALIDATED_BRONZE_SCHEMA)), spark_rows(bronze_states(raw)))
