@@ -27,6 +27,13 @@ def tumbling(ts: str | Column, duration: str) -> Column:
     return F.window(_col(ts), duration)
 
 
+def floor_to(ts: str | Column, seconds: int) -> Column:
+    """The timestamp rounded down to a multiple of ``seconds`` since the epoch (UTC-aligned
+    whatever the session time zone)."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(step)) * F.lit(step))
+
+
 def hour_of(ts: str | Column) -> Column:
-    """The UTC hour a timestamp falls in (the session time zone is UTC)."""
-    return F.date_trunc("hour", _col(ts))
+    """The UTC hour a timestamp falls in."""
+    return floor_to(ts, 3600)

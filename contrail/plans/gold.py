@@ -115,6 +115,7 @@ def flight_measures(silver: DataFrame, by: list[str], grain: str = "hour") -> Da
     (bucket, by, icao24), so a dominant group is still spread over many tasks.
     """
     bucket = hour_of("time_position") if grain == "hour" else F.date_trunc(grain, "time_position")
+    # Hours come from epoch arithmetic, so they are UTC hours in any session time zone.
     return silver.groupBy(bucket.alias(grain), *by).agg(
         F.count_distinct("icao24").alias("active_flights"),
         F.avg("baro_altitude").alias("avg_altitude"),

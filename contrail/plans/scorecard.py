@@ -59,9 +59,9 @@ def quality_scorecard(
     parts.append(_rows(schema, "schema", F.col("column_name"), "silver.clean_states", F.col("null_count"), F.col("ok")))
     parts.append(_count_check(duplicate_keys(silver, ["icao24", "time_position"]), "keys", "silver_key_unique", "silver.clean_states"))
     parts.append(_count_check(duplicate_keys(current, ["icao24"]), "keys", "one_row_per_aircraft", "gold.current_flights"))
+    start = F.unix_micros("window.start")
     windows = airport_congestion(silver).filter(
-        (F.col("window.start") != F.date_trunc("minute", "window.start"))
-        | (F.col("window.end") != F.col("window.start") + F.expr("INTERVAL 1 MINUTE"))
+        (start % 60_000_000 != 0) | (F.unix_micros("window.end") - start != 60_000_000)
     )
     parts.append(_count_check(windows, "windows", "minute_aligned", "gold.airport_congestion"))
     fresh = check_freshness(raw, {"silver.clean_states": silver, "gold.current_flights": current})
