@@ -37,3 +37,8 @@ def floor_to(ts: str | Column, seconds: int) -> Column:
 def hour_of(ts: str | Column) -> Column:
     """The UTC hour a timestamp falls in."""
     return floor_to(ts, 3600)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

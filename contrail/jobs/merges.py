@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.time import utc_date
 from contrail.jobs import base_parser, locations
 from contrail.operators.dedup import STATE_KEY
 from contrail.operators.merge import upsert_by_key
@@ -55,7 +56,7 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     materialised once; the touched and replaced dates are short lists (one entry per day).
     """
     catalog = Catalog(spark, path, {"t.t": path})
-    src = source.withColumn(EVENT_DATE, F.to_date(ts)).checkpoint(eager=True)
+    src = source.withColumn(EVENT_DATE, utc_date(ts)).checkpoint(eager=True)
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0
@@ -86,7 +87,7 @@ def upsert_silver(catalog: Catalog, source: DataFrame) -> int:
 
 def write_silver_partitioned(catalog: Catalog, silver: DataFrame) -> int:
     """Replace the silver table with ``silver``, partitioned by event date."""
-    df = silver.select(*SILVER_COLUMNS).withColumn(EVENT_DATE, F.to_date("time_position"))
+    df = silver.select(*SILVER_COLUMNS).withColumn(EVENT_DATE, utc_date("time_position"))
     return catalog.overwrite(df, SILVER_TABLE, partition_by=[EVENT_DATE])
 
 

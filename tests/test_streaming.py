@@ -2,8 +2,8 @@
 
 import os
 
-from pyspark.sql import functions as F
 
+from contrail.functions.time import utc_date
 from contrail.plans import gold, replay
 from contrail.plans.silver import bronze_states
 from contrail.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
@@ -106,7 +106,7 @@ def test_stream_upsert_silver_matches_replay(spark, scratch):
     batches = bronze_batches()
     land(f"{scratch}/raw", batches)
     target = spark.createDataFrame([silver_row("zzzzzz", T0, B - 60), silver_row("aaaaaa", T0, B - 60, callsign="OLD     ")], SILVER_SCHEMA)
-    target.withColumn("event_date", F.to_date("time_position")).write.partitionBy("event_date").parquet(f"{scratch}/silver")
+    target.withColumn("event_date", utc_date("time_position")).write.partitionBy("event_date").parquet(f"{scratch}/silver")
     run_to_end(jobs.stream_upsert_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ckpt", max_files_per_trigger=1))
     got = spark.read.parquet(f"{scratch}/silver").select(*SILVER_COLUMNS)
     want = replay.stream_upsert_silver(_raw_frame(spark, batches), target)
