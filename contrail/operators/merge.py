@@ -104,8 +104,18 @@ def change_feed_multiset(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_change_feed(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Change feed of ``upsert_by_key(target, source, keys)`` against ``target``.
 
-    Target rows whose key is absent from the source are identical before and after, so only the
-    target rows of source keys are compared with the source rows.
+    Only keys present in the source change: their target rows are replaced by the source rows,
+    so per whole row the change is (source copies - target copies). One aggregation by whole row
+    over the union of target and source (combined map-side) gives the copy differences; a
+    semi-join with the source keys keeps the rows of touched keys. Each table is scanned once: the
+    source's own shuffle is reused for its keys, which it already partitions by key.
     """
-    touched = target.join(source.select(*keys), keys, "left_semi").select(*target.columns)
-    return change_feed_multiset(touched, source.select(*target.columns))
+    cols = target.columns
+    tagged = target.withColumn("_d", F.lit(-1)).unionByName(source.select(*cols).withColumn("_d", F.lit(1)))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).filter(F.col("_n") != 0)
+    diff = per_row.join(source.select(*keys), keys, "left_semi")
+    return diff.select(
+        F.when(F.col("_n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
+        *cols,
+        F.explode(F.array_repeat(F.lit(0), F.abs(F.col("_n")).cast("int"))).alias("_copy"),
+    ).drop("_copy")
