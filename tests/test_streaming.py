@@ -56,6 +56,10 @@ def test_stream_silver_matches_replay_and_drops_late_rows(spark, scratch):
     land(f"{scratch}/raw", batches)
     q = jobs.stream_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ckpt", max_files_per_trigger=1)
     run_to_end(q)
+    # Dedup state is evicted behind the watermark: after the last batch (newest fix T0 + 2000)
+    # only keys from the last ten minutes remain.
+    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p.get("stateOperators")]
+    assert state_rows[-1] == 1 and max(state_rows) > 1
     got = read_folder(spark, f"{scratch}/silver", SILVER_SCHEMA)
     want = replay.stream_silver(_raw_frame(spark, batches))
     assert same(spark_rows(got.select(*SILVER_COLUMNS)), spark_rows(want)), diff(spark_rows(got), spark_rows(want))
