@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import DataFrame
 
 from contrail.jobs import base_parser, locations
+from contrail.jobs.merges import write_silver_partitioned
 from contrail.operators.quality import QualityViolation
 from contrail.plans.silver import bronze_states, quarantine_bronze, silver_failures, silver_from_raw
 from contrail.session import get_session
@@ -38,7 +39,8 @@ def write_validated_bronze(catalog: Catalog, raw: DataFrame, quarantine: bool =
 
 
 def build_silver(catalog: Catalog, raw: DataFrame, fail_on_violation: bool = False) -> int:
-    """Write the silver table from raw bronze; returns rows written.
+    """Write the silver table from raw bronze (partitioned by event date, the layout merges
+    expect); returns rows written.
 
     With ``fail_on_violation`` a row breaking a silver rule fails the update (``QualityViolation``
     carries the counts) and nothing is written.
@@ -47,7 +49,7 @@ def build_silver(catalog: Catalog, raw: DataFrame, fail_on_violation: bool = Fal
         failed = {r["name"]: int(r["failed_records"]) for r in silver_failures(raw).collect()}
         if any(failed.values()):
             raise QualityViolation(failed)
-    return catalog.overwrite(silver_from_raw(raw), SILVER_TABLE)
+    return write_silver_partitioned(catalog, silver_from_raw(raw))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -206,7 +206,7 @@ def silver_clean_states(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return silver built from bronze."""
     cat = run_catalog(spark, folder, ["bronze.raw_states"])
     silver_build.build_silver(cat, cat.read("bronze.raw_states"))
-    return cat.read(silver_build.SILVER_TABLE)
+    return cat.read(silver_build.SILVER_TABLE).select(*SILVER_COLUMNS)
 
 
 def silver_fail_on_violation(spark: SparkSession, folder: str) -> DataFrame:

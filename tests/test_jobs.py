@@ -91,6 +91,9 @@ def test_fail_on_violation_writes_nothing(spark, scratch):
     assert err.value.failed["latitude_range"] == 1
     assert not cat.exists(silver_build.SILVER_TABLE)
     assert silver_build.build_silver(cat, raw.filter("icao24 = 'a'"), fail_on_violation=True) == 1
+    # the built table has the layout merges expect
+    merges.upsert_silver(cat, spark.createDataFrame([silver_row("z", T0, B)], SILVER_SCHEMA))
+    assert sorted(r["icao24"] for r in cat.read(merges.SILVER_TABLE).collect()) == ["a", "z"]
 
 
 def test_merges_rewrite_only_touched_dates_and_replay_is_noop(spark, scratch):
