@@ -38,7 +38,9 @@ def point_in_ring(lon: str | Column, lat: str | Column, ring: str | Column) -> C
     def crossing(acc: Column, e: Column) -> Column:
         a, b = e["a"], e["b"]
         straddles = (a["lat"] > y) != (b["lat"] > y)
-        x_at_y = (b["lon"] - a["lon"]) * (y - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
+        # Horizontal edges never straddle; a NULL denominator keeps the division from failing.
+        rise = F.when(b["lat"] != a["lat"], b["lat"] - a["lat"])
+        x_at_y = (b["lon"] - a["lon"]) * (y - a["lat"]) / rise + a["lon"]
         hit = straddles & (x < x_at_y)
         return acc != F.coalesce(hit, F.lit(False))
 
