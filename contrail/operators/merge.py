@@ -105,15 +105,23 @@ def merge_change_feed(target: DataFrame, source: DataFrame, keys: list[str]) ->
     """Change feed of ``upsert_by_key(target, source, keys)`` against ``target``.
 
     Only keys present in the source change: their target rows are replaced by the source rows,
-    so per whole row the change is (source copies - target copies). One aggregation by whole row
-    over the union of target and source (combined map-side) gives the copy differences; a
-    semi-join with the source keys keeps the rows of touched keys. Each table is scanned once: the
-    source's own shuffle is reused for its keys, which it already partitions by key.
+    so per whole row the change is (source copies - target copies). The target is first reduced
+    to the rows of source keys with a semi-join (a broadcast of the source keys when they are few,
+    as in an incremental merge, so untouched target rows never move), then one aggregation by
+    whole row over the union gives the copy differences. The source's own shuffle is reused for
+    its keys.
     """
     cols = target.columns
-    tagged = target.withColumn("_d", F.lit(-1)).unionByName(source.select(*cols).withColumn("_d", F.lit(1)))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).filter(F.col("_n") != 0)
-    diff = per_row.join(source.select(*keys), keys, "left_semi")
+    src = source.select(*cols)
+    src_keys = src.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    # A null-safe condition adds no inferred not-null filter to the source side, so both uses of
+    # the source share one plan (and one shuffle). NULL keys never match in the merge itself, so
+    # target rows with a NULL key are left out explicitly.
+    on = reduce(lambda acc, k: acc & F.col(k).eqNullSafe(F.col(f"_k_{k}")), keys, F.lit(True))
+    key_present = reduce(lambda acc, k: acc & F.col(k).isNotNull(), keys, F.lit(True))
+    touched = target.join(src_keys, on, "left_semi").filter(key_present).select(*cols)
+    tagged = touched.withColumn("_d", F.lit(-1)).unionByName(src.withColumn("_d", F.lit(1)))
+    diff = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).filter(F.col("_n") != 0)
     return diff.select(
         F.when(F.col("_n") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
         *cols,
