@@ -13,11 +13,14 @@ from contrail.operators.dedup import first_per_key
 def upsert_by_key(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Every target row whose key is not in ``source``, plus every source row.
 
-    A source row replaces all target rows of its key. With a key-unique source, merging the same
-    source again changes nothing. Only the key columns of the source take part in the anti join.
+    A source row replaces all target rows of its key (NULL keys match nothing). With a key-unique
+    source, merging the same source again changes nothing. Only the key columns of the source take
+    part in the anti join, through a null-safe condition that adds no inferred filter to the
+    source, so both uses of the source share one plan and one shuffle.
     """
-    source_keys = source.select(*keys)
-    kept = target.join(source_keys, keys, "left_anti").select(*target.columns)
+    src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    on = reduce(lambda acc, k: acc & F.col(k).isNotNull() & F.col(k).eqNullSafe(F.col(f"_k_{k}")), keys, F.lit(True))
+    kept = target.join(src_keys, on, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
