@@ -32,6 +32,7 @@ from contrail.operators.quality import (
     SILVER_DATASET,
     SILVER_RULES,
     expect_or_drop,
+    passes_all,
     rule_count_columns,
     stack_rule_counts,
 )
@@ -45,17 +46,22 @@ def _minus_seconds(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - F.lit(seconds * 1_000_000))
 
 
-def micro_batch_watermarks(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """One row per micro-batch: ``watermark`` in force while it runs (NULL for the first) and
-    ``final_watermark``, the watermark after the last micro-batch."""
-    per = df.groupBy(batch).agg(F.max(event_ts).alias("_newest"))
+def running_watermarks(per_batch: DataFrame, batch: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Add ``watermark`` (newest ``_newest`` of all earlier micro-batches minus the lateness; NULL
+    for the first) and ``final_watermark`` to a frame with one row per micro-batch."""
     earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per.select(
-        batch,
+    return per_batch.select(
+        "*",
         _minus_seconds(F.max("_newest").over(earlier), lateness).alias("watermark"),
         _minus_seconds(F.max("_newest").over(everything), lateness).alias("final_watermark"),
-    )
+    ).drop("_newest")
+
+
+def micro_batch_watermarks(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """One row per micro-batch: ``watermark`` in force while it runs (NULL for the first) and
+    ``final_watermark``, the watermark after the last micro-batch."""
+    return running_watermarks(df.groupBy(batch).agg(F.max(event_ts).alias("_newest")), batch, lateness)
 
 
 def with_watermark(df: DataFrame, batch: str, event_ts: str, lateness: int = LATENESS_SECONDS) -> DataFrame:
@@ -103,13 +109,23 @@ def stream_silver(raw: DataFrame, lateness: int = LATENESS_SECONDS, micro_batch:
 
 def stream_expectation_metrics(raw: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Per micro-batch, passed and failed counts of each bronze rule (all rows of the batch) and
-    each silver rule (rows the stream kept), zeros included."""
-    bronze = raw.groupBy("batch_id").agg(*rule_count_columns(BRONZE_RULES))
-    survivors = _stream_survivors(raw, lateness)
+    each silver rule (rows the stream kept), zeros included.
+
+    One aggregation per ingest batch yields both the bronze counts and the newest validated event
+    time. That summary (one row per poll) is materialised with a reliable checkpoint because it is
+    used twice, so raw is scanned once for it and once for the rows."""
+    base = add_event_time(raw.select(*BRONZE_COLUMNS))
+    newest = F.max(F.when(passes_all(BRONZE_RULES), F.col("time_position_ts"))).alias("_newest")
+    per_batch = running_watermarks(
+        base.groupBy("batch_id").agg(*rule_count_columns(BRONZE_RULES), newest), "batch_id", lateness
+    ).checkpoint(eager=True)
+    rows = expect_or_drop(base, BRONZE_RULES).join(F.broadcast(per_batch.select("batch_id", "watermark")), "batch_id", "left")
+    on_time = rows.filter(~_is_late())
+    survivors = first_per_key(on_time, STATE_KEY, total_order(["batch_id"] + SURVIVOR_ORDER + ["sensors"]))
     typed = conform_silver(survivors, keep=["batch_id"])
     silver = typed.groupBy("batch_id").agg(*rule_count_columns(SILVER_RULES))
     silver = silver.select("batch_id", *[F.col(c).alias("s" + c) for c in silver.columns if c != "batch_id"])
-    wide = bronze.join(silver, "batch_id", "left").fillna(0)
+    wide = per_batch.join(silver, "batch_id", "left").fillna(0)
     b = stack_rule_counts(wide, BRONZE_RULES, BRONZE_DATASET, ["batch_id"])
     s = stack_rule_counts(wide, SILVER_RULES, SILVER_DATASET, ["batch_id"], prefix="s")
     return b.unionByName(s).select(
