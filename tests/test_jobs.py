@@ -130,3 +130,28 @@ def test_incremental_silver_restart_equals_one_run(spark, scratch):
     assert same(spark_rows(got), spark_rows(want)), diff(spark_rows(got), spark_rows(want))
     again = committed_silver(spark, f"{scratch}/state")
     assert again.count() == want.count()
+
+
+def test_command_line_jobs_run_end_to_end(spark, scratch):
+    from tests.conftest import data_dir
+
+    raw_path = os.path.join(data_dir(), "sf0.001", "raw_states.parquet")
+    wh = f"{scratch}/wh"
+    args = ["--catalog", wh, "--table", f"bronze.raw_states={raw_path}"]
+    silver_rows = silver_build.main(args + ["--quarantine"])
+    cat = Catalog(spark, wh, {"bronze.raw_states": raw_path})
+    assert silver_rows == cat.read(silver_build.SILVER_TABLE).count() > 0
+    assert cat.read(silver_build.VALIDATED_TABLE).count() + cat.read(silver_build.QUARANTINE_TABLE).count() == cat.read(
+        "bronze.raw_states"
+    ).count()
+    gold = gold_refresh.main(args + ["--all"])
+    assert gold[gold_refresh.CURRENT_TABLE] == cat.read(silver_build.SILVER_TABLE).select("icao24").distinct().count()
+    features = ml_features.main(args)
+    assert features == cat.read(ml_features.FEATURE_TABLE).count()
+    report = merges.main(args + ["--silver", "--current-flights"])
+    assert cat.read(merges.SILVER_TABLE).count() == silver_rows
+    assert report[merges.CURRENT_TABLE] == gold[gold_refresh.CURRENT_TABLE]
+    table, rows = dq_publish.main(args + ["--catalog-name", "main", "--as-of", "2026-05-05T00:00:00"])
+    assert table == dq_publish.ROW_COUNT_TABLE and rows == 3
+    counts = {r["layer"]: r["row_count"] for r in cat.read(table).collect()}
+    assert counts["silver.clean_states"] == silver_rows and counts["gold.current_flights"] == report[merges.CURRENT_TABLE]
