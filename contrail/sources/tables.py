@@ -8,6 +8,7 @@ same pass that writes the data instead of by a second job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -20,11 +21,17 @@ def shared_scratch(spark: SparkSession, name: str = "contrail") -> str:
     """A fresh folder for this run under the cluster's shared checkpoint directory.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint directory) so that
-    every executor can read what is written there; it never falls back to a machine-local path.
+    every executor can read what is written there. Only a local-mode session, whose executors all
+    run in this process, falls back to a new folder under the machine's temporary directory (and
+    uses it as its checkpoint directory too); on a cluster a missing setting is an error.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="contrail-")
+        sc.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
