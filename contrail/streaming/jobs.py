@@ -7,7 +7,7 @@ earlier micro-batches minus ten minutes, and rows behind it are dropped by the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -25,6 +25,7 @@ from contrail.operators.quality import (
     expect_or_drop,
     failed_rules,
     rule_count_columns,
+    stack_rule_counts,
 )
 from contrail.jobs.merges import merge_by_date_at
 from contrail.plans.gold import anomaly_feed
@@ -51,14 +52,6 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _metric_rows(spark: SparkSession, batch_id, dataset: str, rules, values: dict) -> DataFrame:
-    rows = [
-        (batch_id, dataset, name, int(values[f"p{i}"]), int(values[f"f{i}"]))
-        for i, name in enumerate(rules)
-    ]
-    return spark.createDataFrame(rows, "batch_id bigint, dataset string, name string, passed_records bigint, failed_records bigint")
-
-
 # --- bronze ----------------------------------------------------------------------------------
 
 
@@ -98,20 +91,23 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Raw bronze -> validated bronze, only new rows per micro-batch.
 
-    With ``metrics``, the passed and failed counts of every bronze rule are gathered while the
-    micro-batch is written and appended to that folder, keyed by the micro-batch's ``batch_id``.
+    With ``metrics``, the passed and failed counts of every bronze rule are counted per
+    ``batch_id`` in the same ``foreachBatch`` call that writes the micro-batch (over the persisted
+    micro-batch), so they stay exact when a catching-up micro-batch holds several ingest batches.
     """
     src = read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        obs = Observation()
-        observed = batch.observe(obs, *rule_count_columns(BRONZE_RULES), F.max("batch_id").alias("batch_id"))
-        bronze_states(observed).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
-        values = obs.get
-        if metrics and values.get("batch_id") is not None:
-            _metric_rows(spark, values["batch_id"], BRONZE_DATASET, BRONZE_RULES, values).write.mode(
-                "overwrite"
-            ).parquet(f"{metrics}/bronze/epoch={epoch}")
+        batch = batch.persist()
+        try:
+            bronze_states(batch).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+            if metrics:
+                counts = batch.groupBy("batch_id").agg(*rule_count_columns(BRONZE_RULES))
+                stack_rule_counts(counts, BRONZE_RULES, BRONZE_DATASET, ["batch_id"]).write.mode("overwrite").parquet(
+                    f"{metrics}/bronze/epoch={epoch}"
+                )
+        finally:
+            batch.unpersist()
 
     return start(src, checkpoint, foreach_batch=write)
 
@@ -167,7 +163,8 @@ def stream_silver(
 
     Within a micro-batch the survivor of a key is the first row in survivor order; a key kept by an
     earlier micro-batch is never kept again (even if its survivor failed a silver rule). With
-    ``metrics``, silver rule counts over the kept rows are gathered while they are written.
+    ``metrics``, silver rule counts over the kept rows are counted per ``batch_id`` in the call
+    that writes them.
     """
     validated = expect_or_drop(add_event_time(read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)), BRONZE_RULES)
     order = [F.col("batch_id")] + [F.col(c) for c in SURVIVOR_ORDER] + [F.col("sensors")]
@@ -175,17 +172,18 @@ def stream_silver(
 
     def write(batch: DataFrame, epoch: int) -> None:
         new = batch.filter(F.col("_first_seen") == F.col("_touched")).select(f"{_ROW}.*")
-        typed = conform_silver(new, keep=["batch_id"])
-        obs = Observation()
-        observed = typed.observe(obs, *rule_count_columns(SILVER_RULES), F.max("batch_id").alias("batch_id"))
-        expect_or_drop(observed, SILVER_RULES).select(*SILVER_COLUMNS).write.mode("overwrite").parquet(
-            f"{target}/epoch={epoch}"
-        )
-        values = obs.get
-        if metrics and values.get("batch_id") is not None:
-            _metric_rows(spark, values["batch_id"], SILVER_DATASET, SILVER_RULES, values).write.mode(
-                "overwrite"
-            ).parquet(f"{metrics}/silver/epoch={epoch}")
+        typed = conform_silver(new, keep=["batch_id"]).persist()
+        try:
+            expect_or_drop(typed, SILVER_RULES).select(*SILVER_COLUMNS).write.mode("overwrite").parquet(
+                f"{target}/epoch={epoch}"
+            )
+            if metrics:
+                counts = typed.groupBy("batch_id").agg(*rule_count_columns(SILVER_RULES))
+                stack_rule_counts(counts, SILVER_RULES, SILVER_DATASET, ["batch_id"]).write.mode("overwrite").parquet(
+                    f"{metrics}/silver/epoch={epoch}"
+                )
+        finally:
+            typed.unpersist()
 
     return start(agg, checkpoint, foreach_batch=write, output_mode="update")
 
