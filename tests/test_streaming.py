@@ -212,3 +212,15 @@ def test_stream_quarantine_splits_each_micro_batch_exactly(spark, scratch):
     good, bad = quarantine(raw, BRONZE_RULES)
     assert same(spark_rows(read_folder(spark, f"{scratch}/bad", QUARANTINE_SCHEMA)), spark_rows(bad))
     assert same(spark_rows(read_folder(spark, f"{scratch}/good", VALIDATED_BRONZE_SCHEMA)), spark_rows(bronze_states(raw)))
+
+
+def test_bronze_counts_stay_per_batch_when_a_micro_batch_holds_several(spark, scratch):
+    from contrail.operators.quality import BRONZE_DATASET, BRONZE_RULES, rule_counts
+
+    batches = bronze_batches()
+    land(f"{scratch}/raw", [batches[0] + batches[1], batches[2] + batches[3] + batches[4]])
+    run_to_end(jobs.stream_bronze(spark, f"{scratch}/raw", f"{scratch}/bronze", f"{scratch}/ck", metrics=f"{scratch}/m"))
+    got = read_folder(spark, f"{scratch}/m/bronze", jobs.METRIC_SCHEMA)
+    want = rule_counts(_raw_frame(spark, batches), BRONZE_RULES, BRONZE_DATASET, by=["batch_id"])
+    assert got.select("batch_id").distinct().count() == len(batches)
+    assert same(spark_rows(got), spark_rows(want.select(*jobs.METRIC_SCHEMA.fieldNames())))
