@@ -17,12 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.time import utc_date
 from contrail.jobs import base_parser, locations, parse_instant
 from contrail.session import get_session
 from contrail.sources.snapshots import corrupt_snapshots, read_landed_json, read_snapshot_files, snapshots_to_bronze
 from contrail.sources.tables import Catalog
 
 RAW_TABLE = "bronze.raw_states"
+# Bronze is partitioned by the UTC date of ingest, so jobs over recent ingests read only those.
+INGEST_DATE = "ingest_date"
 REJECTED_TABLE = "bronze.rejected_snapshots"
 MANIFEST_TABLE = "bronze.ingested_files"
 
@@ -50,7 +53,8 @@ def ingest_snapshot_files(catalog: Catalog, files: DataFrame, clock: dt.datetime
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         corrupt = catalog.append(corrupt_snapshots(files).withColumn("reported_ts", clock_col), REJECTED_TABLE)
-        rows = catalog.append(snapshots_to_bronze(files, clock_col), RAW_TABLE)
+        bronze = snapshots_to_bronze(files, clock_col).withColumn(INGEST_DATE, utc_date("ingest_ts"))
+        rows = catalog.append(bronze, RAW_TABLE, partition_by=[INGEST_DATE])
         read = catalog.append(files.select("file_name", "landed_ts", clock_col.alias("ingest_ts")), MANIFEST_TABLE)
     finally:
         files.unpersist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from contrail.functions.time import tumbling
+from contrail.functions.time import tumbling, utc_date
 from contrail.operators.conform import add_event_time, conform_silver
 from contrail.operators.dedup import SURVIVOR_ORDER
 from contrail.operators.geofence import AIRPORT_BOXES, tag_geofence, zones_containing
@@ -59,12 +59,12 @@ def stream_ingest(spark: SparkSession, landing: str, target: str, checkpoint: st
     """Landed snapshot table -> bronze raw rows, exactly once per landed file.
 
     ``ingest_ts`` is the micro-batch clock and ``batch_id`` its whole epoch seconds; each row also
-    keeps its ``file_name`` and ``state_index``. The file sink's log makes a restart skip files
-    already committed.
+    keeps its ``file_name`` and ``state_index``. Rows are partitioned by the UTC ingest date. The
+    file sink's log makes a restart skip files already committed.
     """
     files = read_stream(spark, landing, SNAPSHOT_FILE_SCHEMA, max_files_per_trigger)
-    rows = snapshots_to_bronze(files, F.current_timestamp(), keep_lineage=True)
-    return start(rows, checkpoint, path=target, name=None)
+    rows = snapshots_to_bronze(files, F.current_timestamp(), keep_lineage=True).withColumn("ingest_date", utc_date("ingest_ts"))
+    return start(rows, checkpoint, path=target, partition_by=["ingest_date"])
 
 
 def stream_ingest_json(spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
@@ -82,8 +82,8 @@ def stream_ingest_json(spark: SparkSession, landing: str, target: str, checkpoin
         F.col("_metadata.file_modification_time").alias("landed_ts"),
         F.col("value").alias("payload"),
     )
-    rows = snapshots_to_bronze(files, F.current_timestamp(), keep_lineage=True)
-    return start(rows, checkpoint, path=target)
+    rows = snapshots_to_bronze(files, F.current_timestamp(), keep_lineage=True).withColumn("ingest_date", utc_date("ingest_ts"))
+    return start(rows, checkpoint, path=target, partition_by=["ingest_date"])
 
 
 def stream_bronze(

@@ -18,6 +18,7 @@ def start(
     output_mode: str = "append",
     available_now: bool = True,
     name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Start a checkpointed query into a Parquet folder or a ``foreachBatch`` function.
 
@@ -36,6 +37,8 @@ def start(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.format("parquet").option("path", path).start()
 
 
