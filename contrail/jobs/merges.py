@@ -91,8 +91,15 @@ def write_silver_partitioned(catalog: Catalog, silver: DataFrame) -> int:
     return catalog.overwrite(df, SILVER_TABLE, partition_by=[EVENT_DATE])
 
 
-def upsert_silver_from_bronze(catalog: Catalog, raw: DataFrame) -> int:
-    """Build silver from ``raw`` bronze rows and merge it into the silver table."""
+def upsert_silver_from_bronze(catalog: Catalog, raw: DataFrame, since: str | None = None) -> int:
+    """Build silver from ``raw`` bronze rows and merge it into the silver table.
+
+    With ``since`` (an ISO date), only bronze ingested on or after that UTC date is read; on a
+    bronze table partitioned by ``ingest_date`` this prunes whole partitions at the scan.
+    """
+    if since:
+        column = F.col("ingest_date") if "ingest_date" in raw.columns else utc_date("ingest_ts")
+        raw = raw.filter(column >= F.lit(since).cast("date"))
     return upsert_silver(catalog, silver_from_raw(raw))
 
 
@@ -109,12 +116,13 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
     parser = base_parser(__doc__.splitlines()[0])
     parser.add_argument("--silver", action="store_true", help="merge silver built from bronze into silver")
     parser.add_argument("--current-flights", action="store_true", help="merge silver into current flights")
+    parser.add_argument("--since", help="merge only bronze ingested on or after this UTC date (YYYY-MM-DD)")
     args = parser.parse_args(argv)
     spark = get_session("contrail-merge")
     catalog = Catalog(spark, args.catalog, locations(args.table))
     report = {}
     if args.silver:
-        report[SILVER_TABLE] = upsert_silver_from_bronze(catalog, catalog.read(RAW_TABLE))
+        report[SILVER_TABLE] = upsert_silver_from_bronze(catalog, catalog.read(RAW_TABLE), args.since)
     if args.current_flights:
         report[CURRENT_TABLE] = upsert_current_flights(catalog, catalog.read(SILVER_TABLE))
     print(" ".join(f"{k}={v}" for k, v in report.items()))

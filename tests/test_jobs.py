@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features, silver_build
 from contrail.operators.quality import QualityViolation
 from contrail.plans import replay
@@ -155,3 +157,20 @@ def test_command_line_jobs_run_end_to_end(spark, scratch):
     assert table == dq_publish.ROW_COUNT_TABLE and rows == 3
     counts = {r["layer"]: r["row_count"] for r in cat.read(table).collect()}
     assert counts["silver.clean_states"] == silver_rows and counts["gold.current_flights"] == report[merges.CURRENT_TABLE]
+
+
+def test_incremental_merge_reads_only_recent_ingest_partitions(spark, scratch):
+    import io
+    import contextlib
+
+    cat = Catalog(spark, f"{scratch}/wh")
+    old = [state("a", T0, B), state("b", T0 + 5, B)]
+    new = [state("c", T0 + 86400 * 2, B + 86400 * 2)]
+    raw = spark.createDataFrame(old + new, BRONZE_SCHEMA).withColumn("ingest_date", F.to_date("ingest_ts"))
+    cat.append(raw, merges.RAW_TABLE, partition_by=["ingest_date"])
+    merges.upsert_silver_from_bronze(cat, cat.read(merges.RAW_TABLE), since="2027-01-16")
+    assert [r["icao24"] for r in cat.read(merges.SILVER_TABLE).collect()] == ["c"]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        cat.read(merges.RAW_TABLE).filter(F.col("ingest_date") >= F.lit("2027-01-16").cast("date")).explain()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan.getvalue()
