@@ -1,11 +1,12 @@
 """Standalone jobs against a catalog in a scratch folder."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features, silver_build
@@ -160,9 +161,6 @@ def test_command_line_jobs_run_end_to_end(spark, scratch):
 
 
 def test_incremental_merge_reads_only_recent_ingest_partitions(spark, scratch):
-    import io
-    import contextlib
-
     cat = Catalog(spark, f"{scratch}/wh")
     old = [state("a", T0, B), state("b", T0 + 5, B)]
     new = [state("c", T0 + 86400 * 2, B + 86400 * 2)]
