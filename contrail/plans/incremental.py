@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from contrail.functions.ordering import total_order
 from contrail.operators.conform import add_event_time, conform_silver
 from contrail.operators.dedup import STATE_KEY, SURVIVOR_ORDER, first_per_key
-from contrail.operators.quality import BRONZE_RULES, SILVER_RULES, expect_or_drop
+from contrail.operators.quality import BRONZE_RULES, SILVER_RULES, expect_or_drop, passes_all
 from contrail.plans.replay import LATENESS_SECONDS
 from contrail.schemas import BRONZE_COLUMNS, SILVER_SCHEMA
 
@@ -63,14 +63,23 @@ def update_silver(raw: DataFrame, state: str, upto_batch: int | None = None, lat
         new = new.filter(F.col("batch_id") > F.lit(last_batch))
     if upto_batch is not None:
         new = new.filter(F.col("batch_id") <= F.lit(upto_batch))
-    validated = expect_or_drop(add_event_time(new), BRONZE_RULES)
+    base = add_event_time(new)
+    validated = expect_or_drop(base, BRONZE_RULES)
+
+    # One summary row per new ingest batch (all rows count for the batch, only validated rows for
+    # the event time). It is tiny, used three times, and materialised once.
+    newest_valid = F.max(F.when(passes_all(BRONZE_RULES), F.col("time_position_ts"))).alias("_newest")
+    per = base.groupBy("batch_id").agg(newest_valid).checkpoint(eager=True)
+    summary = per.agg(F.max("batch_id").alias("b"), F.max("_newest").alias("t")).first()
+    if summary["b"] is None:
+        return None
+    newest_after = max([t for t in (newest_before, summary["t"]) if t is not None], default=None)
 
-    per = validated.groupBy("batch_id").agg(F.max("time_position_ts").alias("_newest"))
     earlier = F.max("_newest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
     seed = F.lit(newest_before).cast("timestamp")
     newest = F.greatest(earlier, seed) if newest_before is not None else earlier
     wm = per.select("batch_id", F.timestamp_micros(F.unix_micros(newest) - F.lit(lateness * 1_000_000)).alias("watermark"))
-    rows = validated.join(wm, "batch_id", "left").filter(
+    rows = validated.join(F.broadcast(wm), "batch_id", "left").filter(
         ~F.coalesce(F.col("time_position_ts") < F.col("watermark"), F.lit(False))
     )
 
@@ -80,12 +89,6 @@ def update_silver(raw: DataFrame, state: str, upto_batch: int | None = None, lat
     kept = first_per_key(rows, STATE_KEY, total_order(["batch_id"] + SURVIVOR_ORDER + ["sensors"]))
     kept = kept.checkpoint(eager=True)
 
-    summary = new.agg(F.max("batch_id").alias("b")).first()
-    if summary["b"] is None:
-        return None
-    newest_now = validated.agg(F.max("time_position_ts").alias("t")).first()["t"]
-    newest_after = max([t for t in (newest_before, newest_now) if t is not None], default=None)
-
     expect_or_drop(conform_silver(kept), SILVER_RULES).write.mode("overwrite").parquet(f"{state}/runs/{run}/silver")
     keys = kept.select(*STATE_KEY, "time_position_ts")
     if keys_before is not None:
