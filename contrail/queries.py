@@ -453,6 +453,15 @@ def stream_quarantine_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
+def stream_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature table maintained by the streaming feature upsert over silver."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_features_upsert(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/features", f"{ck}/features"))
+    return spark.read.parquet(f"{root}/features").drop(merges.EVENT_DATE).select(
+        "icao24", "feature_ts", *jobs.FEATURE_NAMES
+    )
+
+
 def medallion_update(spark: SparkSession, folder: str) -> DataFrame:
     """Two incremental updates of the whole chain over the raw table; the second finds nothing
     new. One row per (update, table) with the rows that update read."""

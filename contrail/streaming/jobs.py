@@ -308,6 +308,40 @@ def stream_flight_features(spark: SparkSession, silver: str, target: str, checkp
     return start(out, checkpoint, path=target)
 
 
+def stream_features_upsert(spark: SparkSession, silver: str, table: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+    """Silver -> five-minute per-aircraft features merged into the feature table every
+    micro-batch (update mode): a window that later rows change is replaced by key
+    ``(icao24, feature_ts)`` instead of waiting for the watermark to close it. Rows behind the
+    watermark are dropped and window state is evicted once the watermark passes the window."""
+    src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
+    out = (
+        src.withWatermark("time_position", LATENESS)
+        .groupBy("icao24", tumbling("time_position", "5 minutes").alias("w"))
+        .agg(*feature_aggs())
+        .select("icao24", F.col("w.start").alias("feature_ts"), *FEATURE_NAMES)
+    )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        merge_by_date_at(spark, table, batch, ["icao24", "feature_ts"], "feature_ts")
+
+    return start(out, checkpoint, foreach_batch=write, output_mode="update")
+
+
+FEATURE_NAMES = ["avg_velocity", "max_velocity", "avg_altitude", "max_altitude", "avg_vertical_rate", "position_count"]
+
+
+def feature_aggs() -> list[Column]:
+    """The five-minute feature aggregates, named as ``FEATURE_NAMES``."""
+    return [
+        F.avg("velocity").alias("avg_velocity"),
+        F.max("velocity").alias("max_velocity"),
+        F.avg("baro_altitude").alias("avg_altitude"),
+        F.max("baro_altitude").alias("max_altitude"),
+        F.avg("vertical_rate").alias("avg_vertical_rate"),
+        F.count(F.lit(1)).alias("position_count"),
+    ]
+
+
 LAST_SEEN_SCHEMA = SILVER_SCHEMA.__class__([SILVER_SCHEMA["icao24"], SILVER_SCHEMA["time_position"], SILVER_SCHEMA["ingest_ts"]])
 
 

@@ -224,3 +224,20 @@ def test_bronze_counts_stay_per_batch_when_a_micro_batch_holds_several(spark, sc
     want = rule_counts(_raw_frame(spark, batches), BRONZE_RULES, BRONZE_DATASET, by=["batch_id"])
     assert got.select("batch_id").distinct().count() == len(batches)
     assert same(spark_rows(got), spark_rows(want.select(*jobs.METRIC_SCHEMA.fieldNames())))
+
+
+def test_stream_features_upsert_replaces_updated_windows(spark, scratch):
+    batches = silver_batches()
+    # a later micro-batch adds a row to the first five-minute window of aircraft aaaaaa
+    batches.insert(2, [silver_row("aaaaaa", T0 + 120, B + 90, velocity=300.0)])
+    land(f"{scratch}/silver", batches, SILVER_SCHEMA)
+    run_to_end(jobs.stream_features_upsert(spark, f"{scratch}/silver", f"{scratch}/feat", f"{scratch}/ck", max_files_per_trigger=1))
+    got = spark.read.parquet(f"{scratch}/feat").select("icao24", "feature_ts", *jobs.FEATURE_NAMES)
+    silver = spark.createDataFrame([r for b in batches for r in b], SILVER_SCHEMA)
+    want = gold.flight_features(silver)
+    keys = got.select("icao24", "feature_ts")
+    assert keys.distinct().count() == keys.count()
+    first = got.filter("icao24 = 'aaaaaa'").orderBy("feature_ts").first()
+    assert first["position_count"] == 3 and first["max_velocity"] == 300.0
+    on_time = want.join(got.select("icao24", "feature_ts"), ["icao24", "feature_ts"], "left_semi")
+    assert same(spark_rows(got), spark_rows(on_time))
