@@ -62,3 +62,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     read = next(line for line in lines if line.startswith("ReadSchema:"))
     assert "baro_altitude" in pushed and "velocity" in pushed
     assert "true_track" not in read and "squawk" not in read
+
+
+def test_change_feed_of_a_merge_scans_each_table_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = queries.change_feed_clean_states(spark, os.path.join(data_dir(), "sf0.001"))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        text = out.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan parquet") == 2 and "ReusedExchange" in text
