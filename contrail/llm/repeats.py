@@ -1,6 +1,6 @@
 """Removal of byte passages that occur earlier in the corpus, by parsing it into trigger phrases.
 
-The rolling hash of every 32 bytes picks triggers: the least hash within each string of 100 bytes.
+The rolling hash of every 64 bytes picks triggers: the least hash within each string of 100 bytes.
 All neighbouring strings with the same trigger make a phrase, so each string of 100 bytes lies in
 one phrase, and equal strings lie at the same distance from equal triggers. Repeated text thus
 shrinks to repeated phrases. The dictionary of distinct phrases says which of them occur earlier as
@@ -13,16 +13,17 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import byte_slices, mixed, range_hashes
 from contrail.sources.tables import shared_scratch
 
-TRIGGER = 32
-# Bits of the filter of repeated triggers. It only saves rows: one that it lets through by chance is
-# dropped later, so its size is fixed and results don't depend on it.
+TRIGGER = 64
+# Filters of hashes have 2**FILTER_BITS bits, whatever the corpus' size. They only save rows: one that
+# passes by chance is dropped later, so results don't depend on them.
 FILTER_BITS = 26
 
 
@@ -68,8 +69,7 @@ def phrase_rows(rows: DataFrame, length: int, known: np.ndarray | None) -> DataF
                 if known is None:
                     yield pa.RecordBatch.from_arrays([pa.array(trigger.view(np.int64))], ["trigger"])
                     continue
-                slot = trigger >> np.uint64(64 - FILTER_BITS)
-                keep = np.flatnonzero(known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                keep = np.flatnonzero(in_filter(known, trigger))
                 first, count, at, trigger = first[keep], count[keep], at[keep], trigger[keep]
                 phrase = mixed(range_hashes(data, first, first + count + length - 1) + (at - first).astype(np.uint64))
                 text = np.searchsorted(offsets, first, "right") - 1
@@ -80,18 +80,33 @@ def phrase_rows(rows: DataFrame, length: int, known: np.ndarray | None) -> DataF
     return rows.mapInArrow(run, "trigger long" if known is None else ", ".join(f"{c} long" for c in names))
 
 
-def repeated_triggers(rows: DataFrame, length: int) -> np.ndarray:
-    """A filter of fixed size that holds every trigger that occurs more than once."""
-    often = phrase_rows(rows, length, None).groupBy("trigger").count().where("count > 1")
-    slot = F.shiftrightunsigned("trigger", 64 - FILTER_BITS)
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A filter of fixed size that holds every value of the only column, 64-bit hashes."""
+    slot = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS)
     bit = F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))")
-    words = often.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(bit.alias("bits"))
-    found = words.toPandas()
+    found = hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(bit.alias("bits")).toPandas()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[found["word"].to_numpy(np.int64)] = found["bits"]
     return out.view(np.uint8)
 
 
+def in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash is in the filter, or seems so by chance."""
+    slot = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def may_be_among(places: DataFrame) -> Column:
+    """Whether a row's doc_id may be one of those in ``places``, so that other texts needn't be shuffled."""
+    known = hash_filter(places.select(F.xxhash64("doc_id")))
+
+    @F.pandas_udf("boolean")
+    def listed(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(known, hashes.to_numpy()))
+
+    return listed(F.xxhash64("doc_id"))
+
+
 def string_rows(rows: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """(string, doc_id, start): the hash of every string of the given phrases."""
 
@@ -108,13 +123,13 @@ def string_rows(rows: DataFrame, places: DataFrame, length: int) -> DataFrame:
                 columns = [range_hashes(data, at, at + length).view(np.int64), ids[lo + text], start]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "doc_id", "start"])
 
-    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
-    return rows.join(listed, "doc_id").mapInArrow(run, "string long, doc_id long, start long")
+    return rows.where(may_be_among(places)).join(places, "doc_id").mapInArrow(run, "string long, doc_id long, start long")
 
 
 def repeated_places(spark: SparkSession, rows: DataFrame, length: int, at: str) -> DataFrame:
     """(doc_id, start, strings): runs of strings that also start earlier in the corpus."""
-    phrase_rows(rows, length, repeated_triggers(rows, length)).write.parquet(f"{at}/phrases")
+    often = phrase_rows(rows, length, None).groupBy("trigger").count().where("count > 1").select("trigger")
+    phrase_rows(rows, length, hash_filter(often)).write.parquet(f"{at}/phrases")
     phrases = spark.read.parquet(f"{at}/phrases")
     place = F.struct("doc_id", "start")
     phrases.groupBy("phrase").agg(F.min(place).alias("first"), F.first("strings").alias("strings"), F.first("trigger").alias("trigger")).write.parquet(f"{at}/dictionary")
@@ -122,7 +137,9 @@ def repeated_places(spark: SparkSession, rows: DataFrame, length: int, at: str)
     later = phrases.join(dictionary.select("phrase", "first"), "phrase").where(place > F.col("first")).select("doc_id", "start", "strings")
 
     shared = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-    string_rows(rows, dictionary.join(shared, "trigger").select("first.*", "strings"), length).write.parquet(f"{at}/strings")
+    listed = dictionary.join(shared, "trigger").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "strings")).alias("places"))
+    listed.write.parquet(f"{at}/shared")
+    string_rows(rows, spark.read.parquet(f"{at}/shared"), length).write.parquet(f"{at}/strings")
     strings = spark.read.parquet(f"{at}/strings")
     strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(f"{at}/repeated")
     again = strings.join(spark.read.parquet(f"{at}/repeated"), "string").where(place > F.col("first"))
@@ -163,5 +180,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))]
-    joined = rows.join(spark.read.parquet(f"{at}/places"), "doc_id", "left")
-    return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>")
+    places = spark.read.parquet(f"{at}/places")
+    among = may_be_among(places)
+    joined = rows.where(among).join(places, "doc_id", "left")
+    alone = rows.where(~among).withColumn("places", F.lit(None).cast(places.schema["places"].dataType))
+    return joined.union(alone).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>")
