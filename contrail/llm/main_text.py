@@ -104,6 +104,10 @@ class Page(HTMLParser):
             for t, names, n, a in zip(self.tags, self.names, chars, linked, strict=True)
         ]
 
+    def parts(self) -> list[bool]:
+        """Which elements are parts of the page with a purpose or name of their own."""
+        return [bool(names) or t in CONTENT_TAGS or t in OTHER_TAGS for t, names in zip(self.tags, self.names, strict=True)]
+
     def labels(self) -> list[bool] | None:
         """Which elements are content, by landmarks; None for a page without any."""
         if not CONTENT_TAGS.intersection(self.tags):
@@ -124,13 +128,15 @@ class TreeModel:
         for page in pages:
             if (labels := page.labels()) is None:
                 continue
-            for k, (label, shown) in enumerate(zip(labels, page.features(), strict=True)):
+            for k, (label, shown, part) in enumerate(zip(labels, page.features(), page.parts(), strict=True)):
                 nodes[label] += 1
                 seen[label].update(set(shown))
                 if k:
-                    steps[labels[page.parents[k]], label] += 1
+                    steps[part, labels[page.parents[k]], label] += 1
         self.weights = {f: log((seen[True][f] + 0.5) / (nodes[True] + 1)) - log((seen[False][f] + 0.5) / (nodes[False] + 1)) for f in seen[True] | seen[False]}
-        self.under = {p: steps[p, True] / (steps[p, True] + steps[p, False]) for p in (True, False)}
+        # chance that a child is content under a content parent and under another one; parts differ
+        # from their parents far more often than plain elements do
+        self.under = [[steps[part, p, True] / (steps[part, p, True] + steps[part, p, False]) for p in (True, False)] for part in (False, True)]
 
     def content(self, page: Page) -> list[bool]:
         """Whether each element is likelier content than not, given the whole tree.
@@ -138,15 +144,15 @@ class TreeModel:
         Messages go from the leaves to the root and back; each is the log-odds that one side's
         elements tell about the element on the other.
         """
-        a, b, weights, parents = self.under[True], self.under[False], self.weights, page.parents
+        weights, parents, chances = self.weights, page.parents, [self.under[part] for part in page.parts()]
         odds = [sum(weights.get(f, 0.0) for f in shown) for shown in page.features()]
         up = [0.0] * len(odds)
         for k in range(len(odds) - 1, 0, -1):
-            x = exp(max(-MOST, min(MOST, odds[k])))
+            (a, b), x = chances[k], exp(max(-MOST, min(MOST, odds[k])))
             up[k] = log((a * x + 1 - a) / (b * x + 1 - b))
             odds[parents[k]] += up[k]
         for k in range(1, len(odds)):
-            x = exp(max(-MOST, min(MOST, odds[parents[k]] - up[k])))
+            (a, b), x = chances[k], exp(max(-MOST, min(MOST, odds[parents[k]] - up[k])))
             odds[k] += log((a * x + b) / ((1 - a) * x + 1 - b))
         return [x > 0 for x in odds]
 

@@ -47,7 +47,7 @@ def next_level(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
     first[1:] = text[1:] != text[:-1]
     label = tossed(tossed(names, first), first).astype(np.int8)
     start = first.copy()
-    start[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] > label[2:])
+    start[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] > label[2:]) & ~first[2:]
     at = np.flatnonzero(start)
     place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
     return mixed(np.add.reduceat(names * powers(STEP, int(place.max()) + 1)[place], at)), text[at]
