@@ -53,10 +53,11 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     (two columns, partition-pruned) to find the source rows that replace existing rows; the dates
     holding such rows are rewritten (dynamic partition overwrite of the merged rows), and the
     source rows of every other date are appended without touching what is stored. The source is
-    materialised once; the touched and replaced dates are short lists (one entry per day).
+    materialised once; the touched and replaced dates are short lists (one entry per day). Rows
+    without an event time have no key to merge by and are left out.
     """
     catalog = Catalog(spark, path, {"t.t": path})
-    src = source.withColumn(EVENT_DATE, utc_date(ts)).checkpoint(eager=True)
+    src = source.filter(F.col(ts).isNotNull()).withColumn(EVENT_DATE, utc_date(ts)).checkpoint(eager=True)
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0

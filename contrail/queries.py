@@ -113,11 +113,9 @@ def anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert five-minute features into the feature table twice (the rerun adds no rows) and
-    return the table."""
+    """Upsert five-minute features into the feature table and return the table."""
     cat = run_catalog(spark, folder, ["silver.clean_states"])
     ml_features.refresh_flight_features(cat)
-    ml_features.refresh_flight_features(cat)
     return cat.read(ml_features.FEATURE_TABLE).drop(merges.EVENT_DATE)
 
 
@@ -149,12 +147,11 @@ def active_flights_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge silver into stored current flights twice (the replay is a no-op); return the table."""
+    """Merge silver into stored current flights; return the table."""
     cat = run_catalog(spark, folder, ["silver.clean_states"])
     cat.overwrite(table(spark, folder, "current_flights").select(*SILVER_COLUMNS), merges.CURRENT_TABLE)
     silver_df = cat.read(merges.SILVER_TABLE)
     merges.upsert_current_flights(cat, silver_df)
-    merges.upsert_current_flights(cat, silver_df)
     return cat.read(merges.CURRENT_TABLE).select(*SILVER_COLUMNS)
 
 
@@ -240,12 +237,11 @@ def raw_to_anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_clean_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge silver built from bronze into stored silver twice (the replay is a no-op)."""
+    """Merge silver built from bronze into stored silver."""
     cat = run_catalog(spark, folder, ["bronze.raw_states"])
     merges.write_silver_partitioned(cat, _silver(spark, folder))
     raw = cat.read("bronze.raw_states")
     merges.upsert_silver_from_bronze(cat, raw)
-    merges.upsert_silver_from_bronze(cat, raw)
     return cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS)
 
 

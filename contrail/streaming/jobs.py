@@ -32,7 +32,7 @@ from contrail.plans.gold import anomaly_feed
 from contrail.plans.silver import bronze_states, silver_from_deduped
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_FILE_SCHEMA
 from contrail.sources.snapshots import snapshots_to_bronze
-from contrail.streaming.runner import read_folder, start
+from contrail.streaming.runner import read_folder, start, write_epoch
 
 LATENESS = "10 minutes"
 
@@ -98,14 +98,12 @@ def stream_bronze(
     src = read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = batch.persist() if metrics else batch
         try:
-            bronze_states(batch).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
+            write_epoch(bronze_states(batch), target, epoch)
             if metrics:
                 counts = batch.groupBy("batch_id").agg(*rule_count_columns(BRONZE_RULES))
-                stack_rule_counts(counts, BRONZE_RULES, BRONZE_DATASET, ["batch_id"]).write.mode("overwrite").parquet(
-                    f"{metrics}/bronze/epoch={epoch}"
-                )
+                write_epoch(stack_rule_counts(counts, BRONZE_RULES, BRONZE_DATASET, ["batch_id"]), f"{metrics}/bronze", epoch)
         finally:
             batch.unpersist()
 
@@ -119,7 +117,7 @@ def stream_quarantine_bronze(
 
     Each micro-batch is labelled once with the rules each row breaks and kept for the two writes;
     passing rows go to ``target``, failing rows (with ``failed_rules``) to ``quarantine``. Both are
-    written to the micro-batch's own folder, so a replayed micro-batch rewrites the same output and
+    written once to the micro-batch's own folder, so a replayed micro-batch changes nothing and
     passing plus quarantined rows always equal the input.
     """
     src = read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)
@@ -128,8 +126,8 @@ def stream_quarantine_bronze(
         labelled = batch.withColumn("failed_rules", failed_rules(BRONZE_RULES)).persist()
         try:
             good = labelled.filter(F.size("failed_rules") == 0).drop("failed_rules")
-            add_event_time(good).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
-            labelled.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
+            write_epoch(add_event_time(good), target, epoch)
+            write_epoch(labelled.filter(F.size("failed_rules") > 0), quarantine, epoch)
         finally:
             labelled.unpersist()
 
@@ -172,16 +170,13 @@ def stream_silver(
 
     def write(batch: DataFrame, epoch: int) -> None:
         new = batch.filter(F.col("_first_seen") == F.col("_touched")).select(f"{_ROW}.*")
-        typed = conform_silver(new, keep=["batch_id"]).persist()
+        typed = conform_silver(new, keep=["batch_id"])
+        typed = typed.persist() if metrics else typed
         try:
-            expect_or_drop(typed, SILVER_RULES).select(*SILVER_COLUMNS).write.mode("overwrite").parquet(
-                f"{target}/epoch={epoch}"
-            )
+            write_epoch(expect_or_drop(typed, SILVER_RULES).select(*SILVER_COLUMNS), target, epoch)
             if metrics:
                 counts = typed.groupBy("batch_id").agg(*rule_count_columns(SILVER_RULES))
-                stack_rule_counts(counts, SILVER_RULES, SILVER_DATASET, ["batch_id"]).write.mode("overwrite").parquet(
-                    f"{metrics}/silver/epoch={epoch}"
-                )
+                write_epoch(stack_rule_counts(counts, SILVER_RULES, SILVER_DATASET, ["batch_id"]), f"{metrics}/silver", epoch)
         finally:
             typed.unpersist()
 
@@ -392,18 +387,22 @@ def read_stream_metrics(spark: SparkSession, metrics: str) -> DataFrame:
     """Per ingest batch, rule and dataset: passed and failed counts recorded by the bronze and
     silver streams. A batch whose rows were all late or already kept records no silver counts;
     it gets zeros for every silver rule (rule names are generated per batch, no join fan-out)."""
-    bronze = read_folder(spark, f"{metrics}/bronze", METRIC_SCHEMA)
-    silver = read_folder(spark, f"{metrics}/silver", METRIC_SCHEMA)
+    keys = ["batch_id", "dataset", "name"]
+
+    def totals(layer: str) -> DataFrame:
+        # an ingest batch may span several micro-batches, each with counts of its own
+        found = read_folder(spark, f"{metrics}/{layer}", METRIC_SCHEMA).groupBy(*keys)
+        return found.agg(*(F.sum(c).alias(c) for c in ("passed_records", "failed_records")))
+
+    bronze, silver = totals("bronze"), totals("silver")
     batches = bronze.select("batch_id").distinct()
     grid = batches.select(
         "batch_id",
         F.lit(SILVER_DATASET).alias("dataset"),
         F.explode(F.array(*[F.lit(n) for n in SILVER_RULES])).alias("name"),
     )
-    filled = grid.join(silver, ["batch_id", "dataset", "name"], "left").select(
-        "batch_id",
-        "dataset",
-        "name",
+    filled = grid.join(silver, keys, "left").select(
+        *keys,
         F.coalesce("passed_records", F.lit(0).cast("long")).alias("passed_records"),
         F.coalesce("failed_records", F.lit(0).cast("long")).alias("failed_records"),
     )

@@ -57,3 +57,16 @@ def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
+    """Write a micro-batch to its own folder, once.
+
+    A replayed micro-batch leaves a complete folder alone: rewriting it would put the same rows into
+    files with new names, which a stream over the folder would read again.
+    """
+    path = f"{folder}/epoch={epoch}"
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
+        df.write.mode("overwrite").parquet(path)

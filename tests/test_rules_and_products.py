@@ -196,14 +196,14 @@ def test_approximate_distinct_stays_within_bounds(spark):
     from tests.conftest import data_dir
 
     folder = os.path.join(data_dir(), "sf0.01")
-    approx = queries.active_flights_approx(spark, folder)
+    approx = queries.active_flights_approx(spark, folder).withColumnRenamed("report_count", "approx_reports")
     exact = queries.hourly_flight_measures(spark, folder)
     j = approx.join(exact, ["hour", "origin_country"], "full_outer").collect()
     assert all(r["approx_active_flights"] is not None and r["active_flights"] is not None for r in j)
     errors = [abs(r["approx_active_flights"] - r["active_flights"]) / r["active_flights"] for r in j]
     assert all(r["approx_active_flights"] > 0 for r in j) and max(errors) <= 0.25
     assert sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
-    assert all(r["report_count"] == r["report_count"] for r in j)
+    assert all(r["approx_reports"] == r["report_count"] for r in j)
 
 
 def test_expect_or_fail_raises_on_the_first_bad_row(spark):

@@ -105,3 +105,17 @@ def test_schemas_match_the_positional_layout():
 
     assert SILVER_SCHEMA["time_position"].dataType.typeName() == "timestamp"
     assert not SILVER_SCHEMA["icao24"].nullable and "sensors" not in SILVER_SCHEMA.fieldNames()
+
+
+def test_a_malformed_state_leaves_its_neighbours_alone(spark):
+    df = files(spark, {"a.json": '{"time": 5, "states": [["a", "b"], "junk", ["c"], null, ["d", null, null, "12d"]]}'})
+    rows = sorted(snapshots.flatten_states(df).collect(), key=lambda r: r["state_index"])
+    assert [r["icao24"] for r in rows] == ["a", None, "c", None, "d"]
+    assert rows[4]["time_position"] is None
+    assert snapshots.read_snapshots(df).first()["state_count"] == 5
+
+
+def test_text_after_the_object_makes_a_payload_corrupt(spark):
+    payloads = {"a": '{"time": 1} junk', "b": '{"time": 1}{"time": 2}', "c": '{"time": 1}, {"time": 2}', "d": ' {"time": 1}\n'}
+    report = {r["file_name"]: r["is_corrupt"] for r in snapshots.read_snapshots(files(spark, payloads)).collect()}
+    assert report == {"a": True, "b": True, "c": True, "d": False}

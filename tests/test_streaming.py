@@ -241,3 +241,16 @@ def test_stream_features_upsert_replaces_updated_windows(spark, scratch):
     assert first["position_count"] == 3 and first["max_velocity"] == 300.0
     on_time = want.join(got.select("icao24", "feature_ts"), ["icao24", "feature_ts"], "left_semi")
     assert same(spark_rows(got), spark_rows(on_time))
+
+
+def test_a_replayed_micro_batch_adds_no_rows_downstream(spark, scratch):
+    from contrail.streaming.runner import write_epoch
+
+    df = _raw_frame(spark, bronze_batches())
+    write_epoch(df, f"{scratch}/t", 0)
+    before = sorted(os.listdir(f"{scratch}/t/epoch=0"))
+    write_epoch(df, f"{scratch}/t", 0)
+    assert sorted(os.listdir(f"{scratch}/t/epoch=0")) == before
+    os.remove(f"{scratch}/t/epoch=0/_SUCCESS")  # as if the first attempt had been cut off
+    write_epoch(df, f"{scratch}/t", 0)
+    assert spark.read.parquet(f"{scratch}/t/epoch=0").count() == df.count()
