@@ -21,6 +21,7 @@ from contrail.operators.geofence import geo_enrich as _geo_enrich
 from contrail.operators.merge import change_feed_by_key, merge_change_feed
 from contrail.operators.quality import QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
 from contrail.plans import checks, gold, governance, replay, silver
+from contrail.plans.flights import flight_log as _flight_log
 from contrail.plans.incremental import restart_silver
 from contrail.schemas import (
     ANOMALY_SCHEMA,
@@ -468,3 +469,8 @@ def medallion_update(spark: SparkSession, folder: str) -> DataFrame:
     first = run_update(spark, raw, root, update=1)
     second = run_update(spark, raw, root, update=2)
     return spark.createDataFrame(first + second, "update int, table_name string, rows_read bigint")
+
+
+def flight_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored positions cut into flights, with distance flown and the airports at both ends."""
+    return _flight_log(_silver(spark, folder), table(spark, folder, "airport_zones"))
