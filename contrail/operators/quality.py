@@ -81,11 +81,6 @@ def failed_rules(rules: Rules) -> Column:
     )
 
 
-def expect_or_quarantine(df: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Split into (passing rows, failing rows labelled with ``failed_rules``); see ``quarantine``."""
-    return quarantine(df, rules)
-
-
 def quarantine(df: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """Split into (passing rows, failing rows with ``failed_rules``).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.time import hour_of, tumbling
 from contrail.operators.geofence import AIRPORT_BOXES, geo_enrich, tag_geofence, zones_containing
-from contrail.operators.merge import latest_per_key, upsert_by_key, upsert_latest
+from contrail.operators.merge import latest_per_key, upsert_latest
 from contrail.schemas import ANOMALY_COLUMNS, SILVER_COLUMNS
 
 # Anomaly thresholds: altitude in metres, velocity in m/s, vertical rate in m/s (both directions).
@@ -75,36 +75,29 @@ def anomaly_feed(silver: DataFrame, thresholds: dict[str, float] = ANOMALY_THRES
     return silver.filter(is_anomaly(thresholds)).select(*ANOMALY_COLUMNS)
 
 
-def flight_features(silver: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Per aircraft and tumbling five-minute window: speed, altitude and climb features.
+FEATURE_NAMES = ["avg_velocity", "max_velocity", "avg_altitude", "max_altitude", "avg_vertical_rate", "position_count"]
 
-    ``feature_ts`` is the window start; averages and maxima skip NULLs.
-    """
-    return silver.groupBy("icao24", tumbling("time_position", window).alias("w")).agg(
+
+def feature_aggs() -> list[Column]:
+    """The speed, altitude and climb features of a window, named as ``FEATURE_NAMES``; averages and
+    maxima skip NULLs."""
+    return [
         F.avg("velocity").alias("avg_velocity"),
         F.max("velocity").alias("max_velocity"),
         F.avg("baro_altitude").alias("avg_altitude"),
         F.max("baro_altitude").alias("max_altitude"),
         F.avg("vertical_rate").alias("avg_vertical_rate"),
         F.count(F.lit(1)).alias("position_count"),
-    ).select(
-        "icao24",
-        F.col("w.start").alias("feature_ts"),
-        "avg_velocity",
-        "max_velocity",
-        "avg_altitude",
-        "max_altitude",
-        "avg_vertical_rate",
-        "position_count",
-    )
+    ]
 
 
-FEATURE_KEY = ["icao24", "feature_ts"]
+def flight_features(silver: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Features per aircraft and tumbling five-minute window; ``feature_ts`` is the window start."""
+    windows = silver.groupBy("icao24", tumbling("time_position", window).alias("w")).agg(*feature_aggs())
+    return windows.select("icao24", F.col("w.start").alias("feature_ts"), *FEATURE_NAMES)
 
 
-def merge_flight_features(target: DataFrame, features: DataFrame) -> DataFrame:
-    """Upsert features by (icao24, feature_ts): a rerun replaces rows instead of adding copies."""
-    return upsert_by_key(target, features, FEATURE_KEY)
+FEATURE_KEY = ["icao24", "feature_ts"]
 
 
 def flight_measures(silver: DataFrame, by: list[str], grain: str = "hour") -> DataFrame:
@@ -163,6 +156,5 @@ __all__ = [
     "geofence_positions",
     "last_seen",
     "merge_current_flights",
-    "merge_flight_features",
     "zone_congestion",
 ]

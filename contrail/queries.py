@@ -20,9 +20,8 @@ from contrail.operators.dedup import STATE_KEY, dedup_exact as _dedup_exact
 from contrail.operators.geofence import geo_enrich as _geo_enrich
 from contrail.operators.merge import change_feed_by_key, merge_change_feed
 from contrail.operators.quality import QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
-from contrail.plans import checks, gold, governance, replay, silver
+from contrail.plans import checks, gold, governance, lateness, silver
 from contrail.plans.flights import flight_log as _flight_log
-from contrail.plans.incremental import restart_silver
 from contrail.schemas import (
     ANOMALY_SCHEMA,
     BRONZE_COLUMNS,
@@ -331,44 +330,9 @@ def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- stream semantics evaluated in batch ----------------------------------------------------
-
-
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Validated bronze rows the streaming silver job drops as late."""
-    return replay.late_rows(_raw(spark, folder))
-
-
-def stream_silver_clean_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver as the streaming silver job builds it over all of bronze."""
-    return replay.stream_silver(_raw(spark, folder))
-
-
-def stream_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch rule counts of the streaming bronze and silver jobs."""
-    return replay.stream_expectation_metrics(_raw(spark, folder))
-
-
-def stream_upsert_clean_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored silver after the streaming key-merge job has processed all of bronze."""
-    return replay.stream_upsert_silver(_raw(spark, folder), _silver(spark, folder))
-
-
-def stream_airport_congestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed windows of the streaming congestion job over silver."""
-    return replay.stream_airport_congestion(_silver(spark, folder))
-
-
-def stream_flight_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed windows of the streaming feature job over silver."""
-    return replay.stream_flight_features(_silver(spark, folder))
-
-
-def silver_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental silver stopped after the middle ingest batch and resumed from its saved state."""
-    raw = _raw(spark, folder)
-    stop = raw.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    return restart_silver(raw, shared_scratch(spark, "silver-restart"), stop)
+    return lateness.late_rows(_raw(spark, folder))
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,6 +359,58 @@ def stream_bronze_states(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{root}/bronze", VALIDATED_BRONZE_SCHEMA)
 
 
+def stream_silver_clean_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver appended by the streaming silver job over the raw table."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_silver(spark, f"{folder.rstrip('/')}/raw_states.parquet", f"{root}/silver", f"{ck}/silver"))
+    return read_folder(spark, f"{root}/silver", SILVER_SCHEMA)
+
+
+def silver_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of the streaming job when bronze lands in two parts: the job stops after the first
+    (up to the middle ingest batch) and goes on from its checkpoint when the second is there."""
+    root, ck = _stream_run(spark)
+    raw = _raw(spark, folder)
+    stop = raw.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    for part in (F.col("batch_id") <= F.lit(stop), F.col("batch_id") > F.lit(stop)):
+        raw.where(part).write.mode("append").parquet(f"{root}/raw")
+        run_to_end(jobs.stream_silver(spark, f"{root}/raw", f"{root}/silver", f"{ck}/silver"))
+    return read_folder(spark, f"{root}/silver", SILVER_SCHEMA)
+
+
+def stream_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts per ingest batch, recorded by the streaming bronze and silver jobs as they write."""
+    root, ck = _stream_run(spark)
+    raw = f"{folder.rstrip('/')}/raw_states.parquet"
+    run_to_end(jobs.stream_bronze(spark, raw, f"{root}/bronze", f"{ck}/bronze", metrics=f"{root}/metrics"))
+    run_to_end(jobs.stream_silver(spark, raw, f"{root}/silver", f"{ck}/silver", metrics=f"{root}/metrics"))
+    return jobs.read_stream_metrics(spark, f"{root}/metrics")
+
+
+def stream_upsert_clean_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored silver after the streaming key merge has processed the raw table."""
+    root, ck = _stream_run(spark)
+    cat = Catalog(spark, root)
+    merges.write_silver_partitioned(cat, _silver(spark, folder))
+    stored = cat.location(merges.SILVER_TABLE)
+    run_to_end(jobs.stream_upsert_silver(spark, f"{folder.rstrip('/')}/raw_states.parquet", stored, f"{ck}/upsert"))
+    return cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS)
+
+
+def stream_airport_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed one-minute windows appended by the streaming congestion job over silver."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_airport_congestion(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/congestion", f"{ck}/c"))
+    return read_folder(spark, f"{root}/congestion", gold.airport_congestion(_silver(spark, folder)).schema)
+
+
+def stream_flight_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed five-minute windows appended by the streaming feature job over silver."""
+    root, ck = _stream_run(spark)
+    run_to_end(jobs.stream_flight_features(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/features", f"{ck}/f"))
+    return read_folder(spark, f"{root}/features", gold.flight_features(_silver(spark, folder)).schema)
+
+
 def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per-aircraft newest times maintained by the streaming aggregate over silver."""
     root, ck = _stream_run(spark)
@@ -455,7 +471,7 @@ def stream_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root, ck = _stream_run(spark)
     run_to_end(jobs.stream_features_upsert(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/features", f"{ck}/features"))
     return spark.read.parquet(f"{root}/features").drop(merges.EVENT_DATE).select(
-        "icao24", "feature_ts", *jobs.FEATURE_NAMES
+        "icao24", "feature_ts", *gold.FEATURE_NAMES
     )
 
 

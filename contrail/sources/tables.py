@@ -71,13 +71,6 @@ class Catalog:
             reader = reader.schema(schema)
         return reader.parquet(self.location(name))
 
-    def read_stream(self, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Incremental scan of the files appended to a table."""
-        reader = self.spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.location(name))
-
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None, dynamic: bool = False) -> int:
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
@@ -100,6 +93,6 @@ class Catalog:
         """Replace the table's contents; returns the number of rows written.
 
         ``df`` must not read the table it replaces; callers that merge into a table materialise
-        the merged result first (see ``contrail.plans.tables.replace_from``).
+        the merged result first (see ``contrail.jobs.merges``).
         """
         return self._write(df, name, "overwrite", partition_by)

@@ -1,8 +1,8 @@
 """The streaming medallion jobs.
 
-Micro-batches follow the order in which files land. Event-time semantics are those of the batch
-replay in ``contrail.plans.replay``: the watermark of a micro-batch is the newest event time of the
-earlier micro-batches minus ten minutes, and rows behind it are dropped by the stateful operators.
+Files are read in the order in which they land. A row is late when it lies more than ten minutes
+behind the newest event time of all earlier ingest batches (``contrail.streaming.watermarks``), so
+results are the same whether a micro-batch holds one ingest batch or a whole backlog.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from contrail.functions.time import tumbling, utc_date
+from contrail.functions.time import floor_to, tumbling, utc_date
 from contrail.operators.conform import add_event_time, conform_silver
-from contrail.operators.dedup import SURVIVOR_ORDER
+from contrail.functions.ordering import total_order
+from contrail.operators.dedup import STATE_KEY, SURVIVOR_ORDER, first_per_key
 from contrail.operators.geofence import AIRPORT_BOXES, tag_geofence, zones_containing
 from contrail.operators.merge import upsert_by_key, upsert_latest
 from contrail.operators.quality import (
@@ -28,11 +29,12 @@ from contrail.operators.quality import (
     stack_rule_counts,
 )
 from contrail.jobs.merges import merge_by_date_at
-from contrail.plans.gold import anomaly_feed
-from contrail.plans.silver import bronze_states, silver_from_deduped
+from contrail.plans.gold import FEATURE_NAMES, anomaly_feed, feature_aggs
+from contrail.plans.silver import bronze_states
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_FILE_SCHEMA
 from contrail.sources.snapshots import snapshots_to_bronze
 from contrail.streaming.runner import read_folder, start, write_epoch
+from contrail.streaming.watermarks import not_before_watermark, with_watermark_of_batch
 
 LATENESS = "10 minutes"
 
@@ -139,10 +141,17 @@ def stream_quarantine_bronze(
 _ROW = "row"
 
 
+def _on_time(spark: SparkSession, raw: str, checkpoint: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Raw rows that pass the bronze rules and are not late."""
+    rows = expect_or_drop(add_event_time(read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)), BRONZE_RULES)
+    rows = with_watermark_of_batch(rows, "batch_id", "time_position_ts", checkpoint)
+    return rows.where(not_before_watermark(F.col("time_position_ts"))).drop("watermark")
+
+
 def _deduplicated_keys(validated: DataFrame, order: list[Column]) -> DataFrame:
     """Watermarked aggregation by (icao24, time_position): the survivor by ``order`` plus the
     first and latest micro-batch clocks that touched the key. State for a key is dropped once the
-    watermark passes its event time, and rows behind the watermark never enter it."""
+    watermark passes its event time."""
     # current_timestamp() is fixed per micro-batch, so it tells which micro-batch touched a key.
     keyed = validated.withWatermark("time_position_ts", LATENESS).withColumn("_clock", F.current_timestamp())
     row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
@@ -159,14 +168,13 @@ def stream_silver(
     """Raw bronze -> silver: bronze rules, watermarked dedup on (icao24, time_position) across
     micro-batches, typing and silver rules; late rows are dropped.
 
-    Within a micro-batch the survivor of a key is the first row in survivor order; a key kept by an
-    earlier micro-batch is never kept again (even if its survivor failed a silver rule). With
+    The survivor of a key is the first row in survivor order of the earliest ingest batch that holds
+    it; a key once kept is never kept again (even if its survivor failed a silver rule). With
     ``metrics``, silver rule counts over the kept rows are counted per ``batch_id`` in the call
     that writes them.
     """
-    validated = expect_or_drop(add_event_time(read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)), BRONZE_RULES)
     order = [F.col("batch_id")] + [F.col(c) for c in SURVIVOR_ORDER] + [F.col("sensors")]
-    agg = _deduplicated_keys(validated, order)
+    agg = _deduplicated_keys(_on_time(spark, raw, checkpoint, max_files_per_trigger), order)
 
     def write(batch: DataFrame, epoch: int) -> None:
         new = batch.filter(F.col("_first_seen") == F.col("_touched")).select(f"{_ROW}.*")
@@ -188,23 +196,19 @@ def stream_upsert_silver(
 ) -> StreamingQuery:
     """Raw bronze -> merge into a stored silver table by (icao24, time_position).
 
-    Per micro-batch: bronze rules, late rows dropped, one row per key (survivor order), typing,
-    silver rules; each remaining row replaces the stored rows of its key. Across micro-batches the
-    aggregation keeps, per key, the survivor of the latest micro-batch, so a key merged again later
-    ends with the newest row. The silver table is partitioned by event date and each micro-batch
-    rewrites only the dates it touches; the merge is idempotent, so a replayed micro-batch changes
-    nothing.
+    Per ingest batch: bronze rules, late rows dropped, one row per key (survivor order), typing,
+    silver rules; each remaining row replaces the stored rows of its key, those of later batches
+    last. The silver table is partitioned by event date and each micro-batch rewrites only the dates
+    it touches; merging the same micro-batch again changes nothing.
     """
-    validated = expect_or_drop(add_event_time(read_stream(spark, raw, BRONZE_SCHEMA, max_files_per_trigger)), BRONZE_RULES)
-    order = [F.negative(F.col("batch_id"))]
-    order += [F.col(c) for c in SURVIVOR_ORDER] + [F.col("sensors")]
-    agg = _deduplicated_keys(validated, order)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        updates = silver_from_deduped(batch.select(f"{_ROW}.*"))
-        merge_by_date_at(spark, silver_table, updates, ["icao24", "time_position"], "time_position")
+        kept = first_per_key(batch, ["batch_id", *STATE_KEY], total_order([*SURVIVOR_ORDER, "sensors"]))
+        passing = expect_or_drop(conform_silver(kept, keep=["batch_id"]), SILVER_RULES)
+        newest = first_per_key(passing, STATE_KEY, [F.col("batch_id").desc()]).select(*SILVER_COLUMNS)
+        merge_by_date_at(spark, silver_table, newest, STATE_KEY, "time_position")
 
-    return start(agg, checkpoint, foreach_batch=write, output_mode="update")
+    return start(_on_time(spark, raw, checkpoint, max_files_per_trigger), checkpoint, foreach_batch=write)
 
 
 # --- gold ------------------------------------------------------------------------------------
@@ -256,15 +260,23 @@ def stream_geo_enrich(
     return start(out, checkpoint, path=target)
 
 
+def _in_open_windows(rows: DataFrame, seconds: int, checkpoint: str) -> DataFrame:
+    """Silver rows whose window of ``seconds`` had not closed when their ingest batch came in, with
+    the watermark that closes windows."""
+    rows = with_watermark_of_batch(rows, "ingest_ts", "time_position", checkpoint)
+    end = F.timestamp_micros(F.unix_micros(floor_to("time_position", seconds)) + F.lit(seconds * 1_000_000))
+    return rows.where(not_before_watermark(end)).drop("watermark").withWatermark("time_position", LATENESS)
+
+
 def stream_airport_congestion(
     spark: SparkSession, silver: str, target: str, checkpoint: str, boxes=AIRPORT_BOXES, max_files_per_trigger=None
 ) -> StreamingQuery:
     """Silver -> per-minute airport congestion, each window appended once when the watermark
     passes its end; window state is evicted behind the watermark."""
     src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
-    tagged = tag_geofence(src.select("time_position", "latitude", "longitude", "baro_altitude", "velocity"), boxes)
+    tagged = tag_geofence(src.select("time_position", "latitude", "longitude", "baro_altitude", "velocity", "ingest_ts"), boxes)
     out = (
-        tagged.withWatermark("time_position", LATENESS)
+        _in_open_windows(tagged, 60, checkpoint)
         .groupBy(tumbling("time_position", "1 minute").alias("window"), "airport")
         .agg(
             F.count(F.lit(1)).alias("flight_count"),
@@ -277,30 +289,14 @@ def stream_airport_congestion(
 
 def stream_flight_features(spark: SparkSession, silver: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
     """Silver -> five-minute per-aircraft features, each window appended once when closed."""
+    return start(_features(spark, silver, checkpoint, max_files_per_trigger), checkpoint, path=target)
+
+
+def _features(spark: SparkSession, silver: str, checkpoint: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Streaming five-minute features per aircraft, without late rows."""
     src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
-    out = (
-        src.withWatermark("time_position", LATENESS)
-        .groupBy("icao24", tumbling("time_position", "5 minutes").alias("w"))
-        .agg(
-            F.avg("velocity").alias("avg_velocity"),
-            F.max("velocity").alias("max_velocity"),
-            F.avg("baro_altitude").alias("avg_altitude"),
-            F.max("baro_altitude").alias("max_altitude"),
-            F.avg("vertical_rate").alias("avg_vertical_rate"),
-            F.count(F.lit(1)).alias("position_count"),
-        )
-        .select(
-            "icao24",
-            F.col("w.start").alias("feature_ts"),
-            "avg_velocity",
-            "max_velocity",
-            "avg_altitude",
-            "max_altitude",
-            "avg_vertical_rate",
-            "position_count",
-        )
-    )
-    return start(out, checkpoint, path=target)
+    windows = _in_open_windows(src, 300, checkpoint).groupBy("icao24", tumbling("time_position", "5 minutes").alias("w"))
+    return windows.agg(*feature_aggs()).select("icao24", F.col("w.start").alias("feature_ts"), *FEATURE_NAMES)
 
 
 def stream_features_upsert(spark: SparkSession, silver: str, table: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
@@ -308,33 +304,12 @@ def stream_features_upsert(spark: SparkSession, silver: str, table: str, checkpo
     micro-batch (update mode): a window that later rows change is replaced by key
     ``(icao24, feature_ts)`` instead of waiting for the watermark to close it. Rows behind the
     watermark are dropped and window state is evicted once the watermark passes the window."""
-    src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
-    out = (
-        src.withWatermark("time_position", LATENESS)
-        .groupBy("icao24", tumbling("time_position", "5 minutes").alias("w"))
-        .agg(*feature_aggs())
-        .select("icao24", F.col("w.start").alias("feature_ts"), *FEATURE_NAMES)
-    )
 
     def write(batch: DataFrame, epoch: int) -> None:
         merge_by_date_at(spark, table, batch, ["icao24", "feature_ts"], "feature_ts")
 
-    return start(out, checkpoint, foreach_batch=write, output_mode="update")
-
-
-FEATURE_NAMES = ["avg_velocity", "max_velocity", "avg_altitude", "max_altitude", "avg_vertical_rate", "position_count"]
-
-
-def feature_aggs() -> list[Column]:
-    """The five-minute feature aggregates, named as ``FEATURE_NAMES``."""
-    return [
-        F.avg("velocity").alias("avg_velocity"),
-        F.max("velocity").alias("max_velocity"),
-        F.avg("baro_altitude").alias("avg_altitude"),
-        F.max("baro_altitude").alias("max_altitude"),
-        F.avg("vertical_rate").alias("avg_vertical_rate"),
-        F.count(F.lit(1)).alias("position_count"),
-    ]
+    features = _features(spark, silver, checkpoint, max_files_per_trigger)
+    return start(features, checkpoint, foreach_batch=write, output_mode="update")
 
 
 LAST_SEEN_SCHEMA = SILVER_SCHEMA.__class__([SILVER_SCHEMA["icao24"], SILVER_SCHEMA["time_position"], SILVER_SCHEMA["ingest_ts"]])

@@ -1,18 +1,7 @@
-"""Exact batch evaluation of the streaming jobs' micro-batch semantics.
+"""What the streaming jobs should return, computed in one batch plan for the tests.
 
-The streaming jobs process one ingest batch per micro-batch. Their output depends on the order of
-micro-batches only through the watermark: while micro-batch *b* runs, the watermark is the newest
-event time seen in all earlier micro-batches minus the allowed lateness. Because each stored row
-records its micro-batch (``batch_id`` in bronze, ``ingest_ts`` in silver), the result of a whole
-stream can be computed in one batch job:
-
-1. reduce the rows to one newest event time per micro-batch (a map-side aggregate),
-2. take the running maximum over earlier micro-batches (a window over that per-batch summary,
-   whose size is the number of polls, not the number of rows),
-3. join it back on the micro-batch column (equi-join on a small side, which adaptive execution
-   broadcasts) and apply the late-row rule.
-
-This is how backfills, audits of late data and restarts are checked against the live stream.
+Each ingest batch is taken as one micro-batch: its watermark is the newest event time of all earlier
+ones minus the allowed lateness. One window over all batches finds it, which suits small tables.
 """
 
 from __future__ import annotations
@@ -83,12 +72,6 @@ def _is_late(ts: str = "time_position_ts") -> Column:
     return F.coalesce(F.col(ts) < F.col("watermark"), F.lit(False))
 
 
-def late_rows(raw: DataFrame, lateness: int = LATENESS_SECONDS, micro_batch: str = "batch_id") -> DataFrame:
-    """Validated bronze rows the streaming silver job drops as late, with the watermark."""
-    rows = with_watermark(_validated(raw, micro_batch), micro_batch, "time_position_ts", lateness)
-    return rows.filter(_is_late()).select("icao24", "time_position", "source_time", "batch_id", "watermark")
-
-
 def _stream_survivors(raw: DataFrame, lateness: int, micro_batch: str = "batch_id") -> DataFrame:
     """On-time validated rows kept by the cross-batch dedup: per key, the row of the earliest
     micro-batch, ties inside a micro-batch broken by the survivor order."""

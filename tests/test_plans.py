@@ -18,8 +18,7 @@ BATCH_QUERIES = [
     "rule_failures_by_batch", "dedup_exact", "dedup_states", "raw_to_airport_congestion", "raw_to_current_flights",
     "raw_to_anomaly_feed", "change_feed_clean_states", "check_country", "read_snapshots", "flatten_states",
     "corrupt_snapshots", "dq_expectation_totals", "check_silver_key_unique", "check_one_row_per_aircraft",
-    "check_freshness", "late_rows", "stream_silver_clean_states", "stream_expectation_metrics",
-    "stream_upsert_clean_states", "stream_airport_congestion", "stream_flight_features", "quality_scorecard",
+    "check_freshness", "late_rows", "quality_scorecard",
 ]
 
 
@@ -75,11 +74,3 @@ def test_change_feed_of_a_merge_scans_each_table_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("FileScan parquet") == 2 and "ReusedExchange" in text
-
-
-def test_stream_metrics_replay_scans_raw_once_after_its_summary(spark):
-    df = queries.stream_expectation_metrics(spark, os.path.join(data_dir(), "sf0.001"))
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    assert out.getvalue().count("FileScan parquet") == 1

@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 
 from contrail.functions.time import utc_date
-from contrail.plans import gold, replay
+from contrail.plans import gold, lateness
 from contrail.plans.silver import bronze_states
 from contrail.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from contrail.streaming import jobs
 from contrail.streaming.runner import read_folder, run_to_end
+from tests import replay
 from tests.compare import diff, same, spark_rows
 from tests.landing import T0, land, silver_row, state
 
@@ -72,7 +74,7 @@ def test_stream_silver_matches_replay_and_drops_late_rows(spark, scratch):
 
 
 def test_late_rows_report(spark):
-    late = replay.late_rows(_raw_frame(spark, bronze_batches())).collect()
+    late = lateness.late_rows(_raw_frame(spark, bronze_batches())).collect()
     assert sorted((r["icao24"], r["batch_id"]) for r in late) == [("aaaaaa", B + 180), ("gggggg", B + 120)]
 
 
@@ -87,11 +89,24 @@ def test_stream_silver_restart_equals_one_run(spark, scratch):
     assert same(got, want), diff(got, want)
 
 
-def test_stream_metrics_match_replay(spark, scratch):
+# Each ingest batch in a file of its own, a backlog in one file, and files holding several batches.
+PACKINGS = {"apart": [1, 1, 1, 1, 1], "together": [5], "mixed": [2, 3]}
+
+
+def packed(batches, sizes):
+    left = iter(batches)
+    return [[row for _ in range(n) for row in next(left)] for n in sizes]
+
+
+@pytest.mark.parametrize("sizes", PACKINGS.values(), ids=PACKINGS)
+def test_stream_silver_and_metrics_do_not_depend_on_packing(spark, scratch, sizes):
     batches = bronze_batches()
-    land(f"{scratch}/raw", batches)
+    land(f"{scratch}/raw", packed(batches, sizes))
     run_to_end(jobs.stream_bronze(spark, f"{scratch}/raw", f"{scratch}/bronze", f"{scratch}/ck1", metrics=f"{scratch}/m", max_files_per_trigger=1))
     run_to_end(jobs.stream_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ck2", metrics=f"{scratch}/m", max_files_per_trigger=1))
+    got = spark_rows(read_folder(spark, f"{scratch}/silver", SILVER_SCHEMA))
+    want = spark_rows(replay.stream_silver(_raw_frame(spark, batches)))
+    assert same(got, want), diff(got, want)
     got = jobs.read_stream_metrics(spark, f"{scratch}/m")
     want = replay.stream_expectation_metrics(_raw_frame(spark, batches))
     assert same(spark_rows(got), spark_rows(want)), diff(spark_rows(got), spark_rows(want))
@@ -106,9 +121,10 @@ def test_stream_bronze_equals_batch(spark, scratch):
     assert same(spark_rows(got), spark_rows(want))
 
 
-def test_stream_upsert_silver_matches_replay(spark, scratch):
+@pytest.mark.parametrize("sizes", PACKINGS.values(), ids=PACKINGS)
+def test_stream_upsert_silver_matches_replay(spark, scratch, sizes):
     batches = bronze_batches()
-    land(f"{scratch}/raw", batches)
+    land(f"{scratch}/raw", packed(batches, sizes))
     target = spark.createDataFrame([silver_row("zzzzzz", T0, B - 60), silver_row("aaaaaa", T0, B - 60, callsign="OLD     ")], SILVER_SCHEMA)
     target.withColumn("event_date", utc_date("time_position")).write.partitionBy("event_date").parquet(f"{scratch}/silver")
     run_to_end(jobs.stream_upsert_silver(spark, f"{scratch}/raw", f"{scratch}/silver", f"{scratch}/ckpt", max_files_per_trigger=1))
@@ -129,9 +145,10 @@ def silver_batches():
     ]
 
 
-def test_stream_congestion_and_features_match_replay(spark, scratch):
+@pytest.mark.parametrize("sizes", PACKINGS.values(), ids=PACKINGS)
+def test_stream_congestion_and_features_match_replay(spark, scratch, sizes):
     batches = silver_batches()
-    land(f"{scratch}/silver", batches, SILVER_SCHEMA)
+    land(f"{scratch}/silver", packed(batches, sizes), SILVER_SCHEMA)
     run_to_end(jobs.stream_airport_congestion(spark, f"{scratch}/silver", f"{scratch}/cong", f"{scratch}/ck1", max_files_per_trigger=1))
     run_to_end(jobs.stream_flight_features(spark, f"{scratch}/silver", f"{scratch}/feat", f"{scratch}/ck2", max_files_per_trigger=1))
     silver = spark.createDataFrame([r for b in batches for r in b], SILVER_SCHEMA)
@@ -232,7 +249,7 @@ def test_stream_features_upsert_replaces_updated_windows(spark, scratch):
     batches.insert(2, [silver_row("aaaaaa", T0 + 120, B + 90, velocity=300.0)])
     land(f"{scratch}/silver", batches, SILVER_SCHEMA)
     run_to_end(jobs.stream_features_upsert(spark, f"{scratch}/silver", f"{scratch}/feat", f"{scratch}/ck", max_files_per_trigger=1))
-    got = spark.read.parquet(f"{scratch}/feat").select("icao24", "feature_ts", *jobs.FEATURE_NAMES)
+    got = spark.read.parquet(f"{scratch}/feat").select("icao24", "feature_ts", *gold.FEATURE_NAMES)
     silver = spark.createDataFrame([r for b in batches for r in b], SILVER_SCHEMA)
     want = gold.flight_features(silver)
     keys = got.select("icao24", "feature_ts")
