@@ -1,8 +1,8 @@
 """Key merges into stored tables: silver by (icao24, time_position), current flights by aircraft.
 
-Parquet cannot overwrite a table that the same plan is reading, so the merged result is first
-materialised with ``DataFrame.checkpoint()`` (in the cluster's shared checkpoint folder), which
-also cuts the lineage, and then replaces the table.
+Parquet cannot overwrite a table that the same plan is reading, and replacing a folder is not
+atomic. The merged rows are therefore first written to a folder next to the table and emptied from
+there only when the table holds them. A merge that was cut off is finished at the start of the next.
 
 Silver grows with the feed, so it is partitioned by event date and a merge rewrites only the
 dates its source rows fall on (dynamic partition overwrite); everything else is left untouched.
@@ -16,15 +16,16 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.time import utc_date
+from contrail.functions.time import epoch_to_timestamp, utc_date
 from contrail.jobs import base_parser, locations
 from contrail.operators.dedup import STATE_KEY
 from contrail.operators.merge import upsert_by_key
+from contrail.operators.quality import BRONZE_RULES, expect_or_drop
 from contrail.plans.gold import merge_current_flights
 from contrail.plans.silver import silver_from_raw
 from contrail.schemas import SILVER_COLUMNS
 from contrail.session import get_session
-from contrail.sources.tables import Catalog
+from contrail.sources.tables import Catalog, is_complete
 
 EVENT_DATE = "event_date"
 
@@ -33,9 +34,31 @@ SILVER_TABLE = "silver.clean_states"
 CURRENT_TABLE = "gold.current_flights"
 
 
-def replace_with(catalog: Catalog, name: str, df: DataFrame) -> int:
-    """Replace table ``name`` with ``df`` even when ``df`` reads it."""
-    return catalog.overwrite(df.checkpoint(eager=True), name)
+def _staging(catalog: Catalog, name: str) -> str:
+    parent, table = catalog.location(name).rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{table}_merging"
+
+
+def finish_merge(catalog: Catalog, name: str, partition_by: list[str] | None = None) -> int:
+    """Put completely staged rows in place of the table's (or of the partitions they fall in)."""
+    staging = _staging(catalog, name)
+    if not is_complete(catalog.spark, staging):
+        return 0
+    staged = catalog.spark.read.parquet(staging)
+    if staged.isEmpty():
+        return 0
+    if partition_by:
+        written = catalog.replace_partitions(staged, name, partition_by)
+    else:
+        written = catalog.overwrite(staged, name)
+    catalog.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
+    return written
+
+
+def replace_with(catalog: Catalog, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    """Replace table ``name`` (or the partitions ``df`` holds rows for) even when ``df`` reads it."""
+    df.write.mode("overwrite").parquet(_staging(catalog, name))
+    return finish_merge(catalog, name, partition_by)
 
 
 def _in_dates(dates: list) -> F.Column:
@@ -61,6 +84,7 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0
+    finish_merge(catalog, "t.t", [EVENT_DATE])
     if not catalog.exists("t.t"):
         return catalog.replace_partitions(src, "t.t", [EVENT_DATE])
     stored_keys = catalog.read("t.t").filter(_in_dates(dates)).select(*keys, EVENT_DATE)
@@ -69,8 +93,8 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     written = 0
     if changed:
         target = catalog.read("t.t").filter(_in_dates(changed)).select(*src.columns)
-        merged = upsert_by_key(target, src.filter(_in_dates(changed)), keys).checkpoint(eager=True)
-        written += catalog.replace_partitions(merged, "t.t", [EVENT_DATE])
+        merged = upsert_by_key(target, src.filter(_in_dates(changed)), keys)
+        written += replace_with(catalog, "t.t", merged, [EVENT_DATE])
     inserts = src.filter(~F.coalesce(_in_dates(changed), F.lit(False))) if changed else src
     written += catalog.append(inserts, "t.t", partition_by=[EVENT_DATE])
     return written
@@ -95,17 +119,22 @@ def write_silver_partitioned(catalog: Catalog, silver: DataFrame) -> int:
 def upsert_silver_from_bronze(catalog: Catalog, raw: DataFrame, since: str | None = None) -> int:
     """Build silver from ``raw`` bronze rows and merge it into the silver table.
 
-    With ``since`` (an ISO date), only bronze ingested on or after that UTC date is read; on a
-    bronze table partitioned by ``ingest_date`` this prunes whole partitions at the scan.
+    With ``since`` (an ISO date), only positions reported on or after that UTC date are merged. An
+    earlier report of the same position still comes first, as in a full merge. It can't be older than
+    the position itself, so bronze is read from the day before the oldest of these positions on; a
+    table partitioned by ``ingest_date`` skips all earlier partitions.
     """
     if since:
         column = F.col("ingest_date") if "ingest_date" in raw.columns else utc_date("ingest_ts")
-        raw = raw.filter(column >= F.lit(since).cast("date"))
+        recent = expect_or_drop(raw.filter(column >= F.lit(since).cast("date")), BRONZE_RULES)
+        oldest = recent.agg(F.date_sub(F.min(utc_date(epoch_to_timestamp("time_position"))), 1)).first()[0]
+        raw = raw.filter(column >= F.lit(oldest).cast("date")).join(recent.select(*STATE_KEY), STATE_KEY, "left_semi")
     return upsert_silver(catalog, silver_from_raw(raw))
 
 
 def upsert_current_flights(catalog: Catalog, silver: DataFrame) -> int:
     """Merge the latest silver row per aircraft into current flights; never older over newer."""
+    finish_merge(catalog, CURRENT_TABLE)
     if not catalog.exists(CURRENT_TABLE):
         target = silver.sparkSession.createDataFrame([], silver.select(*SILVER_COLUMNS).schema)
     else:

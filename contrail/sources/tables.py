@@ -40,6 +40,12 @@ def _missing(exc: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` has finished (Spark marks it with ``_SUCCESS``)."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done)
+
+
 class Catalog:
     """Named Parquet tables under one root folder."""
 

@@ -220,11 +220,16 @@ def _newest_version(spark: SparkSession, table: str):
 
 
 def latest_version(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The newest recorded ``v=<n>`` version of a versioned table (empty when none)."""
+    """The newest recorded version of a versioned table (empty when none)."""
     newest = _newest_version(spark, table)
     if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={newest}")
+    return spark.read.schema(schema).parquet(_version_folder(table, newest))
+
+
+def _version_folder(table: str, version: int) -> str:
+    """Versions take turns in two folders, so a table never holds more than two copies of its rows."""
+    return f"{table}/v={version % 2}"
 
 
 def merge_into_versions(spark: SparkSession, table: str, epoch: int, updates: DataFrame, merge, schema) -> None:
@@ -235,12 +240,10 @@ def merge_into_versions(spark: SparkSession, table: str, epoch: int, updates: Da
     so a replayed micro-batch produces an identical next version.
     """
     newest = _newest_version(spark, table)
-    current = (
-        spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(f"{table}/v={newest}")
-    )
     version = 0 if newest is None else newest + 1
+    current = latest_version(spark, table, schema)
     merged = merge(current.select(*schema.fieldNames()), updates.select(*schema.fieldNames()))
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
+    merged.write.mode("overwrite").parquet(_version_folder(table, version))
     spark.createDataFrame([(version, epoch)], VERSION_SCHEMA).write.mode("append").parquet(f"{table}/_versions")
 
 

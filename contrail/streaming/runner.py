@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from contrail.sources.tables import is_complete
+
 
 def start(
     df: DataFrame,
@@ -42,12 +44,18 @@ def start(
     return writer.format("parquet").option("path", path).start()
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an available-now query to finish and re-raise its failure, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+def run_to_end(query: StreamingQuery) -> dict[int, int]:
+    """Wait for an available-now query to finish and re-raise its failure, if any; returns the rows
+    read by each micro-batch.
+
+    Spark keeps only the latest progress reports, so they are gathered while the query runs.
+    """
+    read: dict[int, int] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        read |= {int(p["batchId"]): int(p["numInputRows"]) for p in query.recentProgress}
+    return read
 
 
 def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -66,7 +74,5 @@ def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
     files with new names, which a stream over the folder would read again.
     """
     path = f"{folder}/epoch={epoch}"
-    spark = df.sparkSession
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
+    if not is_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)

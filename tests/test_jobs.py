@@ -160,3 +160,36 @@ def test_incremental_merge_reads_only_recent_ingest_partitions(spark, scratch):
     with contextlib.redirect_stdout(plan):
         cat.read(merges.RAW_TABLE).filter(F.col("ingest_date") >= F.lit("2027-01-16").cast("date")).explain()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan.getvalue()
+
+
+def test_a_merge_cut_off_while_replacing_is_finished_by_the_next(spark, scratch, monkeypatch):
+    cat = Catalog(spark, f"{scratch}/wh")
+    merges.write_silver_partitioned(cat, spark.createDataFrame([silver_row("a", T0, B), silver_row("b", T0, B)], SILVER_SCHEMA))
+
+    def lose_partition(self, df, name, partition_by):
+        self.overwrite(df.limit(0), name, partition_by)  # the old rows are gone, the new ones not there
+        raise RuntimeError("cut off")
+
+    update = spark.createDataFrame([silver_row("a", T0, B + 60, callsign="NEW     ")], SILVER_SCHEMA)
+    with monkeypatch.context() as patched:
+        patched.setattr(Catalog, "replace_partitions", lose_partition)
+        with pytest.raises(RuntimeError):
+            merges.upsert_silver(cat, update)
+    merges.upsert_silver(cat, spark.createDataFrame([silver_row("c", T0, B + 120)], SILVER_SCHEMA))
+    got = {r["icao24"]: r["callsign"] for r in cat.read(merges.SILVER_TABLE).collect()}
+    assert got == {"a": "NEW     ", "b": "TST001  ", "c": "TST001  "}
+
+
+def test_incremental_merge_keeps_the_row_of_a_full_merge(spark, scratch):
+    day = 86400
+    raw = spark.createDataFrame(
+        [state("a", T0, B, callsign="FIRST   "), state("a", T0, B + day, callsign="LATER   "), state("b", T0 + day, B + day)],
+        BRONZE_SCHEMA,
+    )
+    results = []
+    for folder, since in (("full", None), ("recent", "2027-01-16")):
+        cat = Catalog(spark, f"{scratch}/{folder}")
+        merges.upsert_silver_from_bronze(cat, raw.where(f"batch_id = {B}"))
+        merges.upsert_silver_from_bronze(cat, raw, since)
+        results.append(spark_rows(cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS)))
+    assert same(*results) and "FIRST   " in str(results[1])

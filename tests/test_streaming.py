@@ -174,6 +174,7 @@ def test_stream_gold_tables_equal_batch(spark, scratch):
     assert same(
         spark_rows(jobs.latest_version(spark, f"{scratch}/seen", jobs.LAST_SEEN_SCHEMA)), spark_rows(gold.last_seen(silver))
     )
+    assert len([f for f in os.listdir(f"{scratch}/cur") if f.startswith("v=")]) == 2  # of five versions
     got = jobs.latest_version(spark, f"{scratch}/cur", SILVER_SCHEMA)
     want = gold.merge_current_flights(initial, silver)
     assert same(spark_rows(got), spark_rows(want))
