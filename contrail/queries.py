@@ -19,7 +19,7 @@ from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features,
 from contrail.operators.dedup import STATE_KEY, dedup_exact as _dedup_exact
 from contrail.operators.geofence import geo_enrich as _geo_enrich
 from contrail.operators.merge import change_feed_by_key, merge_change_feed
-from contrail.operators.quality import QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
+from contrail.operators.quality import SILVER_RULES, QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
 from contrail.plans import checks, gold, governance, lateness, silver
 from contrail.plans.flights import flight_log as _flight_log
 from contrail.schemas import (
@@ -215,7 +215,7 @@ def silver_fail_on_violation(spark: SparkSession, folder: str) -> DataFrame:
     cat = run_catalog(spark, folder, ["bronze.raw_states"])
     try:
         silver_build.build_silver(cat, cat.read("bronze.raw_states"), fail_on_violation=True)
-        failed = {r["name"]: int(r["failed_records"]) for r in silver.silver_failures(_raw(spark, folder)).collect()}
+        failed = dict.fromkeys(SILVER_RULES, 0)
     except QualityViolation as violation:
         failed = violation.failed
     return spark.createDataFrame(list(failed.items()), "name string, failed_records bigint")
@@ -297,9 +297,11 @@ def dq_publish_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of bronze, silver and gold current flights (-1 for a missing table)."""
-    locs = {name: f"{folder.rstrip('/')}/{TABLE_FILES[name]}.parquet" for name in governance.LAYER_TABLES}
-    return governance.layer_row_counts(spark, locs, dt.datetime.now(dt.timezone.utc))
+    """Publish quality without an event log: the row counts of bronze, silver and gold current
+    flights (-1 for a missing table) appended to the governance row-count table."""
+    cat = run_catalog(spark, folder, governance.LAYER_TABLES)
+    dq_publish.publish_quality(cat, DEFAULT_CATALOG_NAME, dt.datetime.now(dt.timezone.utc))
+    return cat.read(dq_publish.ROW_COUNT_TABLE)
 
 
 def dq_expectation_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,37 +14,74 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from contrail.jobs.dq_publish import EVENT_LOG_TABLE
+from contrail.operators.quality import BRONZE_DATASET, SILVER_DATASET
+from contrail.sources.tables import Catalog
 from contrail.streaming import jobs
-from contrail.streaming.runner import run_to_end
+from contrail.streaming.runner import read_folder, run_to_end
 
 
-def run_update(spark: SparkSession, raw: str, root: str, update: int = 1) -> list[tuple[int, str, int]]:
+def run_update(
+    spark: SparkSession, raw: str, root: str, update: int = 1, max_files_per_trigger: int | None = None
+) -> list[tuple[int, str, int]]:
     """Run every stage once over what has landed; returns (update, table, rows read) per stage.
 
-    ``root`` holds the tables (``bronze``, ``silver``, ``gold/...``) and their checkpoints.
+    Tables lie under ``root`` as in a ``Catalog``, so the batch jobs can read them (``gold.last_seen``
+    through ``latest_version``). The rule counts of the update are added to the event log.
     """
-    ck = f"{root}/_checkpoints"
-    stages = [
-        ("bronze.dlt_bronze_states", lambda: jobs.stream_bronze(spark, raw, f"{root}/bronze", f"{ck}/bronze")),
-        ("silver.clean_states", lambda: jobs.stream_silver(spark, f"{root}/bronze", f"{root}/silver", f"{ck}/silver")),
-        (
-            "gold.airport_congestion",
-            lambda: jobs.stream_airport_congestion(spark, f"{root}/silver", f"{root}/gold/airport_congestion", f"{ck}/congestion"),
-        ),
-        ("gold.last_seen", lambda: jobs.stream_last_seen(spark, f"{root}/silver", f"{root}/gold/last_seen", f"{ck}/last_seen")),
-        ("gold.anomaly_feed", lambda: jobs.stream_anomaly_feed(spark, f"{root}/silver", f"{root}/gold/anomaly_feed", f"{ck}/anomaly")),
-    ]
+    cat, ck, metrics = Catalog(spark, root), f"{root}/_checkpoints", f"{root}/_metrics"
+    bronze, silver = cat.location(BRONZE_DATASET), cat.location(SILVER_DATASET)
+
+    def stage(job, source: str, table: str, **options):
+        checkpoint = f"{ck}/{table}"
+        return table, job(spark, source, cat.location(table), checkpoint, max_files_per_trigger=max_files_per_trigger, **options)
+
     report = []
-    for level in (stages[:1], stages[1:2], stages[2:]):
-        started = [(table, start()) for table, start in level]
-        for table, query in started:
-            run_to_end(query)
-            rows = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
-            report.append((update, table, rows))
+
+    def finish(stages, flow: str | None = None) -> None:
+        for table, query in stages:
+            read = run_to_end(query)
+            report.append((update, table, sum(read.values())))
+            if flow and read:
+                log_rule_counts(cat, f"{metrics}/{flow}", update, table, min(read), max(read))
+
+    finish([stage(jobs.stream_bronze, raw, BRONZE_DATASET, metrics=metrics)], "bronze")
+    finish([stage(jobs.stream_silver, bronze, SILVER_DATASET, metrics=metrics)], "silver")
+    gold = {
+        "gold.airport_congestion": jobs.stream_airport_congestion,
+        "gold.last_seen": jobs.stream_last_seen,
+        "gold.anomaly_feed": jobs.stream_anomaly_feed,
+    }
+    finish([stage(job, silver, table) for table, job in gold.items()])
     return report
 
 
+def log_rule_counts(cat: Catalog, metrics: str, update: int, table: str, first: int, last: int) -> None:
+    """Add one event with the passed and failed totals of each rule over micro-batches ``first`` to
+    ``last``, if they recorded any."""
+    schema = StructType([*jobs.METRIC_SCHEMA.fields, StructField("epoch", LongType())])
+    counts = read_folder(cat.spark, metrics, schema).where(F.col("epoch").between(first, last))
+    totals = counts.groupBy("name", "dataset").agg(
+        F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")
+    )
+    entry = F.struct("name", "dataset", "passed_records", "failed_records")
+    event = totals.agg(F.sort_array(F.collect_list(entry)).alias("expectations")).where(F.size("expectations") > 0)
+    origin = F.struct(F.lit(str(update)).alias("update_id"), F.lit("medallion").alias("pipeline_id"), F.lit(table).alias("flow_name"))
+    event = event.select(
+        F.expr("uuid()").alias("id"),
+        F.lit("flow_progress").alias("event_type"),
+        F.current_timestamp().alias("timestamp"),
+        origin.alias("origin"),
+        F.lit("INFO").alias("level"),
+        F.lit(f"rule counts of {table}").alias("message"),
+        "expectations",
+    )
+    cat.append(event, EVENT_LOG_TABLE)
+
+
 def main(argv: list[str] | None = None) -> list[tuple[int, str, int]]:
     """Command line: ``python -m contrail.streaming.medallion --root WAREHOUSE --raw RAW_TABLE``.
 
@@ -57,9 +94,10 @@ def main(argv: list[str] | None = None) -> list[tuple[int, str, int]]:
     parser.add_argument("--root", required=True, help="folder holding the streamed tables and checkpoints")
     parser.add_argument("--raw", required=True, help="raw bronze table (folder of Parquet files)")
     parser.add_argument("--update", type=int, default=1, help="number reported with the rows read")
+    parser.add_argument("--max-files", type=int, help="files per micro-batch, to split a large backlog")
     args = parser.parse_args(argv)
     spark = get_session("contrail-medallion", STREAMING_CONF)
-    report = run_update(spark, args.raw, args.root.rstrip("/"), args.update)
+    report = run_update(spark, args.raw, args.root.rstrip("/"), args.update, args.max_files)
     for update, table, rows in report:
         print(f"update={update} table={table} rows_read={rows}")
     return report

@@ -193,3 +193,26 @@ def test_incremental_merge_keeps_the_row_of_a_full_merge(spark, scratch):
         merges.upsert_silver_from_bronze(cat, raw, since)
         results.append(spark_rows(cat.read(merges.SILVER_TABLE).select(*SILVER_COLUMNS)))
     assert same(*results) and "FIRST   " in str(results[1])
+
+
+def test_streamed_tables_feed_the_batch_jobs_and_their_rule_counts_are_published(spark, scratch):
+    from contrail.streaming.medallion import run_update
+
+    cat = Catalog(spark, f"{scratch}/wh")
+    # made-up reports: one without an aircraft, one out of range, one repeated
+    first = [state("a", T0, B), state("a", T0, B), state("b", T0 + 5, B, latitude=95.0), state(None, T0, B)]
+    for update, rows in enumerate([first, [state("c", T0 + 9, B + 60)]], start=1):
+        cat.append(spark.createDataFrame(rows, BRONZE_SCHEMA), merges.RAW_TABLE)
+        run_update(spark, cat.location(merges.RAW_TABLE), cat.root, update)
+    assert run_update(spark, cat.location(merges.RAW_TABLE), cat.root, 3)[0][2] == 0
+    assert gold_refresh.refresh_current_flights(cat) == 2
+    assert ml_features.refresh_flight_features(cat) == 2
+    table, _ = dq_publish.publish_quality(cat, "main")
+    assert table == dq_publish.RESULTS_TABLE
+    counts = {}
+    for row in cat.read(table).collect():
+        for rule in row["expectations"]:
+            counts[row["update_id"], rule["name"]] = (rule["passed_records"], rule["failed_records"])
+    assert counts["1", "icao24_not_null"] == (3, 1) and counts["2", "icao24_not_null"] == (1, 0)
+    assert counts["1", "latitude_range"] == (1, 1) and counts["2", "latitude_range"] == (1, 0)
+    assert len(counts) == 14
