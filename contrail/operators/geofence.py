@@ -55,8 +55,8 @@ def usable_zones(zones: DataFrame) -> DataFrame:
 
 
 def _cell(c: str) -> Column:
-    # NaN and NULL fall outside every finite range, so they get no cell and join nothing.
-    return F.when(F.col(c).between(-1.0e6, 1.0e6), F.floor(F.col(c) / ZONE_CELL_DEGREES))
+    # NaN and NULL get no cell and join nothing.
+    return F.when(~F.isnan(c), F.floor(F.col(c) / ZONE_CELL_DEGREES))
 
 
 def zones_containing(points: DataFrame, zones: DataFrame) -> DataFrame:
