@@ -13,13 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from contrail.operators.joins import bounded_broadcast
 from contrail.plans.lateness import newest_per_batch, watermarks
 from contrail.streaming.runner import read_folder, run_to_end, start, write_epoch
 
-# Ingest batches up to which their watermarks are broadcast (about 70 days of one poll a minute).
-MAX_BROADCAST_BATCHES = 100_000
-
 
 def with_watermark_of_batch(rows: DataFrame, batch: str, event_ts: str, checkpoint: str) -> DataFrame:
     """The streaming ``rows`` with the ``watermark`` (NULL for the first) of their ingest batch.
@@ -36,8 +32,9 @@ def with_watermark_of_batch(rows: DataFrame, batch: str, event_ts: str, checkpoi
     run_to_end(start(rows.select(batch, event_ts), f"{noted}/_checkpoint", foreach_batch=note))
     schema = StructType([StructField("batch", rows.schema[batch].dataType), StructField("newest", TimestampType())])
     newest = newest_per_batch(read_folder(spark, f"{noted}/newest", schema), "batch", "newest")
-    limits = watermarks(newest).withColumn("_noted", F.lit(True)).checkpoint()
-    limits = bounded_broadcast(limits.withColumnRenamed("batch", batch), MAX_BROADCAST_BATCHES)
+    # Stored once for all micro-batches of the run; Spark broadcasts it while the files are small.
+    watermarks(newest).withColumnRenamed("batch", batch).write.mode("overwrite").parquet(f"{noted}/watermarks")
+    limits = spark.read.parquet(f"{noted}/watermarks").withColumn("_noted", F.lit(True))
     unknown = F.raise_error(F.lit("an ingest batch landed while the job was starting; run the job again"))
     known = F.when(F.col("_noted"), F.col("watermark")).otherwise(unknown.cast("timestamp"))
     return rows.join(limits, batch, "left").withColumn("watermark", known).drop("_noted")
