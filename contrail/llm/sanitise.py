@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,14 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
+WORD = re.compile(r"[^\W\d_]+")
+# What separates words; \p{Nl} and \p{No} belong to WORD too.
+BETWEEN = r"[^\p{L}\p{Nl}\p{No}]+"
 DIGITS = re.compile(r"[0-9]")
 
-# Words on each side of an entity that count as occurring with it, and the characters searched for them.
+# Words on each side of an entity that make its context, and the characters searched for them.
 NEAR_WORDS, NEAR_CHARS = 5, 120
-# A term discloses an entity if it stands near it in so many different contexts, if this share of
+# A term discloses an entity if it occurs with it in so many different contexts, if this share of
 # the documents with the term have the entity, and if the term tells so many bits about it.
 CONTEXTS, SHARE, BITS = 3, 0.5, 4.0
 
@@ -62,48 +65,98 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def clues(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, str, int, int]]:
-    """(entity, context, term, start, end) of the words near each entity, outside all entities."""
-    found = []
+def folded(word: str) -> str:
+    """The word in lower case, as ``terms_of`` has it."""
+    return word.replace("İ", "i").lower().replace("ς", "σ")
+
+
+def terms_of(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    lower = F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))
+    return F.array_remove(F.array_distinct(F.split(lower, BETWEEN)), "")
+
+
+def words_outside(text: str, spans: list[tuple[int, int, int]]) -> list[re.Match]:
+    """The text's words that no span touches."""
+    inside = bytearray(len(text))
+    for start, _, stop in spans:
+        inside[start:stop] = b"\1" * (stop - start)
+    return [m for m in WORD.finditer(text) if 1 not in inside[m.start() : m.end()]]
+
+
+def clues(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[dict], list[dict], list[str]]:
+    """The entities of a text with their contexts, the terms that stand near them, and all its terms.
+
+    A near term counts once for every context it stands in, any other term once for the document.
+    """
+    words = words_outside(text, spans)
+    starts, near = [m.start() for m in words], {}
     for start, rank, stop in spans:
-        before = list(WORD.finditer(text, max(0, start - NEAR_CHARS), start))[-NEAR_WORDS:]
-        near = before + list(WORD.finditer(text, stop, stop + NEAR_CHARS))[:NEAR_WORDS]
-        near = [m for m in near if not any(a < m.end() and m.start() < b for a, _, b in spans)]
-        context = hashlib.blake2b(" ".join(m[0].lower() for m in near).encode(), digest_size=7).digest()
-        entity = f"{KINDS[rank]}:{text[start:stop].lower()}"
-        found += [(entity, int.from_bytes(context, "big"), m[0].lower(), m.start(), m.end()) for m in near]
-    return found
+        before, after = bisect_left(starts, start), bisect_left(starts, stop)
+        around = [m for m in words[max(0, before - NEAR_WORDS) : before] if m.start() >= start - NEAR_CHARS]
+        around += [m for m in words[after : after + NEAR_WORDS] if m.end() <= stop + NEAR_CHARS]
+        terms = [folded(m[0]) for m in around]
+        context = int.from_bytes(hashlib.blake2b(" ".join(terms).encode(), digest_size=7).digest(), "big")
+        near.setdefault(f"{KINDS[rank]}:{text[start:stop].lower()}", {})[context] = set(terms)
+    entities, beside = [], []
+    for entity, contexts in near.items():
+        told: set[str] = set()
+        for context, terms in sorted(contexts.items()):
+            beside += [{"entity": entity, "term": t, "context": context, "docs": int(t not in told)} for t in sorted(terms)]
+            told |= terms
+        entities.append({"entity": entity, "contexts": sorted(contexts), "near": sorted(told)})
+    return entities, beside, sorted({folded(m[0]) for m in words})
 
 
 def detect(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans, clues) of every document with a doc_id."""
+    """(entities, beside, terms) of every document with an entity, as ``clues`` finds them."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [t or "" for t in frame["text"]]
-            spans = [base_spans(t) for t in texts]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans, "clues": [clues(t, s) if s else [] for t, s in zip(texts, spans, strict=True)]})
+            yield pd.DataFrame([clues(t, s) for t in frame["text"] if t and (s := base_spans(t))], columns=["entities", "beside", "terms"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return rows.mapInPandas(run, f"doc_id long, spans array<{SPAN}>, clues array<struct<entity:string,context:long,term:string,start:int,stop:int>>")
+    entity, beside = "struct<entity:string,contexts:array<long>,near:array<string>>", "struct<entity:string,term:string,context:long,docs:int>"
+    return docs.select(F.col("text").cast("string")).mapInPandas(run, f"entities array<{entity}>, beside array<{beside}>, terms array<string>")
 
 
-def disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term): terms that reveal an entity, by how often they occur with and without it.
+def disclosing(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The terms that reveal an entity, by how many documents have them with and without it.
 
     The information is log2 of how much likelier the entity is in documents with the term than in
-    all documents, counted over the whole corpus.
+    all documents, counted over the whole corpus. Entities with too few contexts, or in so many
+    documents that no term can tell enough about them, are left out before terms are counted.
     """
-    together = near.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("docs"))
-    together = together.groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count("*").alias("contexts")).where(F.col("contexts") >= CONTEXTS)
-    having = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    with_term = docs.select(words.alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.count()
+    seen = found.select("terms", F.inline("entities"))
+    contexts = seen.select("entity", F.explode("contexts").alias("context")).distinct().groupBy("entity").count().where(F.col("count") >= CONTEXTS)
+    having = seen.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") * 2**BITS <= total)
+    having = having.join(contexts, "entity", "left_semi")
+    far = seen.join(having, "entity", "left_semi").select("entity", F.explode(F.array_except("terms", "near")).alias("term"), F.col("contexts")[0].alias("context"), F.lit(1).alias("docs"))
+    together = far.union(found.select(F.inline("beside")).join(having, "entity", "left_semi").select(far.columns))
+    together = together.groupBy("entity", "term", "context").agg(F.sum("docs").alias("docs"))
+    together = together.groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count("*").alias("contexts")).where(F.col("contexts") >= CONTEXTS)
+    with_term = docs.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     known = together.join(with_term, "term").join(having, "entity")
-    share = F.least(F.lit(1.0), F.col("both") / F.col("with_term"))
+    share = F.col("both") / F.col("with_term")
     bits = F.log2(share * total / F.col("with_entity"))
-    return known.where((share >= SHARE) & (bits >= BITS)).select("entity", "term")
+    return known.where((share >= SHARE) & (bits >= BITS)).select("term").distinct()
+
+
+def with_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with ``_terms``: which of their words disclose an entity, of this or another document."""
+    at = shared_scratch(spark, "personal")
+    detect(docs).write.parquet(f"{at}/found")
+    disclosing(docs, spark.read.parquet(f"{at}/found")).write.parquet(f"{at}/terms")
+    words = docs.select("doc_id", F.explode(terms_of(F.col("text"))).alias("term"))
+    held = words.join(spark.read.parquet(f"{at}/terms"), "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("_terms"))
+    held.write.parquet(f"{at}/held")
+    return docs.join(spark.read.parquet(f"{at}/held"), "doc_id", "left")
+
+
+def term_spans(text: str, spans: list[tuple[int, int, int]], terms: Iterable[str] | None) -> list[tuple[int, int, int]]:
+    """Every place of the terms in a text, outside the given spans."""
+    known = set() if terms is None else set(terms)
+    return [(m.start(), 4, m.end()) for m in words_outside(text, spans) if folded(m[0]) in known] if known else []
 
 
 def joined(spans: Column) -> Column:
@@ -113,19 +166,20 @@ def joined(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, base, spans): entities by their form, and these with the terms that disclose them.
+    """(doc_id, base, spans): entities by their form, and these with all places of disclosing terms.
 
     Null text counts as empty; rows without a doc_id are left out.
     """
-    at = shared_scratch(spark, "personal")
-    detect(docs).write.parquet(f"{at}/found")
-    found = spark.read.parquet(f"{at}/found")
-    near = found.where(F.size("clues") > 0).select("doc_id", F.inline("clues"))
-    disclosing(docs, near).write.parquet(f"{at}/terms")
-    told = near.join(spark.read.parquet(f"{at}/terms"), ["entity", "term"])
-    told = told.groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(4).alias("rank"), "stop")).alias("terms"))
-    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
-    return found.join(told, "doc_id", "left").select("doc_id", F.col("spans").alias("base"), every.alias("spans"))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = [t or "" for t in frame["text"]]
+            base = [base_spans(t) for t in texts]
+            spans = [sorted(s + term_spans(t, s, terms)) for t, s, terms in zip(texts, base, frame["_terms"], strict=True)]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "base": base, "spans": spans})
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return with_terms(spark, rows).select("doc_id", "text", "_terms").mapInPandas(run, f"doc_id long, base array<{SPAN}>, spans array<{SPAN}>")
 
 
 def span_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -152,19 +206,16 @@ def mask(text: str, spans: list) -> str:
 def sanitise(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing terms replaced by their kinds.
 
-    Only documents with a digit or an @ can hold any; the others pass through without a shuffle.
+    A disclosing term is replaced wherever it stands, also in documents without the entity.
     Columns stay as they are, ``n_chars`` follows the new text. Rows without a doc_id are left out.
     """
-    docs = docs.where("doc_id is not null")
-    may = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
-    spans = personal_data(spark, docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
 
     @F.pandas_udf("string")
-    def masked(text: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else mask(t, [tuple(x.values()) for x in s]) for t, s in zip(text, found, strict=True)])
+    def masked(text: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([t and mask(t, (s := base_spans(t)) + term_spans(t, s, held)) for t, held in zip(text, terms, strict=True)], dtype=object)
 
-    held = docs.where(may).join(spans, "doc_id", "left")
-    held = held.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked("text", "_spans")))
+    held = with_terms(spark, docs.where("doc_id is not null")).withColumn("_masked", masked("text", "_terms"))
     if "n_chars" in docs.columns:
-        held = held.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return docs.where(~may).unionByName(held.select(docs.columns))
+        same = F.col("_masked").eqNullSafe(F.col("text"))
+        held = held.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.length("_masked")).cast(docs.schema["n_chars"].dataType))
+    return held.withColumn("text", F.col("_masked")).select(docs.columns)

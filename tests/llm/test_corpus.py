@@ -165,6 +165,19 @@ def test_terms_that_disclose_an_entity_are_masked(spark):
     assert [got[k + 7].text for k in range(200)] == clean and got[207].text is None
 
 
+def test_disclosing_terms_are_masked_wherever_they_stand(spark):
+    rng = random.Random(6)
+    far = [f"Zanzibar {words(rng, 40)} me@mail.example.com {words(rng, 30)} zanzibar" for _ in range(6)]
+    alone = [f"{words(rng, 8)} ZANZIBAR {words(rng, 8)}", f"{words(rng, 8)} zanzibars"]
+    clean = [words(rng, 30) for _ in range(200)]
+    docs = documents(spark, far + alone + clean)
+    got = {r.doc_id: r.text for r in sanitise.sanitise(spark, docs).collect()}
+    assert [got[k + 1] for k in range(6)] == [re.sub("(?i)zanzibar", "[TERM]", t).replace("me@mail.example.com", "[EMAIL]") for t in far]
+    assert got[7] == alone[0].replace("ZANZIBAR", "[TERM]") and [got[k + 8] for k in range(201)] == [alone[1], *clean]
+    at = alone[0].index("ZANZIBAR")
+    assert {r.doc_id: r.spans for r in sanitise.span_report(spark, docs).collect()}[7] == f"term:{at}:{at + 8}"
+
+
 def test_packing_is_gapless_and_tight(spark, texts):
     texts = texts + [words(random.Random(k), 5 + 7 * k) for k in range(150)]
     rows = packing.pack(spark, documents(spark, texts), tokenizer_file(), 256).collect()
