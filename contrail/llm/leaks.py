@@ -1,13 +1,14 @@
-"""Benchmark items that occur in documents, found by embedded edit distance.
+"""Benchmark items that occur in documents, also with some words edited.
 
-Texts are sequences of words. The CGK embedding walks along a sequence and, at every step, stays or
-moves on by a random bit of the current word; sequences a few edits apart fall into step again, so
-their edit distance becomes a Hamming distance. A few sampled steps of a walk make a bucket key.
+Texts are sequences of words. An item that may have k edited words is cut into k + 1 parts, so at
+least one part stands unchanged in every passage that counts as a copy. The hashes of the parts find
+all such passages, and the exact edit distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,8 @@ from contrail.llm.batches import byte_slices, lower_case, mixed, range_hashes
 # Letters and digits make words; capital letters count as lower case.
 WORD_BYTE = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
-# Sampled steps of each repetition of the walk (the first word is always sampled). An item is indexed
-# from each of its words, so a leak is missed only if every repetition fails from all of them.
-SAMPLED = ((3, 7, 10, 14), (2, 6, 11, 13), (4, 5, 9, 15))
-# Shorter items (in words) are too common as phrases to tell a leak.
-MIN_WORDS = 8
+# Words of a part that its key is made of, at most.
+KEY_WORDS = 8
 # Items that one pass over the documents searches for.
 ITEMS_PER_PASS = 20_000
 
@@ -39,53 +37,81 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return range_hashes(lower_case(data), starts, ends), np.searchsorted(starts, offsets)
 
 
-def keys(words: np.ndarray, at: np.ndarray, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys of the walks that begin at the words ``at``, and where each walk ends."""
-    bits, i, key, last = mixed(words + np.uint64(repeat + 1)), at, words[at], len(words) - 1
-    for step in range(1, SAMPLED[repeat][-1] + 1):
-        i = np.minimum(i + (bits[i] >> np.uint64(step) & np.uint64(1)).astype(np.int64), last)
-        if step in SAMPLED[repeat]:
-            key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + words[i])
-    return key, i
+def extended(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The keys of word sequences that are one word longer."""
+    return mixed(key * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 class ItemIndex:
-    """Benchmark items by the bucket keys of all walks within them."""
+    """Benchmark items by the keys of their parts."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], similarity: float):
         self.ids, parts = ids, [words_of(d, o) for _, _, d, o in byte_slices(pa.array(texts, pa.string()))]
         self.items = [w[a:b] for w, o in parts for a, b in zip(o, o[1:], strict=False)]
         self.sizes = np.array([len(w) for w in self.items], np.int64)
+        self.allowed = ((1 - similarity) * self.sizes + 1e-9).astype(np.int64)
         words = np.concatenate([np.zeros(0, np.uint64), *self.items])
-        owner = np.repeat(np.arange(len(ids)), self.sizes)
-        first = np.cumsum(self.sizes) - self.sizes
-        long = np.flatnonzero(self.sizes[owner] >= MIN_WORDS)
         self.known = np.zeros(1 << 20, bool)
         self.known[words >> np.uint64(44)] = True
-        self.tables = []
-        for repeat in range(len(SAMPLED)):
-            key, end = keys(words, long, repeat) if len(long) else (words[:0], long)
-            within = np.flatnonzero(end < (first + self.sizes)[owner[long]])
-            order = within[np.argsort(key[within], kind="stable")]
-            present = np.zeros(1 << 20, bool)
-            present[key[order] >> np.uint64(44)] = True
-            self.tables.append((key[order], owner[long][order], (long - first[owner[long]])[order], present))
-
-    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (first word of the window, item) that share a bucket; a window may begin before 0."""
+        owner = np.repeat(np.arange(len(ids)), self.sizes)
+        self.shift = np.uint64(64 - max(16, (8 * len(words)).bit_length()))
+        self.members = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.members[self._member(words, owner)] = True
+        first, places = np.cumsum(self.sizes) - self.sizes, {}
+        for k, (size, edits) in enumerate(zip(self.sizes.tolist(), self.allowed.tolist(), strict=True)):
+            cuts = [j * size // (edits + 1) for j in range(edits + 2)]
+            for a, b in pairwise(cuts):
+                if a < b:
+                    places.setdefault(min(b - a, KEY_WORDS), []).append((k, a))
+        self.tables = {}
+        for length, rows in places.items():
+            item, offset = np.array(rows, np.int64).T
+            at, key = first[item] + offset, np.zeros(len(rows), np.uint64)
+            for k in range(length):
+                key = extended(key, words[at + k])
+            order, present = np.argsort(key, kind="stable"), np.zeros(1 << 20, bool)
+            present[key >> np.uint64(44)] = True
+            self.tables[length] = key[order], item[order], offset[order], present
+
+    def _member(self, words: np.ndarray, item: np.ndarray) -> np.ndarray:
+        return mixed(words + (item.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def candidates(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(first word of the window, item, text) of all places that share a part with an item; a window may begin before its text."""
         known = self.known[words >> np.uint64(44)]
-        at, found = np.flatnonzero(known[:-1] & known[1:]), [np.zeros((0, 2), np.int64)]
-        for repeat, (table, owner, offset, present) in enumerate(self.tables):
-            if not len(at) or not len(table):
+        at = np.arange(len(words))
+        key = np.zeros(len(words), np.uint64)
+        for length in range(1, max(self.tables, default=0) + 1):
+            fits = at + length <= len(words)
+            fits[fits] = known[at[fits] + length - 1]
+            at, key = at[fits], key[fits]
+            key = extended(key, words[at + length - 1])
+            if length not in self.tables:
                 continue
-            key, _ = keys(words, at, repeat)
+            table, owner, offset, present = self.tables[length]
             hit = np.flatnonzero(present[key >> np.uint64(44)])
             low, high = (np.searchsorted(table, key[hit], side) for side in ("left", "right"))
-            n = high - low
-            row = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            found.append(np.stack([np.repeat(at[hit], n) - offset[row], owner[row]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pairs[:, 0], pairs[:, 1]
+            text = np.searchsorted(ends, at[hit], "right") - 1
+            n = np.where(at[hit] + length <= ends[text + 1], high - low, 0)
+            sums = np.concatenate([[0], np.cumsum(n)])
+            for lo in range(0, int(sums[-1]), 1 << 16):
+                pair = np.arange(lo, min(lo + (1 << 16), int(sums[-1])))
+                of = np.searchsorted(sums, pair, "right") - 1
+                row = low[of] + pair - sums[of]
+                yield at[hit[of]] - offset[row], owner[row], text[of]
+
+    def likely(self, words: np.ndarray, start: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether the window has as many words of the item as a copy needs."""
+        count, size, slack = np.zeros(len(start), np.int64), self.sizes[item], self.allowed[item]
+        order = np.argsort(-(size + 2 * slack), kind="stable")
+        start, item, width = (start - slack)[order], item[order], (size + 2 * slack)[order]
+        for k in range(int(width[0]) if len(width) else 0):
+            n = int(np.searchsorted(-width, -k, "left"))
+            at = start[:n] + k
+            count[:n] += self.members[self._member(words[np.clip(at, 0, len(words) - 1)], item[:n])]
+        out = np.empty(len(order), bool)
+        out[order] = count >= (size - slack)[order]
+        return out
 
     def distances(self, words: np.ndarray, start: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, slack: np.ndarray) -> np.ndarray:
         """Least number of word edits between each item and any part of its window, given ``slack`` more words on each side."""
@@ -96,9 +122,10 @@ class ItemIndex:
         window = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
         row, steps = np.zeros((len(start), len(columns) + 1), np.int32), np.arange(len(columns) + 1, dtype=np.int32)
         best = size.copy()
-        padded = np.zeros((len(self.items), int(size.max())), np.uint64)
-        for k in np.unique(item):
-            padded[k, : self.sizes[k]] = self.items[k]
+        used, item = np.unique(item, return_inverse=True)
+        padded = np.zeros((len(used), int(size.max())), np.uint64)
+        for k, of in enumerate(used):
+            padded[k, : self.sizes[of]] = self.items[of]
         for n in range(padded.shape[1]):
             differs = (window != padded[item, n][:, None]) | ~inside
             new = np.minimum(row[:, :-1] + differs, row[:, 1:] + 1)
@@ -113,7 +140,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, simil
 
     An item is found if some passage of the document turns into it by edits of at most
     ``1 - similarity`` of its words. Every passage of every document is compared with all items;
-    large benchmarks take several passes of a bounded number of items. Null or short items and null
+    large benchmarks take several passes of a bounded number of items. Items without a word and null
     texts match nothing; rows without a doc_id are left out.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
@@ -122,30 +149,34 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, simil
     found = None
     for k in range(passes):
         part = sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).distinct().collect()))
-        one = _search(rows, ItemIndex([i for i, _ in part], [t for _, t in part]), similarity)
+        one = _search(rows, ItemIndex([i for i, _ in part], [t for _, t in part], similarity))
         found = one if found is None else found.union(one)
     return found.groupBy("doc_id", "item_id").agg(F.min_by(F.struct("edits", "similarity"), "edits").alias("m")).select("doc_id", "item_id", "m.*")
 
 
-def _search(rows: DataFrame, index: ItemIndex, similarity: float) -> DataFrame:
+def _search(rows: DataFrame, index: ItemIndex) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for lo, _, data, offsets in byte_slices(batch.column(1)):
                 words, ends = words_of(data, offsets)
-                if len(words) < 2:
-                    continue
-                start, item = index.candidates(words)
-                # a walk that begins in a text belongs to it, even if its window would begin before
-                doc = np.clip(np.searchsorted(ends, start + index.sizes[item] // 2, "right") - 1, 0, len(ends) - 2)
-                allowed = ((1 - similarity) * index.sizes[item] + 1e-9).astype(np.int64)
-                edits = np.zeros(len(start), np.int64)
+                found = [np.zeros((0, 3), np.int64)]
+                for start, item, text in index.candidates(words, ends):
+                    keep = index.likely(words, start, item)
+                    found.append(np.unique(np.stack([item[keep], text[keep], start[keep]], axis=1), axis=0))
+                item, text, start = np.unique(np.concatenate(found), axis=0).T
+                order = np.argsort(index.sizes[item], kind="stable")
+                item, text, start = item[order], text[order], start[order]
+                edits, allowed = np.zeros(len(start), np.int64), index.allowed[item]
                 for k in range(0, len(start), 512):
                     s = slice(k, k + 512)
-                    edits[s] = index.distances(words, start[s], item[s], ends[doc[s]], ends[doc[s] + 1], allowed[s])
-                keep = np.flatnonzero(edits <= allowed)
+                    edits[s] = index.distances(words, start[s], item[s], ends[text[s]], ends[text[s] + 1], allowed[s])
+                best = np.lexsort((edits, item, text))
+                best = best[edits[best] <= allowed[best]]
+                pairs = np.stack([text[best], item[best]], axis=1)
+                keep = best[np.unique(pairs, axis=0, return_index=True)[1]]
                 share = 1 - edits[keep] / index.sizes[item[keep]]
-                columns = [ids[lo + doc[keep]], np.array(index.ids, np.int64)[item[keep]], edits[keep], share]
+                columns = [ids[lo + text[keep]], np.array(index.ids, np.int64)[item[keep]], edits[keep], share]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "item_id", "edits", "similarity"])
 
     return rows.mapInArrow(run, "doc_id long, item_id long, edits long, similarity double")

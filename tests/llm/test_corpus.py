@@ -127,6 +127,22 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     assert got == {(1, 0): 0, (2, 1): 0, (3, 2): 3}
 
 
+def test_no_leak_is_missed_at_the_full_edit_allowance(spark):
+    rng = random.Random(12)
+    items, texts = [], []
+    for n in [*range(1, 21)] * 15:
+        items.append(" ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(n)))
+        edited = items[-1].split()
+        for _ in range(n // 5):
+            k = rng.randrange(len(edited))
+            edited[k : k + 1] = rng.choice([[], ["other"], [edited[k], "other"]])
+        texts.append(f"{words(rng, 20)} {' '.join(edited)} {words(rng, 20)}")
+    bench = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.edits for r in leaks.find_leaks(spark, documents(spark, texts), bench).collect()}
+    assert set(got) == {(k, k) for k in range(1, len(items) + 1)}
+    assert all(edits <= len(items[k - 1].split()) // 5 for (k, _), edits in got.items())
+
+
 def test_main_text_of_unclosed_and_empty_pages(spark):
     page = '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>Head &amp; tail</h1><p><b>One\n two<br><p>Three<div class="comments"><p>Me too</div></article><footer>F'
     rows = [(k, "u", page) for k in range(20)] + [(20, None, None), (21, "u", ""), (22, "u", "<nav>only</nav>")]
