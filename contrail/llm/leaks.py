@@ -26,12 +26,30 @@ KEY_WORDS = 8
 ITEMS_PER_PASS = 20_000
 
 
+def unspaced(data: np.ndarray, inside: np.ndarray, cut: np.ndarray) -> None:
+    """Cut scripts that are written without spaces into characters, and take their punctuation out of ``inside``."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return
+    lead, second, third = (data[at + k].astype(np.int64) for k in range(3))
+    code = np.where(lead < 0xF0, (lead & 15) << 12 | (second & 63) << 6 | third & 63, (lead & 7) << 18 | (second & 63) << 12 | (third & 63) << 6)
+    between = lambda *ranges: np.logical_or.reduce([(code >= a) & (code <= b) for a, b in ranges])
+    # Thai and Lao, Burmese, Khmer, kana, Chinese characters
+    alone = between((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+    cut[at[alone]] = True
+    cut[at[alone] + np.where(lead[alone] < 0xF0, 3, 4)] = True
+    marks = at[between((0x2010, 0x2027), (0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF5B, 0xFF65))]
+    for k in range(3):
+        inside[marks + k] = False
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and each text's offsets in them."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = WORD_BYTE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    unspaced(data, inside[1:-1], cut)
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
     return range_hashes(lower_case(data), starts, ends), np.searchsorted(starts, offsets)

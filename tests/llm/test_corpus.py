@@ -143,6 +143,14 @@ def test_no_leak_is_missed_at_the_full_edit_allowance(spark):
     assert all(edits <= len(items[k - 1].split()) // 5 for (k, _), edits in got.items())
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Hamlet?", "法国的首都是哪里？", "日本で一番高い山は何ですか", "เมืองหลวงของไทยคืออะไร"]
+    texts = [f"{a}{t}{b}" for t, (a, b) in zip(items, [("So: ", " Me."), ("请问，", "谢谢。"), ("では", "。"), ("ถาม", "ครับ")], strict=True)] + ["who wrote it", "法国", "Hamlet"]
+    bench = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in leaks.find_leaks(spark, documents(spark, texts), bench).collect()}
+    assert got == {(k, k, 0) for k in range(1, 5)}
+
+
 def test_main_text_of_unclosed_and_empty_pages(spark):
     page = '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>Head &amp; tail</h1><p><b>One\n two<br><p>Three<div class="comments"><p>Me too</div></article><footer>F'
     rows = [(k, "u", page) for k in range(20)] + [(20, None, None), (21, "u", ""), (22, "u", "<nav>only</nav>")]
