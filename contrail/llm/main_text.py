@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 SILENT = frozenset("head title script style noscript template textarea select button iframe svg object".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
@@ -52,7 +54,14 @@ class Page(HTMLParser):
             self.links -= tag == "a"
             self.fresh |= tag not in INLINE
 
+    def _end_head(self) -> None:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k][0] == "head":
+                self._end(k)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag in ENDS_PARAGRAPH:
             for k in range(len(self.open) - 1, 0, -1):
                 if self.open[k][0] == "p":
@@ -82,6 +91,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if self.silent:
             return
         node = self.open[-1][1]
