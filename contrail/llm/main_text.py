@@ -121,9 +121,11 @@ class Page(HTMLParser):
 
     def labels(self) -> list[bool] | None:
         """Which elements are content, by landmarks; None for a page without any."""
-        if not CONTENT_TAGS.intersection(self.tags):
-            return None
-        found = [False]
+        return self.outside_others(False) if CONTENT_TAGS.intersection(self.tags) else None
+
+    def outside_others(self, root: bool) -> list[bool]:
+        """Which elements are content by tags and names alone, if the page itself is (or isn't)."""
+        found = [root]
         for tag, names, parent in list(zip(self.tags, self.names, self.parents, strict=True))[1:]:
             other = tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names)
             found.append(not other and (tag in CONTENT_TAGS or found[parent]))
@@ -153,8 +155,11 @@ class TreeModel:
         """Whether each element is likelier content than not, given the whole tree.
 
         Messages go from the leaves to the root and back; each is the log-odds that one side's
-        elements tell about the element on the other.
+        elements tell about the element on the other. A model that has seen no labelled page takes
+        all but navigation, footers and other parts that are named as such.
         """
+        if not self.weights:
+            return page.outside_others(True)
         weights, parents, chances = self.weights, page.parents, [self.under[part] for part in page.parts()]
         odds = [sum(weights.get(f, 0.0) for f in shown) for shown in page.features()]
         up = [0.0] * len(odds)
@@ -177,10 +182,24 @@ class TreeModel:
 
 
 def train(pages: DataFrame) -> TreeModel:
-    """Fit on about SAMPLE pages, chosen by a hash of their ids."""
-    share = SAMPLE / max(SAMPLE, pages.count())
-    chosen = pages.where((F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < share * (1 << 20)) & F.col("html").isNotNull())
-    return TreeModel([Page(r[0]) for r in chosen.select("html").collect()])
+    """Fit on about SAMPLE pages with landmarks, chosen from all such pages by a hash of id and text.
+
+    A tag's name may also stand in a comment or script; while such pages leave the sample short,
+    a larger share is read.
+    """
+
+    def labelled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[[Page(h).labels() is not None for h in frame["html"]]]
+
+    marked = pages.select("page_id", F.col("html").cast("string").alias("html")).where(F.col("html").rlike(f"(?i)<({'|'.join(sorted(CONTENT_TAGS))})[\\s/>]"))
+    share = SAMPLE / max(SAMPLE, marked.count())
+    while True:
+        chosen = marked.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(1 << 30)) < share * (1 << 30)).select("html")
+        rows = chosen.mapInPandas(labelled, "html string").limit(2 * SAMPLE).collect()
+        if share >= 1 or len(rows) >= SAMPLE // 2:
+            return TreeModel([Page(r[0]) for r in rows])
+        share = min(1.0, 8 * share)
 
 
 def extract(pages: DataFrame, model: TreeModel | None = None) -> DataFrame:
