@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.batches import byte_slices, mixed, powers
+from contrail.llm.batches import byte_slices
+from contrail.sources.tables import shared_scratch
 
-# Longest context of the models, and the size of their count table. The table's size is fixed, so
-# what is sent to the executors doesn't grow with the corpus; contexts that share a slot share counts.
-ORDER, SLOTS = 5, 1 << 18
+# Longest context of the models, and about how many URLs are scored together.
+ORDER, BLOCK = 5, 512
 SMOOTHING = 2.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,80 +35,99 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Count-table slots of each character after its last 0 to ORDER characters: rows by order.
+def keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Keys of each character after its last 0 to ORDER characters: rows by order.
 
-    Row k holds the slot of (context of k characters, character), row ORDER + 1 + k that of the
-    context alone. A context ends at its URL's start.
+    Row k holds the key of (context of k characters, character), row ORDER + 1 + k that of the
+    context alone. A context ends at its URL's start. Keys hold all their characters (no UTF-8 byte
+    is above 0xF4), so different contexts never share one.
     """
-    n, codes = len(data), data.astype(np.uint64) + np.uint64(1)
-    start = np.repeat(offsets[:-1], np.diff(offsets))
-    into, out, context = np.arange(n) - start, np.zeros((2 * ORDER + 2, n), np.int64), np.zeros(n, np.uint64)
+    n, codes = len(data), data.astype(np.int64) + 1
+    into, out, context = np.arange(n) - np.repeat(offsets[:-1], np.diff(offsets)), np.zeros((2 * ORDER + 2, n), np.int64), np.zeros(n, np.int64)
     for k in range(ORDER + 1):
         if k:
-            earlier = np.zeros(n, np.uint64)
-            earlier[k:] = codes[:-k] if n > k else codes[:0]
-            context = context + np.where(into >= k, earlier, np.uint64(0)) * powers(0x100000001B3, k + 1)[k]
-        salt = np.uint64(k << 40)
-        out[k] = mixed(context * np.uint64(0x9E3779B97F4A7C15) + codes + salt) % np.uint64(SLOTS)
-        out[ORDER + 1 + k] = mixed(context * np.uint64(0x9E3779B97F4A7C15) + salt) % np.uint64(SLOTS)
+            earlier = np.zeros(n, np.int64)
+            earlier[k:] = codes[: max(0, n - k)]
+            context |= np.where(into >= k, earlier, 0) << 8 * k
+        out[ORDER + 1 + k] = context | k << 8 * (ORDER + 1)
+        out[k] = out[ORDER + 1 + k] | codes
     return out
 
 
-def likelihood_ratio(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def likelihood_ratio(known: np.ndarray, counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mean log-likelihood per character as an accepted URL less that as a rejected one.
 
-    Each order is smoothed towards the next shorter one, so rare contexts count for little.
+    ``counts`` has a row for accepted and one for rejected URLs, by the sorted keys ``known``. Each
+    order is smoothed towards the next shorter one, so rare contexts count for little.
     """
-    at, score = slots(data, offsets), np.zeros(len(data))
-    for counts, sign in zip(table, (1, -1), strict=True):
-        p = np.full(len(data), 1 / 256)
+    wanted, score = keys(data, offsets), np.zeros(len(data))
+    at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
+    there = known[at] == wanted if len(known) else np.zeros(wanted.shape, bool)
+    for side, sign in zip(counts, (1, -1), strict=True):
+        n, p = np.where(there, side[at], 0) if len(known) else np.zeros(wanted.shape), np.full(len(data), 1 / 256)
         for k in range(ORDER + 1):
-            p = (counts[at[k]] + SMOOTHING * p) / (np.maximum(counts[at[ORDER + 1 + k]], counts[at[k]]) + SMOOTHING)
+            p = (n[k] + SMOOTHING * p) / (n[ORDER + 1 + k] + SMOOTHING)
         score += sign * np.log(p)
     sums = np.concatenate([[0.0], np.cumsum(score)])
     return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
 
 
-def count_table(labelled: DataFrame) -> np.ndarray:
-    """Counts of all labelled URLs (``url``, ``accepted``), summed in tasks before they are shuffled."""
+def context_counts(labelled: DataFrame) -> DataFrame:
+    """(key, accepted, rejected): how often each key occurs in labelled URLs (``url``, ``accepted``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * SLOTS, np.int64)
         for batch in batches:
             accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for lo, hi, data, offsets in byte_slices(batch.column(0)):
-                side = np.repeat(np.where(accepted[lo:hi], 0, SLOTS), np.diff(offsets))
-                table += np.bincount((slots(data, offsets) + side).ravel(), minlength=2 * SLOTS)
-        at = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["slot", "n"])
+            for lo, hi, data, offsets in byte_slices(batch.column(0), rows=1 << 14):
+                good = np.tile(np.repeat(accepted[lo:hi], np.diff(offsets)), 2 * ORDER + 2)
+                key, at = np.unique(keys(data, offsets).ravel(), return_inverse=True)
+                sides = [np.bincount(at[good == side], minlength=len(key)).astype(np.int64) for side in (True, False)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, *sides)], ["key", "accepted", "rejected"])
 
-    summed = labelled.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(2 * SLOTS)
-    table[summed["slot"].to_numpy(np.int64)] = summed["n"]
-    return table.reshape(2, SLOTS)
+    counted = labelled.mapInArrow(run, "key long, accepted long, rejected long")
+    return counted.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
-def with_ratio(urls: DataFrame, table: np.ndarray) -> DataFrame:
-    """The rows with ``ratio``, the length-normalised log-likelihood difference of column ``url``."""
+def with_ratio(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows with ``ratio``, the length-normalised log-likelihood difference of column ``url``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [likelihood_ratio(table, d, o) for _, _, d, o in byte_slices(batch.column(batch.schema.get_field_index("url")))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *found]))], [*batch.schema.names, "ratio"])
+    URLs are dealt into blocks; each block's distinct keys are joined with the counts.
+    """
+    blocks = max(1, urls.count() // BLOCK)
+    urls = urls.withColumn("_block", F.pmod(F.xxhash64("page_id", "url"), F.lit(blocks)))
+
+    def wanted(block: pa.Table) -> pa.Table:
+        found = [np.unique(keys(d, o)) for _, _, d, o in byte_slices(block["url"].combine_chunks())]
+        key = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
+        return pa.table({"_block": np.full(len(key), block["_block"][0].as_py(), np.int64), "key": key})
 
-    return urls.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema) + ", ratio double")
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        known, sides = np.zeros(0, np.int64), np.zeros((2, 0))
+        if found.num_rows:
+            order = np.argsort(key := found["key"].to_numpy())
+            known, sides = key[order], np.stack([found[c].to_numpy()[order] for c in ("accepted", "rejected")])
+        ratio = [likelihood_ratio(known, sides, d, o) for _, _, d, o in byte_slices(block["url"].combine_chunks())] if block.num_rows else []
+        return block.append_column("ratio", pa.array(np.concatenate([np.zeros(0), *ratio])))
 
+    found = urls.select("_block", "url").groupBy("_block").applyInArrow(wanted, "_block long, key long").join(counts, "key")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
+    return urls.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(scored, f"{fields}, ratio double").drop("_block")
 
-def calibrate(labelled: DataFrame, table: np.ndarray) -> float:
-    """The ratio below which a URL is blocked: the cut with the least mean error over both labels."""
-    bins = with_ratio(labelled, table).groupBy(F.greatest(F.lit(-200), F.least(F.lit(200), F.round(F.col("ratio") * 50).cast("int"))).alias("bin"))
+
+def calibrate(labelled: DataFrame) -> float:
+    """The ratio below which a URL is blocked: the cut with the least mean error over both labels.
+
+    A cut lies midway between the ratios on its two sides, as all cuts between them err alike.
+    """
+    bins = labelled.groupBy(F.greatest(F.lit(-200), F.least(F.lit(200), F.round(F.col("ratio") * 50).cast("int"))).alias("bin"))
     rows = np.array(sorted(map(tuple, bins.agg(F.sum(F.col("accepted").cast("int")), F.sum((~F.col("accepted")).cast("int"))).collect())), float).reshape(-1, 3)
     if not len(rows) or not rows[:, 1].sum() or not rows[:, 2].sum():
         return -np.inf
     lost = np.concatenate([[0], np.cumsum(rows[:, 1])]) / rows[:, 1].sum()
     passed = 1 - np.concatenate([[0], np.cumsum(rows[:, 2])]) / rows[:, 2].sum()
-    return float((np.append(rows[:, 0], rows[-1, 0] + 1)[(lost + passed).argmin()] - 0.5) / 50)
+    at = rows[:, 0]
+    cuts = np.concatenate([[at[0] - 0.5], (at[:-1] + at[1:]) / 2, [at[-1] + 0.5]])
+    return float(cuts[(lost + passed).argmin()] / 50)
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -123,9 +142,11 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     pages = pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", "url", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
-    labelled = pages.where("rule is not null").select("url", allowed.alias("accepted"))
-    tenth = F.pmod(F.xxhash64("url"), F.lit(10)) == 0
-    table = count_table(labelled.where(~tenth))
-    threshold = calibrate(labelled.where(tenth), table)
-    verdict = F.when(F.col("rule").isNull(), F.col("ratio") >= threshold).otherwise(allowed)
-    return with_ratio(pages, table).select("page_id", "host", "path", "rule", F.when(verdict, "allow").otherwise("block").alias("verdict"), "ratio")
+    pages = pages.withColumn("accepted", allowed)
+    labelled, tenth = F.col("rule").isNotNull(), F.pmod(F.xxhash64("url"), F.lit(10)) == 0
+    at = shared_scratch(pages.sparkSession, "urls")
+    with_ratio(pages, context_counts(pages.where(labelled & ~tenth).select("url", "accepted"))).write.parquet(at)
+    rated = pages.sparkSession.read.parquet(at)
+    threshold = calibrate(rated.where(labelled & tenth))
+    verdict = F.when(F.col("rule").isNull(), F.col("ratio") >= threshold).otherwise(F.col("accepted"))
+    return rated.select("page_id", "host", "path", "rule", F.when(verdict, "allow").otherwise("block").alias("verdict"), "ratio")
