@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.batches import byte_slices, lower_case
@@ -115,14 +115,19 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame) -> LanguageModel | None:
-    """Fit on about SAMPLE documents of each language, chosen by a hash of their ids; None without labels."""
+    """Fit on about SAMPLE documents of each language, chosen by a hash of id and text; None without labels.
+
+    However many rows share id and text, at most 2 * SAMPLE of a language are taken.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.element_at(F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1.0, SAMPLE / n)))), F.col("lang"))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = sorted(map(tuple, chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS)).collect()))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    chosen = known.where(place < share * (1 << 30)).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), place.alias("place"))
+    chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).where(F.col("n") <= 2 * SAMPLE)
+    rows = sorted(map(tuple, chosen.select("lang", "text").collect()))
     x = np.vstack([features(d, o) for _, _, d, o in byte_slices(pa.array([t for _, t in rows], pa.string()))]) if rows else None
     return LanguageModel(x, [v for v, _ in rows]) if rows else None
 
