@@ -8,6 +8,7 @@ without a doc_id can't be told apart and leave in the first stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import languages, leaks, packing, sanitise, simhash
 from contrail.llm.queries import SEQUENCE_TOKENS, table, tokenizer_file
@@ -15,9 +16,15 @@ from contrail.sources.tables import shared_scratch
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; those without a letter go.
+
+    Without any labelled document no language can be learned, and all with a letter stay.
+    """
     docs = docs.where("doc_id is not null")
-    found = languages.identify(docs, languages.train(docs))
+    model = languages.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model)
     return found.where("lang_pred <> 'und'").select(docs.columns)
 
 

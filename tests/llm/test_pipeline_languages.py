@@ -1,0 +1,9 @@
+"""The pipeline's language stage on documents without labels."""
+
+import corpus_pipeline
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "Some text", None), (2, "12 !", None), (3, None, None), (4, "Ж", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
