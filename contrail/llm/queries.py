@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import languages, leaks, main_text, packing, parsing, repeats, sanitise, simhash, token_files, url_filter
+from contrail.llm import (
+    byte_pairs,
+    fill_middle,
+    languages,
+    leaks,
+    main_text,
+    packing,
+    parsing,
+    ranked,
+    repeats,
+    sanitise,
+    simhash,
+    token_files,
+    url_filter,
+)
 
 SEQUENCE_TOKENS = 4096
 
@@ -31,6 +45,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_ranks_file() -> str:
+    """The ranked byte strings that byte-level ids are for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict."""
     return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
@@ -81,3 +100,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     return main_text.extract(table(spark, folder, "pages"))
+
+
+def matches_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked.best_matches(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)
+
+
+def byte_level_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with checksums of its ids and of the text decoded from them."""
+    encoded = byte_pairs.encode(table(spark, folder, "documents"), byte_ranks_file())
+    ids = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    text = F.sha2(byte_pairs.decoded(F.col("ids"), byte_ranks_file()), 256)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), text.alias("decoded_sha256"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's cuts and form for fill-in-the-middle training, with checksums of the output and of the text restored from it."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
