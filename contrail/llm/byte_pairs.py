@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -130,6 +131,15 @@ class BytePairs:
             at = after[at]
         return ids
 
+    def _merged(self, piece: bytes) -> bytes:
+        """The ids of ``merge`` as 32-bit integers, remembered."""
+        ids = self.merged.get(piece)
+        if ids is None:
+            if len(self.merged) >= REMEMBERED:
+                self.merged.clear()
+            ids = self.merged[piece] = array("i", self.merge(piece)).tobytes()
+        return ids
+
     def sections(self, text: str) -> Iterator[str]:
         """A text in runs of bounded length, cut where a piece ends in any case; a longer piece stays whole."""
         at = 0
@@ -147,21 +157,13 @@ class BytePairs:
         different = coded.dictionary.cast(pa.large_binary())
         found = self.hash.find(_hashes(different))
         hit = pc.equal(self.tokens.take(pa.array(found)), different).to_numpy(zero_copy_only=False)
-        ids = [None] * len(found)
-        for k in np.flatnonzero(~hit).tolist():
-            piece = different[k].as_py()
-            if piece not in self.merged:
-                if len(self.merged) >= REMEMBERED:
-                    self.merged.clear()
-                self.merged[piece] = np.array(self.merge(piece), np.int32)
-            ids[k] = self.merged[piece]
-        sizes = np.array([1 if x is None else len(x) for x in ids], np.int64)
+        sizes = np.ones(len(found), np.int64)
+        merged = [self._merged(piece) for piece in different.filter(pa.array(~hit)).to_pylist()]
+        sizes[~hit] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
         starts = np.cumsum(sizes) - sizes
         table = np.zeros(int(sizes.sum()), np.int32)
         table[starts[hit]] = self.token_ids[found[hit]]
-        missed = [x for x in ids if x is not None]
-        if missed:
-            table[np.repeat(~hit, sizes)] = np.concatenate(missed)
+        table[np.repeat(~hit, sizes)] = np.frombuffer(b"".join(merged), np.int32)
         codes = coded.indices.to_numpy()
         counts = sizes[codes]
         ends = np.cumsum(counts)
@@ -191,7 +193,10 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> bytes:
         """The bytes that ids stand for; an id outside the vocabulary is an error."""
-        return b"".join(self.by_id.take(ids).to_pylist())
+        found = self.by_id.take(ids)
+        _, offsets, data = found.buffers()
+        ends = np.frombuffer(offsets, np.int64)[found.offset : found.offset + len(found) + 1]
+        return data.slice(ends[0], ends[-1] - ends[0]).to_pybytes() if len(found) else b""
 
 
 @cache
