@@ -1,8 +1,10 @@
 """Key merges into stored tables: silver by (icao24, time_position), current flights by aircraft.
 
 Parquet cannot overwrite a table that the same plan is reading, and replacing a folder is not
-atomic. The merged rows are therefore first written to a folder next to the table and emptied from
-there only when the table holds them. A merge that was cut off is finished at the start of the next.
+atomic. Each merge therefore first writes its rows to a folder of its own next to the table, named
+after the state of the table that it was made for. A merge that was cut off is finished at the start
+of the next, unless the table has been written since; then its rows are out of date and stay unused.
+A merge whose table changes under it fails with ``MergeConflict`` and can be run again.
 
 Silver grows with the feed, so it is partitioned by event date and a merge rewrites only the
 dates its source rows fall on (dynamic partition overwrite); everything else is left untouched.
@@ -12,6 +14,7 @@ Current flights holds one row per aircraft and is replaced whole.
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from contrail.plans.gold import merge_current_flights
 from contrail.plans.silver import silver_from_raw
 from contrail.schemas import SILVER_COLUMNS
 from contrail.session import get_session
-from contrail.sources.tables import Catalog, is_complete
+from contrail.sources.tables import Catalog, is_complete, remove_own, subfolders, written_at
 
 EVENT_DATE = "event_date"
 
@@ -34,31 +37,51 @@ SILVER_TABLE = "silver.clean_states"
 CURRENT_TABLE = "gold.current_flights"
 
 
+class MergeConflict(RuntimeError):
+    """Another job has written the table while rows were being merged into it."""
+
+
 def _staging(catalog: Catalog, name: str) -> str:
     parent, table = catalog.location(name).rstrip("/").rsplit("/", 1)
     return f"{parent}/_{table}_merging"
 
 
-def finish_merge(catalog: Catalog, name: str, partition_by: list[str] | None = None) -> int:
-    """Put completely staged rows in place of the table's (or of the partitions they fall in)."""
-    staging = _staging(catalog, name)
-    if not is_complete(catalog.spark, staging):
-        return 0
-    staged = catalog.spark.read.parquet(staging)
-    if staged.isEmpty():
-        return 0
-    if partition_by:
-        written = catalog.replace_partitions(staged, name, partition_by)
-    else:
-        written = catalog.overwrite(staged, name)
-    catalog.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
-    return written
+def table_state(catalog: Catalog, name: str) -> int:
+    """Changes with every finished write to the table; 0 while it is missing or incomplete."""
+    return written_at(catalog.spark, catalog.location(name)) or 0
+
+
+def _expect_state(catalog: Catalog, name: str, state: int) -> None:
+    if table_state(catalog, name) != state:
+        raise MergeConflict(f"{name} was written during a merge; run the merge again")
 
 
-def replace_with(catalog: Catalog, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-    """Replace table ``name`` (or the partitions ``df`` holds rows for) even when ``df`` reads it."""
-    df.write.mode("overwrite").parquet(_staging(catalog, name))
-    return finish_merge(catalog, name, partition_by)
+def _put_in_place(catalog: Catalog, name: str, staged: str, partition_by: list[str] | None) -> int:
+    rows = catalog.spark.read.parquet(staged)
+    return catalog.replace_partitions(rows, name, partition_by) if partition_by else catalog.overwrite(rows, name)
+
+
+def finish_merges(catalog: Catalog, name: str, partition_by: list[str] | None = None) -> None:
+    """Put the rows of a cut-off merge in place if the table is as that merge found it, or was left
+    incomplete. Rows staged for any other state are stale and ignored."""
+    folder, state = _staging(catalog, name), table_state(catalog, name)
+    runs = [(int(r.split("-")[0]), f"{folder}/{r}") for r in subfolders(catalog.spark, folder)]
+    usable = [(s, path) for s, path in runs if state in (0, s) and is_complete(catalog.spark, path)]
+    if usable:
+        _put_in_place(catalog, name, max(usable)[1], partition_by)
+
+
+def replace_with(catalog: Catalog, name: str, df: DataFrame, state: int, partition_by: list[str] | None = None) -> int:
+    """Replace table ``name`` (or the partitions ``df`` holds rows for) even when ``df`` reads it.
+
+    ``state`` is the table's state when the merge began to read it.
+    """
+    staged = f"{_staging(catalog, name)}/{state}-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    _expect_state(catalog, name, state)
+    written = _put_in_place(catalog, name, staged, partition_by)
+    remove_own(catalog.spark, staged)
+    return written
 
 
 def _in_dates(dates: list) -> F.Column:
@@ -84,7 +107,8 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     dates = [r[0] for r in src.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return 0
-    finish_merge(catalog, "t.t", [EVENT_DATE])
+    finish_merges(catalog, "t.t", [EVENT_DATE])
+    state = table_state(catalog, "t.t")
     if not catalog.exists("t.t"):
         return catalog.replace_partitions(src, "t.t", [EVENT_DATE])
     stored_keys = catalog.read("t.t").filter(_in_dates(dates)).select(*keys, EVENT_DATE)
@@ -94,8 +118,10 @@ def merge_by_date_at(spark, path: str, source: DataFrame, keys: list[str], ts: s
     if changed:
         target = catalog.read("t.t").filter(_in_dates(changed)).select(*src.columns)
         merged = upsert_by_key(target, src.filter(_in_dates(changed)), keys)
-        written += replace_with(catalog, "t.t", merged, [EVENT_DATE])
+        written += replace_with(catalog, "t.t", merged, state, [EVENT_DATE])
+        state = table_state(catalog, "t.t")
     inserts = src.filter(~F.coalesce(_in_dates(changed), F.lit(False))) if changed else src
+    _expect_state(catalog, "t.t", state)
     written += catalog.append(inserts, "t.t", partition_by=[EVENT_DATE])
     return written
 
@@ -134,12 +160,13 @@ def upsert_silver_from_bronze(catalog: Catalog, raw: DataFrame, since: str | Non
 
 def upsert_current_flights(catalog: Catalog, silver: DataFrame) -> int:
     """Merge the latest silver row per aircraft into current flights; never older over newer."""
-    finish_merge(catalog, CURRENT_TABLE)
+    finish_merges(catalog, CURRENT_TABLE)
+    state = table_state(catalog, CURRENT_TABLE)
     if not catalog.exists(CURRENT_TABLE):
         target = silver.sparkSession.createDataFrame([], silver.select(*SILVER_COLUMNS).schema)
     else:
         target = catalog.read(CURRENT_TABLE)
-    return replace_with(catalog, CURRENT_TABLE, merge_current_flights(target, silver))
+    return replace_with(catalog, CURRENT_TABLE, merge_current_flights(target, silver), state)
 
 
 def main(argv: list[str] | None = None) -> dict[str, int]:

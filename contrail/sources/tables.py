@@ -40,10 +40,40 @@ def _missing(exc: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND"
 
 
+def _on_storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), at
+
+
+def written_at(spark: SparkSession, path: str) -> int | None:
+    """When the last write to ``path`` finished, in epoch milliseconds (Spark marks it with
+    ``_SUCCESS``); None if there was none or an overwrite hasn't finished."""
+    storage, done = _on_storage(spark, f"{path}/_SUCCESS")
+    return storage.getFileStatus(done).getModificationTime() if storage.exists(done) else None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` has finished (Spark marks it with ``_SUCCESS``)."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done)
+    """True when a write to ``path`` has finished."""
+    return written_at(spark, path) is not None
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Note a finished write where Spark doesn't, as when it replaces single partitions."""
+    storage, done = _on_storage(spark, f"{path}/_SUCCESS")
+    storage.create(done, True).close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    storage, at = _on_storage(spark, path)
+    return sorted(s.getPath().getName() for s in storage.listStatus(at) if s.isDirectory()) if storage.exists(at) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    storage, at = _on_storage(spark, path)
+    storage.delete(at, True)
 
 
 class Catalog:
@@ -93,7 +123,9 @@ class Catalog:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> int:
         """Overwrite only the partitions that ``df`` holds rows for; returns rows written."""
-        return self._write(df, name, "overwrite", partition_by, dynamic=True)
+        rows = self._write(df, name, "overwrite", partition_by, dynamic=True)
+        mark_written(self.spark, self.location(name))
+        return rows
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace the table's contents; returns the number of rows written.

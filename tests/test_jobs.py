@@ -2,9 +2,11 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,7 +169,8 @@ def test_a_merge_cut_off_while_replacing_is_finished_by_the_next(spark, scratch,
     merges.write_silver_partitioned(cat, spark.createDataFrame([silver_row("a", T0, B), silver_row("b", T0, B)], SILVER_SCHEMA))
 
     def lose_partition(self, df, name, partition_by):
-        self.overwrite(df.limit(0), name, partition_by)  # the old rows are gone, the new ones not there
+        for part in glob.glob(f"{self.location(name)}/event_date=*"):
+            shutil.rmtree(part)  # the old rows are gone, the new ones not there
         raise RuntimeError("cut off")
 
     update = spark.createDataFrame([silver_row("a", T0, B + 60, callsign="NEW     ")], SILVER_SCHEMA)
@@ -180,6 +183,65 @@ def test_a_merge_cut_off_while_replacing_is_finished_by_the_next(spark, scratch,
     assert got == {"a": "NEW     ", "b": "TST001  ", "c": "TST001  "}
 
 
+def cut_off(*args):
+    raise RuntimeError("cut off")
+
+
+def test_a_table_rebuilt_after_a_cut_off_merge_keeps_its_rows(spark, scratch, monkeypatch):
+    cat = Catalog(spark, f"{scratch}/wh")
+    silver = lambda *rows: spark.createDataFrame(list(rows), SILVER_SCHEMA)
+    merges.write_silver_partitioned(cat, silver(silver_row("a", T0, B)))
+    merges.upsert_current_flights(cat, silver(silver_row("a", T0, B)))
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "_put_in_place", cut_off)
+        with pytest.raises(RuntimeError):
+            merges.upsert_silver(cat, silver(silver_row("a", T0, B + 60, callsign="OLD     ")))
+        with pytest.raises(RuntimeError):
+            merges.upsert_current_flights(cat, silver(silver_row("a", T0 + 9, B + 60, callsign="OLD     ")))
+    merges.write_silver_partitioned(cat, silver(silver_row("a", T0, B + 90, callsign="REBUILT ")))
+    gold_refresh.refresh_current_flights(cat)
+    merges.upsert_silver(cat, silver(silver_row("b", T0, B + 120)))
+    merges.upsert_current_flights(cat, silver(silver_row("b", T0, B + 120)))
+    for table in (merges.SILVER_TABLE, merges.CURRENT_TABLE):
+        assert {r["icao24"]: r["callsign"] for r in cat.read(table).collect()} == {"a": "REBUILT ", "b": "TST001  "}
+
+
+def test_a_replaced_table_lost_half_way_is_restored_by_the_next_merge(spark, scratch, monkeypatch):
+    cat = Catalog(spark, f"{scratch}/wh")
+    row = lambda name, t: spark.createDataFrame([silver_row(name, t, B)], SILVER_SCHEMA)
+    merges.upsert_current_flights(cat, row("a", T0))
+
+    def lose_table(self, df, name, partition_by=None):
+        shutil.rmtree(self.location(name))
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Catalog, "overwrite", lose_table)
+        with pytest.raises(RuntimeError):
+            merges.upsert_current_flights(cat, row("b", T0))
+    merges.upsert_current_flights(cat, row("c", T0))
+    assert sorted(r["icao24"] for r in cat.read(merges.CURRENT_TABLE).collect()) == ["a", "b", "c"]
+
+
+def test_a_merge_fails_when_its_table_changes_under_it(spark, scratch, monkeypatch):
+    cat = Catalog(spark, f"{scratch}/wh")
+    row = lambda name, **values: spark.createDataFrame([silver_row(name, T0, B, **values)], SILVER_SCHEMA)
+    merges.write_silver_partitioned(cat, row("a"))
+    check = merges._expect_state
+
+    def meanwhile(*args):
+        monkeypatch.setattr(merges, "_expect_state", check)
+        merges.upsert_silver(cat, row("a", callsign="OTHER   "))
+        check(*args)
+
+    monkeypatch.setattr(merges, "_expect_state", meanwhile)
+    with pytest.raises(merges.MergeConflict):
+        merges.upsert_silver(cat, row("a", callsign="MINE    "))
+    assert [r["callsign"] for r in cat.read(merges.SILVER_TABLE).collect()] == ["OTHER   "]
+    merges.upsert_silver(cat, row("a", callsign="MINE    "))
+    assert [r["callsign"] for r in cat.read(merges.SILVER_TABLE).collect()] == ["MINE    "]
+
+
 def test_incremental_merge_keeps_the_row_of_a_full_merge(spark, scratch):
     day = 86400
     raw = spark.createDataFrame(
