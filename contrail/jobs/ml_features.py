@@ -6,6 +6,10 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contrail.functions.time import floor_to
 from contrail.jobs import base_parser, locations
 from contrail.jobs.merges import merge_by_date
 from contrail.plans.gold import FEATURE_KEY, flight_features
@@ -24,6 +28,21 @@ def refresh_flight_features(catalog: Catalog) -> int | None:
     return merge_by_date(catalog, FEATURE_TABLE, features, FEATURE_KEY, "feature_ts")
 
 
+def refresh_changed_features(catalog: Catalog, changed: DataFrame) -> int:
+    """Upsert the features of the aircraft windows that ``changed`` silver rows fall in.
+
+    They are computed from all stored rows of those windows; older silver is skipped by its time.
+    """
+    window = floor_to("time_position", 300)
+    touched = changed.select("icao24", window.alias("feature_ts")).where("feature_ts is not null").distinct()
+    oldest = touched.agg(F.min("feature_ts")).first()[0]
+    if oldest is None:
+        return 0
+    silver = catalog.read(SILVER_TABLE).where(F.col("time_position") >= F.lit(oldest))
+    rows = silver.withColumn("feature_ts", window).join(touched, FEATURE_KEY, "left_semi")
+    return merge_by_date(catalog, FEATURE_TABLE, flight_features(rows), FEATURE_KEY, "feature_ts")
+
+
 def main(argv: list[str] | None = None) -> int | None:
     args = base_parser(__doc__.splitlines()[0]).parse_args(argv)
     spark = get_session("contrail-ml-features")

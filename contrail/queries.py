@@ -492,3 +492,13 @@ def medallion_update(spark: SparkSession, folder: str) -> DataFrame:
 def flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stored positions cut into flights, with distance flown and the airports at both ends."""
     return _flight_log(_silver(spark, folder), table(spark, folder, "airport_zones"))
+
+
+def scheduled_workflow(spark: SparkSession, folder: str) -> DataFrame:
+    """One run of the whole schedule over the landed files: per table its rows and the published
+    failures of its rules."""
+    from contrail.jobs.workflow import run_workflow, table_report
+
+    cat = run_catalog(spark, folder, [])
+    run_workflow(cat, _files(spark, folder), DEFAULT_CATALOG_NAME, dt.datetime.now(dt.timezone.utc), database_prefix="contrail_")
+    return table_report(cat)

@@ -37,7 +37,7 @@ def shared_scratch(spark: SparkSession, name: str = "contrail") -> str:
 
 def _missing(exc: AnalysisException) -> bool:
     condition = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
-    return condition == "PATH_NOT_FOUND"
+    return condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # the latter: no data files yet
 
 
 def _on_storage(spark: SparkSession, path: str):
@@ -91,8 +91,8 @@ class Catalog:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, name: str) -> bool:
-        """True when the table can be resolved. Only a missing path counts as absent; any other
-        read error propagates."""
+        """True when the table can be resolved. Only a missing path or one without data files counts as
+        absent; any other read error propagates."""
         try:
             self.spark.read.parquet(self.location(name)).schema
             return True

@@ -28,11 +28,13 @@ from contrail.operators.quality import (
     rule_count_columns,
     stack_rule_counts,
 )
-from contrail.jobs.merges import merge_by_date_at
+from contrail.jobs.merges import merge_by_date_at, upsert_current_flights
+from contrail.jobs.ml_features import refresh_changed_features
 from contrail.plans.gold import FEATURE_NAMES, anomaly_feed, feature_aggs
 from contrail.plans.silver import bronze_states
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_FILE_SCHEMA
 from contrail.sources.snapshots import snapshots_to_bronze
+from contrail.sources.tables import Catalog
 from contrail.streaming.runner import read_folder, start, write_epoch
 from contrail.streaming.watermarks import not_before_watermark, with_watermark_of_batch
 
@@ -348,6 +350,21 @@ def stream_current_flights(
 
     return start(src, checkpoint, foreach_batch=write)
 
+def stream_refreshes(spark: SparkSession, catalog: Catalog, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+    """Silver -> the catalog's current flights and flight features, both brought up to date by key with
+    the rows of each micro-batch; a replayed micro-batch changes nothing."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_current_flights(catalog, batch)
+                refresh_changed_features(catalog, batch)
+        finally:
+            batch.unpersist()
+
+    silver = read_stream(spark, catalog.location(SILVER_DATASET), SILVER_SCHEMA, max_files_per_trigger)
+    return start(silver, checkpoint, foreach_batch=write)
 
 
 METRIC_SCHEMA = StructType(

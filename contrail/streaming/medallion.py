@@ -23,6 +23,9 @@ from contrail.sources.tables import Catalog
 from contrail.streaming import jobs
 from contrail.streaming.runner import read_folder, run_to_end
 
+# Name of these updates in the event log.
+PIPELINE = "medallion"
+
 
 def run_update(
     spark: SparkSession, raw: str, root: str, update: int = 1, max_files_per_trigger: int | None = None
@@ -43,10 +46,9 @@ def run_update(
 
     def finish(stages, flow: str | None = None) -> None:
         for table, query in stages:
-            read = run_to_end(query)
-            report.append((update, table, sum(read.values())))
-            if flow and read:
-                log_rule_counts(cat, f"{metrics}/{flow}", update, table, min(read), max(read))
+            report.append((update, table, sum(run_to_end(query).values())))
+            if flow:
+                log_rule_counts(cat, f"{metrics}/{flow}", update, table)
 
     finish([stage(jobs.stream_bronze, raw, BRONZE_DATASET, metrics=metrics)], "bronze")
     finish([stage(jobs.stream_silver, bronze, SILVER_DATASET, metrics=metrics)], "silver")
@@ -59,19 +61,23 @@ def run_update(
     return report
 
 
-def log_rule_counts(cat: Catalog, metrics: str, update: int, table: str, first: int, last: int) -> None:
-    """Add one event with the passed and failed totals of each rule over micro-batches ``first`` to
-    ``last``, if they recorded any."""
+def log_rule_counts(cat: Catalog, metrics: str, update: int, table: str) -> None:
+    """Add one event with the passed and failed totals of each rule for every micro-batch that has
+    none yet, also for those of an earlier update that stopped before it got here."""
     schema = StructType([*jobs.METRIC_SCHEMA.fields, StructField("epoch", LongType())])
-    counts = read_folder(cat.spark, metrics, schema).where(F.col("epoch").between(first, last))
-    totals = counts.groupBy("name", "dataset").agg(
+    logged = None
+    if cat.exists(EVENT_LOG_TABLE):
+        own = cat.read(EVENT_LOG_TABLE).where((F.col("origin.pipeline_id") == PIPELINE) & (F.col("origin.flow_name") == table))
+        logged = own.agg(F.max(F.substring_index("id", "/", -1).cast("long"))).first()[0]
+    counts = read_folder(cat.spark, metrics, schema).where(F.col("epoch") > (-1 if logged is None else logged))
+    totals = counts.groupBy("epoch", "name", "dataset").agg(
         F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")
     )
     entry = F.struct("name", "dataset", "passed_records", "failed_records")
-    event = totals.agg(F.sort_array(F.collect_list(entry)).alias("expectations")).where(F.size("expectations") > 0)
-    origin = F.struct(F.lit(str(update)).alias("update_id"), F.lit("medallion").alias("pipeline_id"), F.lit(table).alias("flow_name"))
-    event = event.select(
-        F.expr("uuid()").alias("id"),
+    events = totals.groupBy("epoch").agg(F.sort_array(F.collect_list(entry)).alias("expectations"))
+    origin = F.struct(F.lit(str(update)).alias("update_id"), F.lit(PIPELINE).alias("pipeline_id"), F.lit(table).alias("flow_name"))
+    events = events.select(
+        F.concat(F.lit(f"{table}/"), "epoch").alias("id"),
         F.lit("flow_progress").alias("event_type"),
         F.current_timestamp().alias("timestamp"),
         origin.alias("origin"),
@@ -79,7 +85,8 @@ def log_rule_counts(cat: Catalog, metrics: str, update: int, table: str, first:
         F.lit(f"rule counts of {table}").alias("message"),
         "expectations",
     )
-    cat.append(event, EVENT_LOG_TABLE)
+    if not events.isEmpty():
+        cat.append(events, EVENT_LOG_TABLE)
 
 
 def main(argv: list[str] | None = None) -> list[tuple[int, str, int]]:
