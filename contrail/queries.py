@@ -21,6 +21,7 @@ from contrail.operators.geofence import geo_enrich as _geo_enrich
 from contrail.operators.merge import change_feed_by_key, merge_change_feed
 from contrail.operators.quality import SILVER_RULES, QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
 from contrail.plans import checks, gold, governance, lateness, silver
+from contrail.plans.approaches import close_approaches as _close_approaches
 from contrail.plans.flights import flight_log as _flight_log
 from contrail.schemas import (
     ANOMALY_SCHEMA,
@@ -502,3 +503,8 @@ def scheduled_workflow(spark: SparkSession, folder: str) -> DataFrame:
     cat = run_catalog(spark, folder, [])
     run_workflow(cat, _files(spark, folder), DEFAULT_CATALOG_NAME, dt.datetime.now(dt.timezone.utc), database_prefix="contrail_")
     return table_report(cat)
+
+
+def close_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than standard separation, by minute."""
+    return _close_approaches(_silver(spark, folder))
