@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.geometry import bounding_box, point_in_ring, usable_ring
-from contrail.operators.joins import bounded_broadcast
+from contrail.functions.geometry import bounding_box, edges_touching, inside_from_corner, point_in_ring, ring_edges, usable_ring
+from contrail.operators.joins import computed_broadcast
 
 # Default airport boxes, in match order: (label, lat_min, lat_max, lon_min, lon_max), bounds inclusive.
 AIRPORT_BOXES: list[tuple[str, float, float, float, float]] = [
@@ -34,48 +34,78 @@ def tag_geofence(df: DataFrame, boxes=AIRPORT_BOXES, label: str = "airport") ->
     return df.withColumn(label, box_label(boxes)).filter(F.col(label).isNotNull())
 
 
-# Grid cell size, in degrees, used to turn the polygon test into an equi-join.
-ZONE_CELL_DEGREES = 1.0
+# Cells that zones are cut into, in degrees: large ones, and small ones where a zone's border runs.
+COARSE_DEGREES, FINE_PER_COARSE = 1.0, 8
+# The grid is shifted so that no position or vertex lies on the border of a cell, nor a corner on an edge.
+GRID_SHIFT = {"lat": 0.0003141592653589793, "lon": 0.0002718281828459045}
 
-# Above this many (zone, cell) rows the zone side is shuffled instead of broadcast.
-MAX_BROADCAST_ZONE_CELLS = 200_000
+# Above this many cells and edges the zone side is shuffled instead of broadcast.
+MAX_BROADCAST_ZONE_PARTS = 200_000
 
 
-def usable_zones(zones: DataFrame) -> DataFrame:
-    """Zones with a usable ring, its bounding box and the grid cells the box covers."""
-    size = ZONE_CELL_DEGREES
-    z = zones.select("zone_code", usable_ring("vertices").alias("ring")).filter(F.col("ring").isNotNull())
-    z = z.withColumn("bbox", bounding_box("ring"))
-    lat_cells = F.sequence(F.floor(F.col("bbox.min_lat") / size), F.floor(F.col("bbox.max_lat") / size))
-    lon_cells = F.sequence(F.floor(F.col("bbox.min_lon") / size), F.floor(F.col("bbox.max_lon") / size))
-    return (
-        z.withColumn("cell_lat", F.explode(lat_cells))
-        .withColumn("cell_lon", F.explode(lon_cells))
-    )
+def _cell(axis: str, coordinate: Column, degrees: float) -> Column:
+    return F.floor((coordinate - GRID_SHIFT[axis]) / degrees)
+
+
+def _border(axis: str, cell: str, degrees: float) -> Column:
+    return F.expr(f"{GRID_SHIFT[axis]!r}D + ({cell}) * {degrees!r}D")
+
 
+def zone_cover(zones: DataFrame) -> DataFrame:
+    """The usable zones as cells: (zone_code, fine, cell_lat, cell_lon, edges, corner_inside).
 
-def _cell(c: str) -> Column:
-    # NaN and NULL get no cell and join nothing.
-    return F.when(~F.isnan(c), F.floor(F.col(c) / ZONE_CELL_DEGREES))
+    Positions in a cell without edges are inside. Other cells carry only the edges that touch them and
+    whether their upper right corner is inside. Large cells on a zone's border are cut into small ones, so
+    a zone takes about as much room as it has vertices, whatever its area.
+    """
+
+    def bounds(degrees: float) -> tuple[Column, Column, Column, Column]:
+        return tuple(_border(axis, f"cell_{axis} + {k}", degrees) for k in (0, 1) for axis in ("lon", "lat"))
+
+    size, fine_size = COARSE_DEGREES, COARSE_DEGREES / FINE_PER_COARSE
+    z = zones.select("zone_code", usable_ring("vertices").alias("ring")).filter(F.col("ring").isNotNull())
+    z = z.withColumn("bbox", bounding_box("ring"))
+    for axis in ("lat", "lon"):
+        ends = (_cell(axis, F.col(f"bbox.{end}_{axis}"), size) for end in ("min", "max"))
+        z = z.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
+    corner = point_in_ring(bounds(size)[2], bounds(size)[3], "ring")
+    edges = edges_touching(ring_edges("ring"), *bounds(size))
+    columns = ["zone_code", "fine", "cell_lat", "cell_lon", "edges", "corner_inside"]
+    coarse = z.select("zone_code", F.lit(False).alias("fine"), "cell_lat", "cell_lon", edges.alias("edges"), corner.alias("corner_inside"))
+    whole = coarse.where((F.size("edges") == 0) & F.col("corner_inside"))
+
+    cut = coarse.where(F.size("edges") > 0).select("*", bounds(size)[2].alias("right"), bounds(size)[3].alias("top"))
+    for axis in ("lat", "lon"):
+        first = F.col(f"cell_{axis}") * FINE_PER_COARSE
+        cut = cut.withColumn(f"cell_{axis}", F.explode(F.sequence(first, first + (FINE_PER_COARSE - 1))))
+    inside = inside_from_corner(*bounds(fine_size)[2:], F.col("edges"), F.col("right"), F.col("top"), F.col("corner_inside"))
+    cut = cut.select("zone_code", F.lit(True).alias("fine"), "cell_lat", "cell_lon", edges_touching(F.col("edges"), *bounds(fine_size)).alias("edges"), inside.alias("corner_inside"))
+    return whole.select(columns).unionByName(cut.where((F.size("edges") > 0) | F.col("corner_inside")))
 
 
 def zones_containing(points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per (point row, usable zone containing it), with ``zone_code`` added.
 
-    Points and zone boxes are both mapped to 1-degree grid cells, so the polygon test becomes an
-    equi-join on the cell followed by a bounding-box check and an even-odd test. The zone side is
-    tiny and is broadcast only after its row count is checked; beyond the bound the join falls back
-    to a shuffle on the cell (where adaptive skew handling splits busy cells).
+    Each point looks up its large and its small cell in the zones' cover, so the polygon test becomes an
+    equi-join; only points in border cells are tested, and only against the edges there. The cover is
+    broadcast after its size is checked; beyond the bound the join falls back to a shuffle on the cell
+    (where adaptive skew handling splits busy cells).
     """
-    cells = bounded_broadcast(usable_zones(zones), MAX_BROADCAST_ZONE_CELLS)
-    p = points.withColumn("cell_lat", _cell("latitude")).withColumn("cell_lon", _cell("longitude"))
-    joined = p.join(cells, ["cell_lat", "cell_lon"], "inner")
-    inside = (
-        F.col("latitude").between(F.col("bbox.min_lat"), F.col("bbox.max_lat"))
-        & F.col("longitude").between(F.col("bbox.min_lon"), F.col("bbox.max_lon"))
-        & point_in_ring("longitude", "latitude", "ring")
-    )
-    return joined.filter(inside).drop("cell_lat", "cell_lon", "ring", "bbox")
+    cell_and_part = F.struct("fine", "cell_lat", "cell_lon").alias("_cell"), F.struct("edges", "corner_inside").alias("_part")
+    cover = zone_cover(zones).select(*cell_and_part, "zone_code", (F.size("edges") + 1).alias("_parts"))
+    cover = computed_broadcast(cover, MAX_BROADCAST_ZONE_PARTS, "_parts").drop("_parts")
+    lat, lon = F.col("latitude"), F.col("longitude")
+
+    def cell(fine: bool) -> Column:
+        size = COARSE_DEGREES / (FINE_PER_COARSE if fine else 1)
+        return F.struct(F.lit(fine).alias("fine"), _cell("lat", lat, size).alias("cell_lat"), _cell("lon", lon, size).alias("cell_lon"))
+
+    located = points.where(~F.isnan(lat) & ~F.isnan(lon))  # NULLs go too
+    located = located.withColumn("_cell", F.explode(F.array(cell(False), cell(True))))
+    edges, size = F.col("_part.edges"), COARSE_DEGREES / FINE_PER_COARSE
+    right, top = (_border(axis, f"_cell.cell_{axis} + 1", size) for axis in ("lon", "lat"))
+    inside = (F.size(edges) == 0) | inside_from_corner(lon, lat, edges, right, top, F.col("_part.corner_inside"))
+    return located.join(cover, "_cell").where(inside).select(*points.columns, "zone_code")
 
 
 def geo_enrich(silver: DataFrame, zones: DataFrame) -> DataFrame:
