@@ -131,6 +131,34 @@ def merge_by_date(catalog: Catalog, name: str, source: DataFrame, keys: list[str
     return merge_by_date_at(catalog.spark, catalog.location(name), source, keys, ts)
 
 
+# Column that a per-aircraft table is partitioned by, and the number of its parts.
+PART, PARTS = "part", 32
+
+
+def merge_by_aircraft_at(spark, path: str, updates: DataFrame, merge, initial: DataFrame | None = None, parts: int = PARTS) -> int:
+    """Make ``merge(stored, updates)`` the contents of the per-aircraft table at ``path``; returns the
+    rows written.
+
+    The table is split by a hash of ``icao24``, and only the parts that hold an updated aircraft are read
+    and rewritten. ``initial`` seeds a new table; its columns, or else those of ``updates``, are the
+    table's. ``parts`` must stay the same for the life of a table.
+    """
+    catalog = Catalog(spark, path, {"t.t": path})
+    part = F.pmod(F.xxhash64("icao24"), F.lit(parts)).cast("int")
+    finish_merges(catalog, "t.t", [PART])
+    if initial is not None and not table_state(catalog, "t.t"):
+        catalog.replace_partitions(initial.withColumn(PART, part).repartition(PART), "t.t", [PART])
+    state, columns = table_state(catalog, "t.t"), updates.columns
+    touched = [r[0] for r in updates.select(part).distinct().collect()]
+    if not touched:
+        return 0
+    stored = updates.limit(0)
+    if catalog.exists("t.t"):
+        stored = catalog.read("t.t").where(F.col(PART).isin(touched)).select(*columns)
+    merged = merge(stored, updates).withColumn(PART, part).repartition(PART)
+    return replace_with(catalog, "t.t", merged, state, [PART])
+
+
 def upsert_silver(catalog: Catalog, source: DataFrame) -> int:
     """Merge key-unique silver rows into the silver table; replaying the same rows is a no-op."""
     return merge_by_date(catalog, SILVER_TABLE, source.select(*SILVER_COLUMNS), STATE_KEY, "time_position")

@@ -418,7 +418,7 @@ def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per-aircraft newest times maintained by the streaming aggregate over silver."""
     root, ck = _stream_run(spark)
     run_to_end(jobs.stream_last_seen(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/last_seen", f"{ck}/last_seen"))
-    return jobs.latest_version(spark, f"{root}/last_seen", jobs.LAST_SEEN_SCHEMA)
+    return read_folder(spark, f"{root}/last_seen", jobs.LAST_SEEN_SCHEMA)
 
 
 def stream_anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +443,7 @@ def stream_current_flights(spark: SparkSession, folder: str) -> DataFrame:
     run_to_end(
         jobs.stream_current_flights(spark, f"{folder.rstrip('/')}/clean_states.parquet", f"{root}/current", f"{ck}/current", initial=initial)
     )
-    out = jobs.latest_version(spark, f"{root}/current", SILVER_SCHEMA)
+    out = read_folder(spark, f"{root}/current", SILVER_SCHEMA)
     return out if not out.isEmpty() else initial.select(*SILVER_COLUMNS)
 
 

@@ -36,6 +36,7 @@ DESCRIPTIONS: dict[str, Description] = {
     "bronze.dlt_bronze_states": Description("Raw states that pass the bronze rules, with their event time", (), BRONZE_RULES),
     "silver.clean_states": Description("One typed report per aircraft and position time, within valid ranges", ("icao24", "time_position"), SILVER_RULES),
     "gold.current_flights": Description("The newest report of every aircraft", ("icao24",)),
+    "gold.last_seen": Description("The newest position and ingest time of every aircraft", ("icao24",)),
     "gold.airport_congestion": Description("Reports, average altitude and greatest speed per airport box and minute", ("window", "airport")),
     "gold.anomaly_feed": Description("Reports beyond the altitude, speed or climb thresholds"),
     "ml_features.flight_features": Description("Speed, altitude and climb features per aircraft and five minutes", ("icao24", "feature_ts")),

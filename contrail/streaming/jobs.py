@@ -28,7 +28,7 @@ from contrail.operators.quality import (
     rule_count_columns,
     stack_rule_counts,
 )
-from contrail.jobs.merges import merge_by_date_at, upsert_current_flights
+from contrail.jobs.merges import merge_by_aircraft_at, merge_by_date_at, upsert_current_flights
 from contrail.jobs.ml_features import refresh_changed_features
 from contrail.plans.gold import FEATURE_NAMES, anomaly_feed, feature_aggs
 from contrail.plans.silver import bronze_states
@@ -40,10 +40,6 @@ from contrail.streaming.watermarks import not_before_watermark, with_watermark_o
 
 LATENESS = "10 minutes"
 
-# Version log of a versioned table: which micro-batch (epoch) wrote which version.
-VERSION_SCHEMA = StructType([StructField("version", LongType()), StructField("epoch", LongType())])
-
-
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental scan of the Parquet files appended under ``path`` (searched recursively),
     oldest first. A path naming one ``.parquet`` file streams just that file."""
@@ -216,39 +212,6 @@ def stream_upsert_silver(
 # --- gold ------------------------------------------------------------------------------------
 
 
-def _newest_version(spark: SparkSession, table: str):
-    log = read_folder(spark, f"{table}/_versions", VERSION_SCHEMA)
-    return log.agg(F.max("version")).first()[0]
-
-
-def latest_version(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The newest recorded version of a versioned table (empty when none)."""
-    newest = _newest_version(spark, table)
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_folder(table, newest))
-
-
-def _version_folder(table: str, version: int) -> str:
-    """Versions take turns in two folders, so a table never holds more than two copies of its rows."""
-    return f"{table}/v={version % 2}"
-
-
-def merge_into_versions(spark: SparkSession, table: str, epoch: int, updates: DataFrame, merge, schema) -> None:
-    """Write ``merge(current, updates)`` as the next version of ``table``, then record it.
-
-    A version is recorded only after its data is written, so readers never see a partial one, and
-    the version being read is never the one being written. The merges used here are idempotent,
-    so a replayed micro-batch produces an identical next version.
-    """
-    newest = _newest_version(spark, table)
-    version = 0 if newest is None else newest + 1
-    current = latest_version(spark, table, schema)
-    merged = merge(current.select(*schema.fieldNames()), updates.select(*schema.fieldNames()))
-    merged.write.mode("overwrite").parquet(_version_folder(table, version))
-    spark.createDataFrame([(version, epoch)], VERSION_SCHEMA).write.mode("append").parquet(f"{table}/_versions")
-
-
 def stream_anomaly_feed(spark: SparkSession, silver: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
     """Silver -> appended anomaly feed (stateless; each new report appended once)."""
     return start(anomaly_feed(read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)), checkpoint, path=target)
@@ -317,18 +280,26 @@ def stream_features_upsert(spark: SparkSession, silver: str, table: str, checkpo
     return start(features, checkpoint, foreach_batch=write, output_mode="update")
 
 
+def _merge_by_aircraft(spark: SparkSession, table: str, batch: DataFrame, merge, initial: DataFrame | None = None) -> None:
+    batch = batch.persist()
+    try:
+        merge_by_aircraft_at(spark, table, batch, merge, initial)
+    finally:
+        batch.unpersist()
+
+
 LAST_SEEN_SCHEMA = SILVER_SCHEMA.__class__([SILVER_SCHEMA["icao24"], SILVER_SCHEMA["time_position"], SILVER_SCHEMA["ingest_ts"]])
 
 
 def stream_last_seen(spark: SparkSession, silver: str, table: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
     """Silver -> per-aircraft newest position and ingest times, kept as aggregate state without a
     watermark (one state row per aircraft). Each micro-batch's updated aircraft replace their rows
-    in a new version of ``table``."""
+    in ``table``; only the parts of it that hold them are rewritten."""
     src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
     agg = src.groupBy("icao24").agg(F.max("time_position").alias("time_position"), F.max("ingest_ts").alias("ingest_ts"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        merge_into_versions(spark, table, epoch, batch, lambda t, s: upsert_by_key(t, s, ["icao24"]), LAST_SEEN_SCHEMA)
+        _merge_by_aircraft(spark, table, batch, lambda stored, updates: upsert_by_key(stored, updates, ["icao24"]))
 
     return start(agg, checkpoint, foreach_batch=write, output_mode="update")
 
@@ -337,18 +308,15 @@ def stream_current_flights(
     spark: SparkSession, silver: str, table: str, checkpoint: str, initial: DataFrame | None = None, max_files_per_trigger=None
 ) -> StreamingQuery:
     """Silver -> merge each micro-batch into current flights: per aircraft the greatest
-    ``time_position`` wins and the stored row stays on ties. ``initial`` seeds the table."""
-    src = read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger)
-
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        if initial is not None and current.isEmpty():
-            current = initial.select(*SILVER_COLUMNS)
-        return upsert_latest(current, updates)
+    ``time_position`` wins and the stored row stays on ties. ``initial`` seeds the table, of which only
+    the parts that hold an updated aircraft are rewritten."""
+    seed = None if initial is None else initial.select(*SILVER_COLUMNS)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        merge_into_versions(spark, table, epoch, batch, merge, SILVER_SCHEMA)
+        _merge_by_aircraft(spark, table, batch, upsert_latest, seed)
+
+    return start(read_stream(spark, silver, SILVER_SCHEMA, max_files_per_trigger), checkpoint, foreach_batch=write)
 
-    return start(src, checkpoint, foreach_batch=write)
 
 def stream_refreshes(spark: SparkSession, catalog: Catalog, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
     """Silver -> the catalog's current flights and flight features, both brought up to date by key with

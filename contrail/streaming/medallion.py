@@ -32,8 +32,7 @@ def run_update(
 ) -> list[tuple[int, str, int]]:
     """Run every stage once over what has landed; returns (update, table, rows read) per stage.
 
-    Tables lie under ``root`` as in a ``Catalog``, so the batch jobs can read them (``gold.last_seen``
-    through ``latest_version``). The rule counts of the update are added to the event log.
+    Tables lie under ``root`` as in a ``Catalog``, so the batch jobs can read them. The rule counts of the update are added to the event log.
     """
     cat, ck, metrics = Catalog(spark, root), f"{root}/_checkpoints", f"{root}/_metrics"
     bronze, silver = cat.location(BRONZE_DATASET), cat.location(SILVER_DATASET)

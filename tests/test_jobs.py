@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features, silver_build
+from contrail.operators.merge import upsert_latest
 from contrail.operators.quality import QualityViolation
 from contrail.schemas import BRONZE_SCHEMA, EVENT_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from contrail.sources.tables import Catalog
@@ -242,6 +243,23 @@ def test_a_merge_fails_when_its_table_changes_under_it(spark, scratch, monkeypat
     assert [r["callsign"] for r in cat.read(merges.SILVER_TABLE).collect()] == ["MINE    "]
 
 
+def test_merges_by_aircraft_leave_other_parts_alone(spark, scratch):
+    table = f"{scratch}/wh/gold/positions"
+    silver = lambda *rows: spark.createDataFrame(list(rows), SILVER_SCHEMA)
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table}/part=*/*.parquet")}
+    names = [f"{k:06x}" for k in range(200)]
+    merges.merge_by_aircraft_at(spark, table, silver(), upsert_latest, silver(*(silver_row(n, T0, B) for n in names)))
+    before = files()
+    updates = silver(silver_row(names[0], T0 + 9, B, callsign="NEWER   "), silver_row(names[1], T0 - 9, B), silver_row("new", T0, B))
+    for _ in range(2):  # merging again changes nothing
+        merges.merge_by_aircraft_at(spark, table, updates, upsert_latest)
+        rows = {r.icao24: r for r in spark.read.parquet(table).collect()}
+        assert len(rows) == 201 and rows[names[0]].callsign == "NEWER   " and rows[names[1]].time_position == rows[names[2]].time_position
+    touched = {rows[n].part for n in (names[0], names[1], "new")}
+    kept = {f for f in before if int(f.split("part=")[1].split("/")[0]) not in touched}
+    assert len(before) == 32 and len(kept) == 32 - len(touched) and all(files()[f] == before[f] for f in kept)
+
+
 def test_incremental_merge_keeps_the_row_of_a_full_merge(spark, scratch):
     day = 86400
     raw = spark.createDataFrame(

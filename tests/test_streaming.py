@@ -172,10 +172,10 @@ def test_stream_gold_tables_equal_batch(spark, scratch):
     )
     assert same(spark_rows(spark.read.parquet(f"{scratch}/anom")), spark_rows(gold.anomaly_feed(silver)))
     assert same(
-        spark_rows(jobs.latest_version(spark, f"{scratch}/seen", jobs.LAST_SEEN_SCHEMA)), spark_rows(gold.last_seen(silver))
+        spark_rows(read_folder(spark, f"{scratch}/seen", jobs.LAST_SEEN_SCHEMA)), spark_rows(gold.last_seen(silver))
     )
-    assert len([f for f in os.listdir(f"{scratch}/cur") if f.startswith("v=")]) == 2  # of five versions
-    got = jobs.latest_version(spark, f"{scratch}/cur", SILVER_SCHEMA)
+    got = read_folder(spark, f"{scratch}/cur", SILVER_SCHEMA)
+    assert got.count() == got.select("icao24").distinct().count()  # one copy, however many micro-batches
     want = gold.merge_current_flights(initial, silver)
     assert same(spark_rows(got), spark_rows(want))
     assert got.filter("icao24 = 'aaaaaa'").first()["callsign"] == "STORED  "
