@@ -508,3 +508,16 @@ def scheduled_workflow(spark: SparkSession, folder: str) -> DataFrame:
 def close_approaches(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of airborne aircraft that came closer than standard separation, by minute."""
     return _close_approaches(_silver(spark, folder))
+
+
+def stream_gold_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport congestion kept up to date by the streaming corrections job, in which a later report of a
+    position replaces the earlier one."""
+    from contrail.streaming import corrections
+
+    root, ck = _stream_run(spark)
+    cat = Catalog(spark, root)
+    run_to_end(corrections.stream_gold_corrections(spark, f"{folder.rstrip('/')}/clean_states.parquet", cat, f"{ck}/corrections"))
+    if not cat.exists(corrections.CONGESTION_TABLE):
+        return gold.airport_congestion(_silver(spark, folder).limit(0))
+    return corrections.current_rows(cat, corrections.CONGESTION_TABLE)
