@@ -15,13 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.jobs import dq_publish, gold_refresh, ingest, merges, ml_features, silver_build
+from contrail.jobs import dq_publish, gold_refresh, ingest, measures, merges, ml_features, silver_build
 from contrail.operators.dedup import STATE_KEY, dedup_exact as _dedup_exact
 from contrail.operators.geofence import geo_enrich as _geo_enrich
 from contrail.operators.merge import change_feed_by_key, merge_change_feed
 from contrail.operators.quality import SILVER_RULES, QualityViolation, rule_failures_by_batch as _rule_failures_by_batch
 from contrail.plans import checks, gold, governance, lateness, silver
 from contrail.plans.approaches import close_approaches as _close_approaches
+from contrail.plans.measures import hourly_measures, measure_totals
+from contrail.plans.training import anomaly_training_rows as _anomaly_training_rows
 from contrail.plans.flights import flight_log as _flight_log
 from contrail.schemas import (
     ANOMALY_SCHEMA,
@@ -521,3 +523,17 @@ def stream_gold_corrections(spark: SparkSession, folder: str) -> DataFrame:
     if not cat.exists(corrections.CONGESTION_TABLE):
         return gold.airport_congestion(_silver(spark, folder).limit(0))
     return corrections.current_rows(cat, corrections.CONGESTION_TABLE)
+
+
+def flight_measures_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Store hourly measures, then total them by every subset of day, origin country and callsign."""
+    cat = run_catalog(spark, folder, ["silver.clean_states"])
+    measures.refresh_hourly_measures(cat)
+    if not cat.exists(measures.MEASURE_TABLE):
+        return measure_totals(hourly_measures(_silver(spark, folder))).limit(0)
+    return measure_totals(cat.read(measures.MEASURE_TABLE))
+
+
+def anomaly_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored positions with their newest earlier flight features, labelled as anomalies or not."""
+    return _anomaly_training_rows(_silver(spark, folder))
