@@ -134,8 +134,8 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """(page_id, host, path, rule, verdict, ratio) of every page.
 
     ``rules`` maps ``host/path-prefix`` to ``allow`` or ``block``. URLs that a rule decides are also
-    what the two models learn from: nine tenths for counts, one tenth for the threshold. URLs without
-    a rule get the models' verdict; with labels of one kind only, or none, they are allowed.
+    what the two models learn from: nine tenths for counts, one tenth for the threshold (all of them if
+    that tenth lacks a label). URLs without a rule get the models' verdict; with labels of one kind only, or none, they are allowed.
     A null URL, or one without ``://``, has an empty host and path and no rule.
     """
     host, path = host_and_path(F.col("url"))
@@ -148,5 +148,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     with_ratio(pages, context_counts(pages.where(labelled & ~tenth).select("url", "accepted"))).write.parquet(at)
     rated = pages.sparkSession.read.parquet(at)
     threshold = calibrate(rated.where(labelled & tenth))
+    if threshold == -np.inf:  # the tenth lacks a label when there are few
+        threshold = calibrate(rated.where(labelled))
     verdict = F.when(F.col("rule").isNull(), F.col("ratio") >= threshold).otherwise(F.col("accepted"))
     return rated.select("page_id", "host", "path", "rule", F.when(verdict, "allow").otherwise("block").alias("verdict"), "ratio")

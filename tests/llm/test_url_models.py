@@ -35,3 +35,10 @@ def test_ratios_follow_exact_counts_on_many_contexts(spark):
     urls = [(k, url) for k, (url, _) in enumerate(rows[:40])] + [(40, "http://new.example/x"), (41, None)]
     got = url_filter.with_ratio(spark.createDataFrame(urls, "page_id long, url string"), url_filter.context_counts(labelled)).collect()
     assert {r.page_id: r.ratio for r in got} == pytest.approx({k: chance(u, True) - chance(u, False) if u else 0.0 for k, u in urls})
+
+
+def test_a_few_labels_are_enough_for_a_threshold(spark):
+    urls = [f"http://good{k}.org/{k}" for k in range(6)] + [f"http://bad{k}.com/de/win" for k in range(6)] + ["http://bad.net/de/win", "http://good7.net/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, {"org/": "allow", "com/de/": "block"}).collect()}
+    assert (got[12], got[13]) == ("block", "allow")
