@@ -42,6 +42,7 @@ class Page(HTMLParser):
         self.chars, self.linked = [0], [0]
         self.texts: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.held: Counter[str] = Counter()  # open elements by tag; end tags without one cost no search
         self.silent = self.links = 0
         self.fresh = True
         self.feed(html)
@@ -50,11 +51,14 @@ class Page(HTMLParser):
     def _end(self, keep: int) -> None:
         while len(self.open) > keep:
             tag, _ = self.open.pop()
+            self.held[tag] -= 1
             self.silent -= tag in SILENT
             self.links -= tag == "a"
             self.fresh |= tag not in INLINE
 
     def _end_head(self) -> None:
+        if not self.held["head"]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == "head":
                 self._end(k)
@@ -62,7 +66,7 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
             self._end_head()
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and self.held["p"]:
             for k in range(len(self.open) - 1, 0, -1):
                 if self.open[k][0] == "p":
                     self._end(k)
@@ -81,10 +85,13 @@ class Page(HTMLParser):
             self.linked.append(0)
             node, self.fresh = len(self.tags) - 1, True
         self.open.append((tag, node))
+        self.held[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.held[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
                 self._end(k)
@@ -124,10 +131,13 @@ class Page(HTMLParser):
         return self.outside_others(False) if CONTENT_TAGS.intersection(self.tags) else None
 
     def outside_others(self, root: bool) -> list[bool]:
-        """Which elements are content by tags and names alone, if the page itself is (or isn't)."""
+        """Which elements are content by tags and names alone, if the page itself is (or isn't).
+
+        A header may hold an article's title, but where a whole page counts as content it is the page's.
+        """
         found = [root]
         for tag, names, parent in list(zip(self.tags, self.names, self.parents, strict=True))[1:]:
-            other = tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names)
+            other = tag in OTHER_TAGS or (root and tag == "header") or not OTHER_WORDS.isdisjoint(names)
             found.append(not other and (tag in CONTENT_TAGS or found[parent]))
         return found
 
