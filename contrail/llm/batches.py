@@ -67,3 +67,11 @@ def lower_case(data: np.ndarray) -> np.ndarray:
     accent = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
     out[accent] += 0x20
     return out
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column is called so (in any case of letters)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.batches import unused
 from contrail.sources.tables import shared_scratch
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -142,13 +143,13 @@ def disclosing(docs: DataFrame, found: DataFrame) -> DataFrame:
     return known.where((share >= SHARE) & (bits >= BITS)).select("term").distinct()
 
 
-def with_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with ``_terms``: which of their words disclose an entity, of this or another document."""
+def with_terms(spark: SparkSession, docs: DataFrame, column: str = "_terms") -> DataFrame:
+    """The documents with a new ``column``: which of their words disclose an entity, of this or another document."""
     at = shared_scratch(spark, "personal")
     detect(docs).write.parquet(f"{at}/found")
     disclosing(docs, spark.read.parquet(f"{at}/found")).write.parquet(f"{at}/terms")
     words = docs.select("doc_id", F.explode(terms_of(F.col("text"))).alias("term"))
-    held = words.join(spark.read.parquet(f"{at}/terms"), "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("_terms"))
+    held = words.join(spark.read.parquet(f"{at}/terms"), "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias(column))
     held.write.parquet(f"{at}/held")
     return docs.join(spark.read.parquet(f"{at}/held"), "doc_id", "left")
 
@@ -214,8 +215,9 @@ def sanitise(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def masked(text: pd.Series, terms: pd.Series) -> pd.Series:
         return pd.Series([t and mask(t, (s := base_spans(t)) + term_spans(t, s, held)) for t, held in zip(text, terms, strict=True)], dtype=object)
 
-    held = with_terms(spark, docs.where("doc_id is not null")).withColumn("_masked", masked("text", "_terms"))
+    terms, new = unused("_terms", docs.columns), unused("_masked", docs.columns)
+    held = with_terms(spark, docs.where("doc_id is not null"), terms).withColumn(new, masked("text", terms))
     if "n_chars" in docs.columns:
-        same = F.col("_masked").eqNullSafe(F.col("text"))
-        held = held.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.length("_masked")).cast(docs.schema["n_chars"].dataType))
-    return held.withColumn("text", F.col("_masked")).select(docs.columns)
+        same = F.col(new).eqNullSafe(F.col("text"))
+        held = held.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.length(new)).cast(docs.schema["n_chars"].dataType))
+    return held.withColumn("text", F.col(new)).select(docs.columns)
