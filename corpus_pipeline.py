@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import languages, leaks, packing, sanitise, simhash
+from contrail.llm.batches import unused
 from contrail.llm.queries import SEQUENCE_TOKENS, table, tokenizer_file
 from contrail.sources.tables import shared_scratch
 
@@ -24,15 +25,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = languages.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model)
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    own = {c: unused(f"_{c}", docs.columns) for c in docs.columns if c.lower() in ("lang_pred", "score")}
+    found = languages.identify(docs.withColumnsRenamed(own), model).where("lang_pred <> 'und'").drop("lang_pred", "score")
+    return found.withColumnsRenamed({new: c for c, new in own.items()}).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id."""
+    """One document of each group of near duplicates, that with the smallest doc_id.
+
+    Rows that share this doc_id all stay if their texts differ; of equal ones a single row stays.
+    """
     groups = simhash.near_duplicates(spark, docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
