@@ -71,25 +71,34 @@ def far(x: np.ndarray, point: int, mask: int) -> np.ndarray:
     return np.bitwise_count((x ^ np.uint64(point)) & np.uint64(mask)).astype(np.int64)
 
 
+def leaves(prints: np.ndarray, block: int, mask: int, levels: int) -> np.ndarray:
+    """The leaf of a block's upper tree that each fingerprint lives in."""
+    leaf, split = np.zeros(len(prints), np.int64), mask.bit_count() // 2
+    for level in range(levels):
+        point = int(mixed(np.array([1 + level + 1000 * block], np.uint64))[0])
+        leaf = leaf * 2 + (far(prints, point, mask) > split)
+    return leaf
+
+
 def shards(prints: np.ndarray, distance: int, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the upper levels of the trees send each fingerprint: its row, shard and whether it lives there.
 
-    A fingerprint lives in one leaf of each block's tree. It also visits each leaf that holds points
-    within its search distance by the triangle bound: the inner half if its distance less the radius
-    is within the split, the outer half if its distance plus the radius is beyond it.
+    A fingerprint lives in one leaf of each block's tree. Of the other leaves within its search
+    distance by the triangle bound, it visits those where a neighbour can live. The search distance in
+    a block is one bit at most, so these are the homes of the values one bit away: never more leaves
+    than the block has bits, however many levels the tree has.
     """
     found = []
     for b, (mask, radius) in enumerate(blocks(distance)):
-        row, leaf, home = np.arange(len(prints)), np.zeros(len(prints), np.int64), np.ones(len(prints), bool)
-        split = mask.bit_count() // 2
-        for level in range(levels):
-            point = int(mixed(np.array([1 + level + 1000 * b], np.uint64))[0])
-            d = far(prints, point, mask)[row]
-            inner, outer = d - radius <= split, d + radius > split
-            row = np.concatenate([row[inner], row[outer]])
-            home = np.concatenate([home[inner] & (d <= split)[inner], home[outer] & (d > split)[outer]])
-            leaf = np.concatenate([leaf[inner] * 2, leaf[outer] * 2 + 1])
-        found.append((row, leaf + (b << levels), home))
+        home = leaves(prints, b, mask, levels)
+        visits = [np.arange(len(prints)) << levels | home]
+        for bit in range(64) if radius else ():
+            if mask >> bit & 1:
+                leaf = leaves(prints ^ np.uint64(1 << bit), b, mask, levels)
+                row = np.flatnonzero(leaf != home)
+                visits.append(row << levels | leaf[row])
+        row, leaf = np.divmod(np.unique(np.concatenate(visits)), 1 << levels)
+        found.append((row, leaf + (b << levels), leaf == home[row]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
