@@ -228,8 +228,8 @@ def repeated_places(spark: SparkSession, rows: DataFrame, length: int, at: str)
     dictionary_repeats(spark.read.parquet(f"{at}/dictionary"), length).write.parquet(f"{at}/strings")
     strings = spark.read.parquet(f"{at}/strings")
     first = strings.where("string is not null").withColumn("string", F.unhex(F.sha2("string", 256)))
-    earlier = F.lag("doc_id").over(Window.partitionBy("string").orderBy("doc_id", "start"))
-    later = first.withColumn("earlier", earlier).where("earlier is not null")
+    earlier = F.lag(F.struct("doc_id", "start")).over(Window.partitionBy("string").orderBy("doc_id", "start"))
+    later = first.withColumn("earlier", earlier).where("earlier.doc_id <> doc_id or earlier.start <> start")
     columns = ["doc_id", "start", "strings"]
     return parse.where("trigger is null").select(columns).union(strings.where("string is null").select(columns)).union(later.select(columns))
 
@@ -240,7 +240,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     A byte is removed if a string of ``length`` bytes that covers it also starts earlier: in a
     document with a smaller doc_id or earlier in the same one. Strings don't cross documents and are
     judged on the input. ``spans`` are the removed runs, in bytes. Null text counts as empty; rows
-    without a doc_id are left out.
+    without a doc_id are left out. Repeated rows count as one document, each with its result; different
+    texts must have different doc_ids. ``length`` must be greater than that of a trigger.
     """
     at = shared_scratch(spark, "repeats")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")

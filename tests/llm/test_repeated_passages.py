@@ -36,8 +36,10 @@ def test_overlapping_copies_match_a_scan(spark):
         a, b = sorted(rng.choices(range(len(text)), k=2))
         texts.append(words(rng.randint(0, 20)) + line[rng.randrange(20) :] + words(1) + text[a:b] + rng.choice(["", "x" * 200, "ab" * 90, "é" * 70]))
     rng.shuffle(texts)
-    rows = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string").repartition(7)
+    numbered = list(enumerate(texts, 1))
+    rows = spark.createDataFrame(numbered + numbered[:300], "doc_id long, text string").repartition(7)
     got = repeats.remove_repeats(spark, rows).collect()
+    assert len(got) == len(texts) + 300 and len(set(map(str, got))) == len(texts)
     assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in got} == scan(texts)
 
 
