@@ -70,6 +70,18 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in storage.listStatus(at) if s.isDirectory()) if storage.exists(at) else []
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder, not a file."""
+    storage, at = _on_storage(spark, path)
+    return storage.exists(at) and storage.getFileStatus(at).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder at ``path``; one that is there stays as it is."""
+    storage, at = _on_storage(spark, path)
+    storage.mkdirs(at)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made in this run."""
     storage, at = _on_storage(spark, path)

@@ -34,7 +34,7 @@ from contrail.plans.gold import FEATURE_NAMES, anomaly_feed, feature_aggs
 from contrail.plans.silver import bronze_states
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_FILE_SCHEMA
 from contrail.sources.snapshots import snapshots_to_bronze
-from contrail.sources.tables import Catalog
+from contrail.sources.tables import Catalog, is_folder
 from contrail.streaming.runner import read_folder, start, write_epoch
 from contrail.streaming.watermarks import not_before_watermark, with_watermark_of_batch
 
@@ -42,11 +42,12 @@ LATENESS = "10 minutes"
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental scan of the Parquet files appended under ``path`` (searched recursively),
-    oldest first. A path naming one ``.parquet`` file streams just that file."""
+    oldest first. A path naming one ``.parquet`` file streams just that file; a folder may have such
+    a name too."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail.jobs.dq_publish import EVENT_LOG_TABLE
 from contrail.operators.quality import BRONZE_DATASET, SILVER_DATASET
-from contrail.sources.tables import Catalog
+from contrail.sources.tables import Catalog, make_folder
 from contrail.streaming import jobs
 from contrail.streaming.runner import read_folder, run_to_end
 
@@ -36,6 +36,8 @@ def run_update(
     """
     cat, ck, metrics = Catalog(spark, root), f"{root}/_checkpoints", f"{root}/_metrics"
     bronze, silver = cat.location(BRONZE_DATASET), cat.location(SILVER_DATASET)
+    for table in (bronze, silver):  # a stage can start before its upstream has written anything
+        make_folder(spark, table)
 
     def stage(job, source: str, table: str, **options):
         checkpoint = f"{ck}/{table}"
